@@ -27,7 +27,7 @@ def is_blank(text: Column) -> Column:
 
 def trim_to_null(text: Column) -> Column:
     """The text without surrounding white space, or null if nothing else remains."""
-    unpadded = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    unpadded = _starts_visibly(text) & _ends_visibly(text)
     return F.when(unpadded, text).when(~is_blank(text), F.btrim(text, F.lit(WHITE_SPACE)))
 
 
@@ -36,7 +36,11 @@ def is_one_repeated_character(text: Column) -> Column:
     return text == F.repeat(F.substring(text, 1, 1), F.length(text))
 
 
+# Nearly every value starts and ends with a visible ASCII character. Comparing bytes shows that at a
+# fraction of the cost of searching WHITE_SPACE, which is left for the few other values.
 def _starts_visibly(text: Column) -> Column:
-    # No white space lies between these bounds. Two byte comparisons settle nearly every value,
-    # at a fraction of the cost of searching WHITE_SPACE.
-    return (text >= "!") & (text < "\x85")
+    return (text >= "!") & (text < "~")
+
+
+def _ends_visibly(text: Column) -> Column:
+    return F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")

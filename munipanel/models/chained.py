@@ -13,11 +13,11 @@ import logging
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.functions.numbers import clamp, finite_or_null, positive_or_null
+from munipanel.operators.frames import literal_frame
 from munipanel.operators.moments import Moments, moments_by
 from munipanel.plans.benefits import RATE
 from munipanel.plans.features import MEASURE_TYPES, MEASURES
@@ -54,14 +54,13 @@ def chained_impute(table: DataFrame) -> DataFrame:
         return table.withColumn("qtd_imputados", F.lit(0).cast("long"))
 
     mean, covariance = _estimate(summaries)
-    formulas = pa.table(
-        {
-            "pattern": list(summaries),
-            "formulas": [_fill_formulas(code, mean, covariance).tolist() for code in summaries],
-        }
+    formulas = literal_frame(
+        table.sparkSession,
+        [(code, _fill_formulas(code, mean, covariance).tolist()) for code in summaries],
+        "pattern long, formulas array<array<double>>",
     )
-    # At most 1,024 small rows, one per pattern.
-    rows = rows.join(F.broadcast(table.sparkSession.createDataFrame(formulas)), "pattern")
+    # At most 1,024 rows of 110 numbers.
+    rows = rows.join(F.broadcast(formulas), "pattern")
 
     fills = {}
     for position, name in enumerate(MEASURES):

@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -25,11 +27,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A handful of computed rows as a frame. Unlike ``createDataFrame`` it needs no Python task."""
+    """A handful of computed rows as a frame. Handed over as Arrow, they need no Python task."""
     columns = StructType.fromDDL(schema)
-
-    def record(row: Sequence) -> Column:
-        cells = zip(row, columns, strict=True)
-        return F.struct(*(F.lit(value).cast(c.dataType).alias(c.name) for value, c in cells))
-
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(record, rows))))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)))

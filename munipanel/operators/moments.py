@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.functions.numbers import clamp, finite_or_null, is_finite
-from munipanel.operators.frames import stack
+from munipanel.operators.frames import literal_frame
 
 
 @dataclass(frozen=True)
@@ -87,27 +87,25 @@ def weighted_sum(values: Sequence[Column], weights: np.ndarray) -> Column:
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns, each over the rows where both are finite."""
-
-    def observation(a: str, b: str) -> Column:
-        return F.struct(
-            F.lit(a).alias("coluna_a"),
-            F.lit(b).alias("coluna_b"),
-            F.col(a).alias("x"),
-            F.col(b).alias("y"),
-        )
-
-    finite = table.select(*(finite_or_null(F.col(c).cast("double")).alias(c) for c in columns))
-    # An extra row of nulls counts for nothing, but gets every result row out of an empty table.
-    padded = stack([finite, table.sparkSession.range(1, numPartitions=1)])
-    observations = [observation(a, b) for a, b in combinations(sorted(columns), 2)]
-    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & is_finite(ratio)
-    return (
-        padded.select(F.inline(F.array(*observations)))
-        .groupBy("coluna_a", "coluna_b")
-        .agg(
-            F.count(x).alias("qtd_pares"),
-            F.when(both_vary, clamp(ratio, -1, 1)).alias("correlacao"),
-        )
+    names = list(combinations(sorted(columns), 2))
+    observations = [
+        F.struct(F.lit(number).alias("cell"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for number, (a, b) in enumerate(names)
+    ]
+    ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y")) & is_finite(ratio)
+    measured = (
+        table.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in columns))
+        .select(F.inline(F.array(*observations)))
+        .dropna()
+        .groupBy("cell")
+        .agg(F.count("*").alias("rows"), F.when(both_vary, clamp(ratio, -1, 1)).alias("correlacao"))
+    )
+    cells = literal_frame(
+        table.sparkSession,
+        [(number, a, b) for number, (a, b) in enumerate(names)],
+        "cell int, coluna_a string, coluna_b string",
+    )
+    return cells.join(measured, "cell", "left").select(
+        "coluna_a", "coluna_b", F.zeroifnull("rows").alias("qtd_pares"), "correlacao"
     )

@@ -21,10 +21,10 @@ def gaps(series: DataFrame, entity: Sequence[str], period: str) -> DataFrame:
     return between.where(F.col("first") <= F.col("last"))
 
 
-def with_runs(series: DataFrame, entity: Sequence[str], period: str) -> DataFrame:
-    """Add ``run``, a number shared by exactly the rows of one run of consecutive periods."""
-    position = F.row_number().over(Window.partitionBy(*entity).orderBy(period))
-    return series.withColumn("run", F.col(period) - position)
+def with_runs(pieces: DataFrame, entity: Sequence[str], start: str, length: str) -> DataFrame:
+    """Add ``run`` to disjoint stretches of periods; it is equal for exactly those that join up."""
+    covered = F.sum(length).over(Window.partitionBy(*entity).orderBy(start))
+    return pieces.withColumn("run", F.col(start) + F.col(length) - covered)
 
 
 def carry_forward(

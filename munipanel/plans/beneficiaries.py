@@ -1,6 +1,6 @@
 """Following people through time. ``payments`` is always the result of ``payments.valid``.
 
-Payments are reduced to one row per person and month before any window is applied. A placeholder
+Payments are reduced to one row per person and year before any window is applied. A placeholder
 identity on millions of payments therefore brings no more rows to a task than anyone else.
 """
 
@@ -9,8 +9,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from munipanel.functions.keys import key_month_number
-from munipanel.functions.periods import is_usable_year, month_of, single_month, start_of, year_of
+from munipanel.functions import month_sets
+from munipanel.functions.keys import MONTH_KEY, YEAR_KEY, key_month_number
+from munipanel.functions.periods import (
+    ALL_MONTHS,
+    is_usable_year,
+    month_number,
+    single_month,
+    start_of,
+)
 from munipanel.operators.series import with_runs
 from munipanel.plans.payments import valid
 from munipanel.sources.catalog import Sources
@@ -55,19 +62,26 @@ def duplicates(payments: DataFrame) -> DataFrame:
 
 def spells(payments: DataFrame) -> DataFrame:
     """Each person's unbroken runs of months on any benefit, with their length and amount."""
-    active = (
-        _dated(payments)
-        .groupBy("beneficiario_id", "month")
-        .agg(F.sum("valor_pago").alias("valor_pago"))
+    month, paid = F.col("mes"), F.col("paid")
+    amounts = [F.sum(F.when(month == each, F.col("valor_pago"))) for each in ALL_MONTHS]
+    years = _person_years(payments, [], F.array(*amounts).alias("amounts"))
+
+    # Runs are cut out of each year first, and then joined up across year ends.
+    length = month_sets.run_length(paid, month)
+    pieces = month_sets.each_month(years, month_sets.run_starts(paid)).select(
+        "beneficiario_id",
+        key_month_number(),
+        length.alias("length"),
+        _sum_of(F.slice("amounts", month, length)).alias("amount"),
     )
     return (
-        with_runs(active, ["beneficiario_id"], "month")
+        with_runs(pieces, ["beneficiario_id"], "month", "length")
         .groupBy("beneficiario_id", "run")
         .agg(
             start_of(F.min("month")).alias("data_inicio"),
-            start_of(F.max("month")).alias("data_fim"),
-            F.count("*").alias("qtd_meses"),
-            F.sum("valor_pago").alias("valor_pago"),
+            start_of(F.min("month") + F.sum("length") - 1).alias("data_fim"),
+            F.sum("length").alias("qtd_meses"),
+            F.sum("amount").alias("valor_pago"),
         )
         .drop("run")
     )
@@ -75,33 +89,44 @@ def spells(payments: DataFrame) -> DataFrame:
 
 def entries_and_exits(payments: DataFrame) -> DataFrame:
     """Each municipality's monthly caseload: who stayed, joined or came back, and who then left."""
-    active = _dated(payments).select("id_municipio", "beneficiario_id", "month").distinct()
-    history = Window.partitionBy("id_municipio", "beneficiario_id").orderBy("month")
-    steps = active.select(
-        "id_municipio",
-        "month",
-        (F.col("month") - F.lag("month").over(history)).alias("since_previous"),
-        (F.lead("month").over(history) - F.col("month")).alias("until_next"),
+    year, month, paid = F.col("ano"), F.col("mes"), F.col("paid")
+    history = Window.partitionBy("id_municipio", "beneficiario_id").orderBy("ano")
+
+    def paid_in_year(offset: int) -> Column:
+        is_that_year = F.lead(year, offset).over(history) == year + offset
+        return F.when(is_that_year, F.lead(paid, offset).over(history)).otherwise(0)
+
+    years = _person_years(payments, ["id_municipio"]).select(
+        *YEAR_KEY,
+        paid,
+        F.lag(year).over(history).isNull().alias("first_year"),
+        month_sets.months_after(paid, paid_in_year(-1)).alias("after_a_payment"),
+        month_sets.months_before(paid, paid_in_year(1)).alias("before_a_payment"),
     )
-    month = F.col("month")
-    return steps.groupBy(
-        "id_municipio", year_of(month).alias("ano"), month_of(month).alias("mes")
-    ).agg(
-        F.count("*").alias("quantidade_beneficiarios"),
-        F.count_if(F.col("since_previous") == 1).alias("qtd_mantidos"),
-        F.count_if(F.col("since_previous").isNull()).alias("qtd_novos"),
-        F.count_if(F.col("since_previous") > 1).alias("qtd_retornos"),
-        F.count_if(~F.col("until_next").eqNullSafe(1)).alias("qtd_saidas"),
+    stayed = month_sets.has_month(F.col("after_a_payment"), month)
+    joined = F.col("first_year") & (month == month_sets.first_month(paid))
+    will_stay = month_sets.has_month(F.col("before_a_payment"), month)
+    return (
+        month_sets.each_month(years, paid)
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.count("*").alias("quantidade_beneficiarios"),
+            F.count_if(stayed).alias("qtd_mantidos"),
+            F.count_if(joined).alias("qtd_novos"),
+            F.count_if(~stayed & ~joined).alias("qtd_retornos"),
+            F.count_if(~will_stay).alias("qtd_saidas"),
+        )
     )
 
 
 def cohort_retention(payments: DataFrame) -> DataFrame:
     """For the people first paid for each month, the share also paid for each later month."""
-    active = _dated(payments).select("beneficiario_id", "month").distinct()
-    intake = F.min("month").over(Window.partitionBy("beneficiario_id"))
+    first_of_year = month_number(F.col("ano"), month_sets.first_month(F.col("paid")))
+    intake = F.min(first_of_year).over(Window.partitionBy("beneficiario_id"))
+    years = _person_years(payments, []).withColumn("intake", intake)
     counts = (
-        active.select(intake.alias("intake"), "month")
-        .groupBy("intake", "month")
+        month_sets.each_month(years, F.col("paid"))
+        .groupBy("intake", key_month_number())
         .agg(F.count("*").alias("qtd_ativos"))
     )
     # All members are active in the intake month, so no later count is larger.
@@ -117,16 +142,22 @@ def cohort_retention(payments: DataFrame) -> DataFrame:
 
 def moves(payments: DataFrame) -> DataFrame:
     """Yearly moves between municipalities. A month paid in several places tells nothing."""
-    residences = (
-        payments.groupBy("beneficiario_id", "ano", "mes")
-        .agg(_only_value("id_municipio").alias("municipio_destino"))
-        .where(F.col("municipio_destino").isNotNull())
+    places = payments.groupBy("beneficiario_id", *YEAR_KEY).agg(_months_paid())
+
+    def residence(month: int) -> Column:
+        place = F.when(month_sets.has_month(F.col("paid"), F.lit(month)), F.col("id_municipio"))
+        return F.when(F.count(place) == 1, F.max(place))
+
+    routes = places.groupBy("beneficiario_id", "ano").agg(
+        F.array_compact(F.array(*map(residence, ALL_MONTHS))).alias("route")
     )
-    history = Window.partitionBy("beneficiario_id").orderBy("ano", "mes")
+    changes = F.filter("route", lambda place, step: ~place.eqNullSafe(F.get("route", step - 1)))
+    stays = routes.select("beneficiario_id", "ano", F.posexplode(changes).alias("step", "place"))
+    history = Window.partitionBy("beneficiario_id").orderBy("ano", "step")
     return (
-        residences.withColumn("municipio_origem", F.lag("municipio_destino").over(history))
-        .where(F.col("municipio_origem") != F.col("municipio_destino"))
-        .groupBy("ano", "municipio_origem", "municipio_destino")
+        stays.withColumn("municipio_origem", F.lag("place").over(history))
+        .where(F.col("municipio_origem") != F.col("place"))
+        .groupBy("ano", "municipio_origem", F.col("place").alias("municipio_destino"))
         .agg(
             F.count("*").alias("qtd_mudancas"),
             F.count_distinct("beneficiario_id").alias("quantidade_beneficiarios"),
@@ -134,9 +165,16 @@ def moves(payments: DataFrame) -> DataFrame:
     )
 
 
-def _dated(payments: DataFrame) -> DataFrame:
-    return payments.where(is_usable_year(F.col("ano"))).select("*", key_month_number())
+def _person_years(payments: DataFrame, within: list[str], *more: Column) -> DataFrame:
+    dated = payments.where(is_usable_year(F.col("ano")))
+    return dated.groupBy(*within, "beneficiario_id", "ano").agg(_months_paid(), *more)
+
+
+def _months_paid() -> Column:
+    return month_sets.collect_months(F.col("mes")).alias("paid")
 
 
-def _only_value(name: str) -> Column:
-    return F.when(F.min(name) == F.max(name), F.min(name))
+def _sum_of(amounts: Column) -> Column:
+    """The sum of an array, ignoring nulls; null if all are null."""
+    nothing = F.lit(None).cast("double")
+    return F.aggregate(amounts, nothing, lambda total, more: F.coalesce(total + more, total, more))
