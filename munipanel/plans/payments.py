@@ -32,6 +32,13 @@ VALID_COLUMNS = list(VALID_TYPES)
 VALID = "valido"
 
 
+def pooled(sources: Sources, *columns: Column, programmes: Sequence[str] = PROGRAMMES) -> DataFrame:
+    """``programa`` and the given expressions of the raw columns, for every payment."""
+    return stack(
+        sources[name].select(F.lit(name).alias("programa"), *columns) for name in programmes
+    )
+
+
 def unified(
     sources: Sources, span: MonthSpan | None = None, programmes: Sequence[str] = PROGRAMMES
 ) -> DataFrame:
@@ -39,7 +46,11 @@ def unified(
 
     Besides ``UNIFIED_COLUMNS`` it has ``booked``, the number of the booking month.
     """
-    columns = [
+    if span is not None:
+        in_span = _is_paid_for(span)
+        sources = {name: sources[name].where(in_span) for name in programmes}
+    return pooled(
+        sources,
         as_text("id_municipio"),
         _paid_for("ano").alias("ano"),
         _paid_for("mes").alias("mes"),
@@ -47,11 +58,7 @@ def unified(
         _identifier("nis_favorecido").alias("nis_favorecido"),
         as_double("valor_parcela"),
         booking_month().alias("booked"),
-    ]
-    wanted = F.lit(True) if span is None else _is_paid_for(span)
-    return stack(
-        sources[name].where(wanted).select(F.lit(name).alias("programa"), *columns)
-        for name in programmes
+        programmes=programmes,
     )
 
 
@@ -80,32 +87,27 @@ def is_valid() -> Column:
     return has_month_key() & beneficiary().isNotNull()
 
 
-def with_reasons(sources: Sources) -> DataFrame:
-    """Every payment as stored, in text, with its ``programa``, ``motivo`` and readable ``valor``.
-
-    ``motivo`` is the first rule of validity that the payment breaks, or ``VALID``.
-    """
+def reason() -> Column:
+    """``motivo``: the first rule of validity that a raw payment breaks, or ``VALID``."""
     nobody = _identifier("cpf_favorecido").isNull() & _identifier("nis_favorecido").isNull()
-    reason = (
+    return (
         F.when(F.col("id_municipio").isNull(), "sem_municipio")
         .when(_paid_for("ano").isNull(), "sem_ano")
         .when(nobody, "sem_identidade")
         .when(_paid_for("mes").between(1, 12), VALID)
         .otherwise("mes_invalido")
-    )
-    columns = [
-        reason.alias("motivo"),
-        *map(as_text, PAYMENT_TYPES),
-        as_double("valor_parcela").alias("valor"),
-    ]
-    return stack(
-        sources[name].select(F.lit(name).alias("programa"), *columns) for name in PROGRAMMES
+        .alias("motivo")
     )
 
 
 def rejected(sources: Sources) -> DataFrame:
-    """The payments that ``valid`` drops, as stored, with their ``programa`` and ``motivo``."""
-    return with_reasons(sources).where(F.col("motivo") != VALID).drop("valor")
+    """The payments that ``valid`` drops, as text, with their ``programa`` and ``motivo``."""
+    motive = reason()
+    as_stored = {
+        name: sources[name].select(motive, *map(as_text, sources[name].columns))
+        for name in PROGRAMMES
+    }
+    return pooled(as_stored, F.col("*")).where(F.col("motivo") != VALID)
 
 
 def booking_month() -> Column:

@@ -73,9 +73,9 @@ def missing_by_booking_month(sources: Sources) -> DataFrame:
 def reconciliation(sources: Sources) -> DataFrame:
     """Every payment and amount of each programme, as valid or under its reason for rejection."""
     return (
-        payments.with_reasons(sources)
+        payments.pooled(sources, payments.reason(), as_double("valor_parcela"))
         .groupBy("programa", "motivo")
-        .agg(F.count("*").alias("qtd_linhas"), F.sum("valor").alias("valor_total"))
+        .agg(F.count("*").alias("qtd_linhas"), F.sum("valor_parcela").alias("valor_total"))
     )
 
 
@@ -84,10 +84,7 @@ def lateness(sources: Sources) -> DataFrame:
     stated = month_number(as_integer("ano_referencia"), as_integer("mes_referencia"))
     delay = (payments.booking_month() - stated).alias("atraso_meses")
     per_delay = (
-        stack(
-            sources[name].select(F.lit(name).alias("programa"), delay, as_double("valor_parcela"))
-            for name in PROGRAMMES
-        )
+        payments.pooled(sources, delay, as_double("valor_parcela"))
         .where(F.col("atraso_meses").isNotNull())
         .groupBy("programa", "atraso_meses")
         .agg(F.count("*").alias("qtd_pagamentos"), F.sum("valor_parcela").alias("valor_total"))

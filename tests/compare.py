@@ -31,19 +31,15 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """A frame's rows as tuples, with timestamps as naive UTC whatever the local time zone."""
-    columns = [column.to_pylist() for column in frame.toArrow().columns]
-    return [tuple(map(_naive, row)) for row in zip(*columns, strict=True)]
+    """A frame's rows as tuples, in order."""
+    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
     """Both hold the same rows equally often. Doubles may differ by the order of summation."""
-    left, right = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else map(tuple, side), key=_sort_key)
-        for side in (actual, expected)
-    )
+    left, right = _in_order(actual), _in_order(expected)
     for got, wanted in zip(left, right, strict=False):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
+        assert len(got) == len(wanted) and all(map(is_same, got, wanted)), f"{got} != {wanted}"
     assert len(left) == len(right), f"{left[len(right) :][:3]} != {right[len(left) :][:3]}"
 
 
@@ -55,8 +51,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, expected.fetchall())
 
 
-def _naive(value):
-    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return sorted((tuple(map(_in_utc, row)) for row in rows), key=_sort_key)
+
+
+def _in_utc(value):
+    if not isinstance(value, datetime):
+        return value
+    return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -65,7 +68,8 @@ def _sort_key(row: tuple) -> tuple:
     return others, [f"{value + 0.0:.7e}" for value in numbers]
 
 
-def _close(got, wanted) -> bool:
+def is_same(got, wanted) -> bool:
+    """Equal values, or doubles that differ only by the order in which they were summed."""
     if isinstance(got, float) and isinstance(wanted, float | int):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

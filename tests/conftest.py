@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from munipanel.operators.frames import literal_frame
+from munipanel.queries.inputs import monthly_features
 from munipanel.sources.catalog import Catalog
 from munipanel.sources.schemas import FEATURE_SOURCES
+from munipanel.sources.scratch import materialize
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
@@ -65,3 +67,14 @@ def worked_dir(tmp_path_factory):
 def worked(spark, worked_dir):
     """The sources of the worked example."""
     return Catalog(spark, worked_dir).read_all(*FEATURE_SOURCES)
+
+
+@pytest.fixture(scope="session")
+def panel(spark, medium_dir):
+    """A stored monthly feature table of some thousand rows."""
+    return materialize(monthly_features(spark, medium_dir))
+
+
+@pytest.fixture(scope="session")
+def awkward_panel(spark, awkward_dir):
+    return materialize(monthly_features(spark, awkward_dir))
