@@ -1,3 +1 @@
 """Build, audit and analyse a municipality-by-month feature table on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -13,12 +13,13 @@ from munipanel.jobs import clean, refresh
 from munipanel.jobs import payments as payment_jobs
 from munipanel.jobs.export import export_features
 from munipanel.operators import audit
-from munipanel.plans import features, payments, source_quality
+from munipanel.plans import features, payments, source_quality, validation
 from munipanel.queries import named_queries
 from munipanel.queries.inputs import feature_sources, payment_sources
 from munipanel.session import start_session
 from munipanel.sources.catalog import Catalog, CatalogError
 from munipanel.sources.csv import export_csv
+from munipanel.sources.files import Location
 from munipanel.sources.tables import MissingTableError, StoredTable, read_table
 from munipanel.streaming import employment as employment_streams
 from munipanel.streaming import features as feature_streams
@@ -99,9 +100,16 @@ def _audit(spark: SparkSession, options: Options) -> None:
     audit.REPORTS[options.gap](counts, options.top_n).show(options.top_n, truncate=False)
 
 
+def _check(spark: SparkSession, options: Options) -> None:
+    """Count the rows of a feature table that break each rule on keys, consistency and ranges."""
+    validation.violations(read_table(spark, options.table)).show(truncate=False)
+
+
 def _clean(spark: SparkSession, options: Options) -> None:
     """Publish a copy of a feature table with its null measures set to their medians."""
     target = refresh.feature_table(spark, options.target_table)
+    if Location(spark, options.source_table).absolute() == Location(spark, target.path).absolute():
+        raise SystemExit("munipanel: the clean table can't take the place of its source")
     clean.publish_clean(read_table(spark, options.source_table), target)
 
 
@@ -235,6 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     add("gap", choices=audit.REPORTS)
     add("--top-n", type=_count, default=audit.DEFAULT_TOP_N, help="columns to report")
 
+    command("check", _check, table)
+
     add = command("clean", _clean).add_argument
     add("--source-table", required=True, help="path or Spark catalog name of a feature table")
     add("--target-table", required=True, help="path of the clean table")

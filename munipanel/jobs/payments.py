@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY
 from munipanel.functions.text import is_blank
-from munipanel.operators.joins import lookup
+from munipanel.operators.joins import Lookup
 from munipanel.plans import benefits, source_quality
 from munipanel.plans.features import stamped
 from munipanel.plans.payments import rejected
@@ -75,7 +75,7 @@ def apply_batch(
     Counts of distinct people can't be added up, so the keys are recomputed from ``payments``, all
     valid payments with the batch among them. That also makes applying a batch twice harmless.
     """
-    affected = lookup(payments, batch.select(*MONTH_KEY).distinct(), MONTH_KEY, "semi")
+    affected = Lookup(batch.select(*MONTH_KEY).distinct(), *MONTH_KEY).join(payments, "semi")
     table.upsert(materialize(stamped(benefits.monthly(affected), loaded_at)))
 
 

@@ -19,7 +19,7 @@ ACCEPTABLE_UNEXPLAINED = 0.45
 
 
 def municipality_types(table: DataFrame, groups: int = GROUPS) -> DataFrame:
-    """Group municipalities by k-means on the standardised measures of their latest complete year."""
+    """Group municipalities by k-means on their latest complete year's standardised measures."""
     latest = materialize(
         complete_rows(table, DEVELOPMENT_MEASURES)
         .groupBy("id_municipio")

@@ -14,6 +14,7 @@ from munipanel.functions.keys import MONTH_KEY, state_code
 from munipanel.functions.numbers import clamp, positive_or_null
 from munipanel.functions.text import trim_to_null
 from munipanel.models.linear import least_squares
+from munipanel.operators.joins import Lookup
 from munipanel.operators.moments import moments, weighted_sum
 from munipanel.plans.employment import WAGE
 from munipanel.sources.scratch import materialize
@@ -33,17 +34,17 @@ MAX_RESIDUAL = 1.5
 
 @dataclass(frozen=True)
 class WageModel:
-    """A fitted model: an expression for the linear part, and a stored table of offsets per factor."""
+    """A fitted model: an expression for the linear part, and a table of offsets per factor."""
 
     linear_part: Column
-    offsets: dict[str, DataFrame]
+    offsets: dict[str, Lookup]
     log_wage_range: tuple[float, float]
 
     def with_estimates(self, moves: DataFrame) -> DataFrame:
         """Add ``salario_estimado``. An unseen sector, occupation or state has no offset."""
         rows, log_wage = moves.withColumns(_factors()), self.linear_part
         for factor, table in self.offsets.items():
-            rows = rows.join(table, factor, "left")
+            rows = table.join(rows)
             log_wage += F.zeroifnull(f"{factor}_offset")
         estimate = F.exp(clamp(log_wage, *self.log_wage_range))
         return rows.select(*moves.columns, estimate.alias("salario_estimado"))
@@ -68,10 +69,10 @@ def fit(moves: DataFrame) -> WageModel | None:
     )
     offsets = {}
     for factor in FACTORS:
-        offset = F.sum("unexplained") / (F.sum("rows") + PRIOR_ROWS)
-        offsets[factor] = materialize(cells.groupBy(factor).agg(offset.alias(f"{factor}_offset")))
+        offset = (F.sum("unexplained") / (F.sum("rows") + PRIOR_ROWS)).alias(f"{factor}_offset")
+        offsets[factor] = Lookup(cells.groupBy(factor).agg(offset), factor)
         remaining = F.col("unexplained") - F.col("rows") * F.col(f"{factor}_offset")
-        cells = cells.join(offsets[factor], factor).withColumn("unexplained", remaining)
+        cells = offsets[factor].join(cells).withColumn("unexplained", remaining)
     return WageModel(linear_part, offsets, (summary.low[-1], summary.high[-1]))
 
 

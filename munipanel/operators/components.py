@@ -6,30 +6,27 @@ named, and all steps together cost a small multiple of the first. See Bögeholz,
 "In-database connected component analysis", ICDE 2020.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.operators.joins import lookup
+from munipanel.operators.joins import Lookup
 from munipanel.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``a``, ``b`` with the smallest node of its ``component``.
-
-    Every join is between written tables, so the edges of a hub are split like any hot key.
-    """
+    """Label each ``node`` of the edges ``a``, ``b`` with the smallest node of its ``component``."""
     steps: list[DataFrame] = []
     edges = materialize(edges.select("a", "b"))
     while not steps or not edges.isEmpty():
-        merges = materialize(_choose_merges(edges, seed=len(steps)))
+        merges = Lookup(_choose_merges(edges, seed=len(steps)), "node")
         edges = materialize(_contract(edges, merges))
-        steps.append(merges)
+        steps.append(merges.table)
 
-    merged = materialize(reduce(lambda later, earlier: _follow(earlier, later), reversed(steps)))
-    smallest = merged.groupBy("into").agg(F.min("node").alias("component"))
-    return lookup(merged, smallest, "into", "inner").select("node", "component")
+    merged = steps.pop()
+    while steps:
+        merged = _follow(steps.pop(), merged)
+    smallest = Lookup(merged.groupBy("into").agg(F.min("node").alias("component")), "into")
+    return smallest.join(merged).select("node", "component")
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -42,18 +39,16 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("into"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merges: Lookup) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
-    return (
-        edges.join(merges.toDF("a", "new_a"), "a")
-        .join(merges.toDF("b", "new_b"), "b")
-        .where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
+    for end in ("a", "b"):
+        edges = merges.join(edges.withColumnRenamed(end, "node"), "inner")
+        edges = edges.drop("node").withColumnRenamed("into", end)
+    between = edges.where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Where the nodes of an earlier step end up after the later steps."""
-    onward = earlier.join(later.toDF("into", "finally"), "into", "left")
-    return onward.select("node", F.coalesce("finally", "into").alias("into"))
+    onward = Lookup(later.toDF("into", "at_last"), "into").join(earlier)
+    return onward.select("node", F.coalesce("at_last", "into").alias("into"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.operators.frames import exact_column
-from munipanel.operators.joins import lookup
+from munipanel.operators.joins import Lookup
 from munipanel.operators.ranking import exact_quantiles
 
 # An approximate median's position is off by at most 1 / MEDIAN_ACCURACY of the values.
@@ -51,7 +51,8 @@ def group_medians(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -
         value = exact_column(name)
         typed = [value if kind == type_of[name] else F.lit(None).cast(kind) for kind in slots]
         boxed = F.struct(*(slot.alias(f"slot{index}") for index, slot in enumerate(typed)))
-        return F.struct(F.lit(number).alias("_column"), F.when(value.isNotNull(), boxed).alias("_value"))
+        present = F.when(value.isNotNull(), boxed)
+        return F.struct(F.lit(number).alias("_column"), present.alias("_value"))
 
     cells = table.select(*by, F.inline(F.array(*(cell(*item) for item in enumerate(columns)))))
     medians = exact_quantiles(cells, [*by, "_column"], "_value", {"_median": 0.5})
@@ -85,8 +86,8 @@ def fill_with_group_medians(
         return sum(exact_column(name).isNotNull().cast("long") for name in columns)
 
     medians = group_medians(table, columns, by).select(*by, F.struct(*columns).alias("_medians"))
-    filled_in_groups = lookup(table.withColumn(counter, values_present()), medians, list(by))
-    filled_in_groups = filled_in_groups.withColumns(
+    rows = Lookup(medians, *by).join(table.withColumn(counter, values_present()))
+    filled_in_groups = rows.withColumns(
         {name: F.coalesce(exact_column(name), F.col("_medians")[name]) for name in columns}
     )
     filled = fill_nulls(filled_in_groups, exact_medians(table, columns))

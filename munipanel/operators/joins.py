@@ -1,16 +1,46 @@
-"""Joining a large table, in which one key may dominate, to a table derived on the fly."""
+"""Joining a large table, in which one key may dominate, to a table with one row per key."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from munipanel.sources.scratch import materialize
+from munipanel.operators.sketches import frequent_values
+from munipanel.sources.scratch import materialize_with_size
 
+# The largest table, by its size as Parquet, that is sent to every executor.
+BROADCAST_BYTES = 10 * 2**20
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` without sending a hot key of ``rows`` to one task.
+# A key is hot if it has this share of the rows. It is then spread over this many tasks, which
+# brings even a key that has all rows down to the same share.
+HOT_SHARE = 0.001
+SALTS = 1000
 
-    ``table`` is written out first, so the join is planned by its measured size. Within
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``rows`` is not shuffled at all.
-    Beyond that both sides are shuffled afresh, which is the one plan shape in which adaptive
-    execution splits a hot key over many tasks; it can't when a side is an aggregate.
+
+class Lookup:
+    """A table with one row per ``key``, written out so that its size is known.
+
+    If it is small it is broadcast, and the rows joined to it aren't shuffled at all. If not, the
+    rows' hot keys are found by a sketch and salted. Adaptive execution alone would miss some of
+    them: it goes by compressed bytes, and copies of one row compress to almost nothing.
     """
-    return rows.join(materialize(table), on, how)
+
+    def __init__(self, table: DataFrame, *key: str) -> None:
+        self.key = list(key)
+        self.table, self._bytes = materialize_with_size(table)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """``rows`` joined to the table: ``left``, ``inner``, ``semi`` or ``anti``."""
+        if self._bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.key, how)
+
+        is_hot = F.xxhash64(*self.key).isin(self._hot_hashes(rows))
+        # Any salt finds the key's row. That of the task stays the same when a task is run again.
+        one_salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
+        all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+        salted = rows.withColumn("_salt", one_salt)
+        spread = self.table.withColumn("_salt", all_salts).hint("merge")
+        return salted.join(spread, [*self.key, "_salt"], how).drop("_salt")
+
+    def _hot_hashes(self, rows: DataFrame) -> list[int]:
+        """The hashes of the hot keys, of which there are at most 2 / ``HOT_SHARE``."""
+        hashes = rows.select(F.xxhash64(*self.key).alias("hash"))
+        return [row.hash for row in frequent_values(hashes, [], "hash", HOT_SHARE).collect()]

@@ -1,6 +1,7 @@
 """Mergeable summaries of bounded size, for answers that don't justify shuffling every value."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def task_shard() -> Column:
     return (F.spark_partition_id() % MERGE_SHARDS).alias("shard")
 
 
-def frequent_values(rows: DataFrame, by: str, value: str, min_share: float) -> DataFrame:
+def frequent_values(rows: DataFrame, by: Sequence[str], value: str, min_share: float) -> DataFrame:
     """The values that make up at least ``min_share`` of their group, found in one scan.
 
     Gives ``by``, ``value``, an ``estimate`` of its occurrences and the group's exact ``total`` of
@@ -37,18 +38,17 @@ def frequent_values(rows: DataFrame, by: str, value: str, min_share: float) -> D
     most_reported = F.lit(math.ceil(2 / min_share))
     shards = (
         rows.where(F.col(value).isNotNull())
-        .groupBy(by, task_shard())
+        .groupBy(*by, task_shard())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(value), slots).alias("sketch"),
             F.count("*").alias("total"),
         )
     )
-    merged = shards.groupBy(by).agg(
+    # The constant key keeps an empty input from yielding a sketch that can't be read.
+    merged = shards.groupBy(*by, F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"),
         F.sum("total").alias("total"),
     )
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    return (
-        merged.select(by, F.inline(candidates).alias(value, "estimate"), "total")
-        .where(F.col("estimate") / F.col("total") >= min_share)
-    )
+    estimates = merged.select(*by, F.inline(candidates).alias(value, "estimate"), "total")
+    return estimates.where(F.col("estimate") / F.col("total") >= min_share)

@@ -99,12 +99,11 @@ def series_gaps(sources: Sources) -> DataFrame:
 
 def _presence(areas: dict[str, DataFrame]) -> DataFrame:
     """A flag per area for each municipality-year. A monthly area must have the year's December."""
-    marks = stack(
-        rows.select(
-            *YEAR_KEY, (F.col("mes") == DECEMBER if "mes" in rows.columns else F.lit(True)).alias(area)
-        )
-        for area, rows in areas.items()
-    )
+
+    def counts(rows: DataFrame) -> Column:
+        return F.col("mes") == DECEMBER if "mes" in rows.columns else F.lit(True)
+
+    marks = stack(rows.select(*YEAR_KEY, counts(rows).alias(area)) for area, rows in areas.items())
     flags = [F.some(F.col(area).eqNullSafe(True)).alias(area) for area in areas]
     return marks.groupBy(*YEAR_KEY).agg(*flags)
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from munipanel.functions.keys import YEAR_KEY, has_year_key, state_code, typed_year_key
 from munipanel.functions.numbers import as_double, as_integer, positive_or_null
 from munipanel.functions.periods import DECEMBER
+from munipanel.operators.frames import stack
+from munipanel.operators.joins import Lookup
 from munipanel.operators.ranking import value_ranks
 from munipanel.sources.catalog import Sources
 
@@ -30,8 +32,7 @@ def gini_figures(sources: Sources) -> DataFrame:
 
 def population(sources: Sources) -> DataFrame:
     """One population per municipality and year: the largest, where figures repeat."""
-    figures = population_figures(sources).where(has_year_key())
-    return figures.groupBy(*YEAR_KEY).agg(F.max("populacao").alias("populacao"))
+    return _per_year(population_figures(sources), _population())
 
 
 def anchored_population(sources: Sources, month: int = DECEMBER) -> DataFrame:
@@ -41,38 +42,25 @@ def anchored_population(sources: Sources, month: int = DECEMBER) -> DataFrame:
 
 
 def product_per_head(sources: Sources) -> DataFrame:
-    """Each gross product figure over each population figure of its key, repeats and all."""
-    return (
-        product_figures(sources)
-        .join(population_figures(sources), YEAR_KEY, "left")
-        .withColumn("pib_per_capita", F.try_divide("pib", "populacao"))
-    )
+    """Each gross product figure over each population figure of its key, repeats and all.
+
+    It is a left join, written as its matched and its unmatched part: adaptive execution splits a
+    hot key on both sides of an inner join, but only on the left of a left join.
+    """
+    products, people = product_figures(sources), population_figures(sources)
+    unmatched = Lookup(people.select(*YEAR_KEY).distinct(), *YEAR_KEY).join(products, "anti")
+    paired = stack([products.join(people, YEAR_KEY), unmatched])
+    return paired.withColumn("pib_per_capita", F.try_divide("pib", "populacao"))
 
 
 def annual(sources: Sources) -> DataFrame:
-    """Per municipality and year, the largest ``product_per_head`` and the state's Gini index.
+    """Per municipality and year, the largest ``product_per_head`` and the state's Gini index."""
+    return _annual(sources, "left").drop("populacao")
 
-    Repeated figures are never paired up. A quotient moves one way with each operand as long as
-    the divisor keeps its sign, so the largest lies among the extremes of the two sides.
-    """
-    people = F.col("populacao")
-    products = _extremes(product_figures(sources), product=F.col("pib"))
-    divisors = _extremes(
-        population_figures(sources),
-        positive=F.when(people > 0, people),
-        negative=F.when(people < 0, people),
-    )
-    quotients = [
-        F.try_divide(product, divisor)
-        for product in products.drop(*YEAR_KEY).columns
-        for divisor in divisors.drop(*YEAR_KEY).columns
-    ]
-    return (
-        products.join(divisors, YEAR_KEY, "left")
-        .select(*YEAR_KEY, state_code(), F.greatest(*quotients).alias("pib_per_capita"))
-        .join(_published_gini(sources), STATE_YEAR, "left")
-        .select(*YEAR_KEY, "pib_per_capita", "indice_gini")
-    )
+
+def annual_with_population(sources: Sources) -> DataFrame:
+    """``annual`` and ``population`` for the keys that have both, from one scan of each source."""
+    return _annual(sources, "inner")
 
 
 def computed_gini(sources: Sources) -> DataFrame:
@@ -102,14 +90,35 @@ def computed_gini(sources: Sources) -> DataFrame:
     )
 
 
+def _annual(sources: Sources, how: str) -> DataFrame:
+    # Repeated figures are never paired up. A quotient moves one way with each operand as long as
+    # the divisor keeps its sign, so the largest lies among the extremes of the two sides.
+    people = F.col("populacao")
+    dividends = _extremes(product=F.col("pib"))
+    divisors = _extremes(positive=F.when(people > 0, people), negative=F.when(people < 0, people))
+    quotients = [F.try_divide(dividend, divisor) for dividend in dividends for divisor in divisors]
+    return (
+        _per_year(product_figures(sources), dividends)
+        .join(_per_year(population_figures(sources), divisors | _population()), YEAR_KEY, how)
+        .select("*", state_code(), F.greatest(*quotients).alias("pib_per_capita"))
+        .join(_published_gini(sources), STATE_YEAR, "left")
+        .select(*YEAR_KEY, "pib_per_capita", "indice_gini", "populacao")
+    )
+
+
 def _published_gini(sources: Sources) -> DataFrame:
     return gini_figures(sources).groupBy(*STATE_YEAR).agg(F.max("gini_pib").alias("indice_gini"))
 
 
-def _extremes(figures: DataFrame, **values: Column) -> DataFrame:
-    bounds = [
-        bound(value).alias(f"{bound.__name__}_{name}")
-        for name, value in values.items()
-        for bound in (F.min, F.max)
-    ]
-    return figures.where(has_year_key()).groupBy(*YEAR_KEY).agg(*bounds)
+def _per_year(figures: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return figures.where(has_year_key()).groupBy(*YEAR_KEY).agg(*named)
+
+
+def _population() -> dict[str, Column]:
+    return {"populacao": F.max("populacao")}
+
+
+def _extremes(**values: Column) -> dict[str, Column]:
+    lowest = {f"lowest_{name}": F.min(value) for name, value in values.items()}
+    return lowest | {f"highest_{name}": F.max(value) for name, value in values.items()}

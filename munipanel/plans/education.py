@@ -49,7 +49,7 @@ def annual(sources: Sources) -> DataFrame:
 
 
 def by_subject(sources: Sources) -> DataFrame:
-    """Pupils, schools and plain and survey-weighted scores per municipality, year, grade, subject."""
+    """Pupils, schools, and plain and weighted scores per municipality, year, grade and subject."""
     rows = sources["proficiencia"].select(
         *typed_year_key(),
         *map(as_integer, ["serie", "id_aluno", "id_escola"]),

@@ -9,7 +9,7 @@ from munipanel.functions.periods import MonthSpan
 from munipanel.functions.text import trim_to_null
 from munipanel.operators.frames import stack
 from munipanel.operators.impute import exact_medians, fill_nulls
-from munipanel.operators.joins import lookup
+from munipanel.operators.joins import Lookup
 from munipanel.operators.ranking import exact_quantiles
 from munipanel.sources.catalog import Sources
 from munipanel.sources.schemas import CANCELLED, EMPLOYMENT_SOURCES, LATE, MOVEMENT_TYPES, ON_TIME
@@ -82,6 +82,26 @@ def adjusted_series(sources: Sources) -> DataFrame:
     )
 
 
+def unmatched_cancellations(sources: Sources) -> DataFrame:
+    """The movements cancelled more often than declared, by which ``adjusted_totals`` is off.
+
+    There is no worker id, so a cancellation matches a movement that equals it in every column,
+    nulls included. Only the movements that were ever cancelled are counted.
+    """
+    movement = F.struct(*MOVEMENT_TYPES).alias("movement")
+    cancelled = Lookup(
+        typed(sources[CANCELLED]).groupBy(movement).agg(F.count("*").alias("qtd_exclusoes")),
+        "movement",
+    )
+    declared = stack(typed(sources[name]).select(movement) for name in (ON_TIME, LATE))
+    matches = cancelled.join(declared, "semi").groupBy("movement").count()
+    return (
+        cancelled.table.join(matches, "movement", "left")
+        .select("movement.*", "qtd_exclusoes", F.zeroifnull("count").alias("qtd_movimentos"))
+        .where(F.col("qtd_exclusoes") > F.col("qtd_movimentos"))
+    )
+
+
 def by_sector(moves: DataFrame) -> DataFrame:
     """Hires beside dismissals, with their mean wages, per state, sector and year."""
     hired, dismissed = F.col("saldo_movimentacao") == 1, F.col("saldo_movimentacao") == -1
@@ -112,7 +132,7 @@ def wage_outliers(moves: DataFrame, fence: float = OUTLIER_FENCE) -> DataFrame:
 
     wage, low, high = F.col(WAGE), F.col("quartil_1"), F.col("quartil_3")
     reach = fence * (high - low)
-    compared = lookup(wages.select("*", peers), quartiles, "peers", "inner").drop("peers")
+    compared = Lookup(quartiles, "peers").join(wages.select("*", peers), "inner").drop("peers")
     return compared.where((wage < low - reach) | (wage > high + reach))
 
 

@@ -65,8 +65,7 @@ def monthly_measures(sources: Sources, span: MonthSpan) -> DataFrame:
 
 def annual_measures(sources: Sources, span: MonthSpan) -> DataFrame:
     """Population, economy and education for the municipality-years that have all three."""
-    people, product, schooling = _annual_areas(sources)
-    joined = people.join(product, YEAR_KEY).join(schooling, YEAR_KEY)
+    joined = economy.annual_with_population(sources).join(education.annual(sources), YEAR_KEY)
     return joined.where(F.col("ano").between(span.first.year, span.last.year))
 
 
@@ -77,8 +76,8 @@ def assemble(monthly: DataFrame, annual: DataFrame) -> DataFrame:
 
 def build_carrying_forward(sources: Sources, span: MonthSpan = EVERY_MONTH) -> DataFrame:
     """Like ``build``, but a month without its year's figures takes the latest earlier ones."""
-    monthly = monthly_measures(sources, span)
-    return _finish(carry_forward(monthly, _annual_areas(sources), "id_municipio", "ano"))
+    annual = [economy.population(sources), economy.annual(sources), education.annual(sources)]
+    return _finish(carry_forward(monthly_measures(sources, span), annual, "id_municipio", "ano"))
 
 
 def stamped(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -133,7 +132,7 @@ def by_state(table: DataFrame) -> DataFrame:
 
 
 def most_dependent(table: DataFrame, count: int = 10) -> DataFrame:
-    """The municipalities with the highest benefit rate in each state and year of a December table."""
+    """From a December table, each state-year's municipalities with the highest benefit rate."""
     rated = table.where(F.col(RATE).isNotNull()).select("*", state_code())
     order = [F.desc(RATE), F.asc("id_municipio")]
     return top_per_group(rated, ["id_uf", "ano"], order, count, "posicao").select(
@@ -148,9 +147,5 @@ def with_state_medians(table: DataFrame) -> DataFrame:
     return filled.drop("id_uf")
 
 
-def _annual_areas(sources: Sources) -> list[DataFrame]:
-    return [economy.population(sources), economy.annual(sources), education.annual(sources)]
-
-
 def _finish(rows: DataFrame) -> DataFrame:
     return rows.select("*", key_date(), benefits.rate()).select(*UNSTAMPED_COLUMNS)

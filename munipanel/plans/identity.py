@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from munipanel.functions.keys import YEAR_KEY
 from munipanel.functions.text import is_one_repeated_character
 from munipanel.operators.components import connected_components
-from munipanel.operators.joins import lookup
+from munipanel.operators.joins import Lookup
 from munipanel.operators.sketches import frequent_values
 from munipanel.plans.payments import beneficiary, is_valid
 from munipanel.sources.scratch import materialize
 
+KINDS = ["cpf", "nis"]
 NUMBERS = ["cpf_favorecido", "nis_favorecido"]
 
 SUSPICIOUS_SHARE = 0.001
@@ -23,8 +24,8 @@ SUSPICIOUS_SHARE = 0.001
 
 def frequent_identifiers(payments: DataFrame, min_share: float = SUSPICIOUS_SHARE) -> DataFrame:
     """The numbers that make up ``min_share`` or more of their kind: placeholders or misuse."""
-    numbers = payments.select(*NUMBERS).toDF("cpf", "nis").melt([], None, "tipo", "identificador")
-    return frequent_values(numbers, "tipo", "identificador", min_share).withColumnsRenamed(
+    numbers = payments.select(*NUMBERS).toDF(*KINDS).melt([], None, "tipo", "identificador")
+    return frequent_values(numbers, ["tipo"], "identificador", min_share).withColumnsRenamed(
         {"estimate": "qtd_estimada", "total": "total_valores"}
     )
 
@@ -32,13 +33,13 @@ def frequent_identifiers(payments: DataFrame, min_share: float = SUSPICIOUS_SHAR
 def resolve(payments: DataFrame) -> DataFrame:
     """Each identifier's person, and how many identifiers that person has."""
     people = materialize(_person_of_identifier(payments))
-    sizes = people.groupBy("pessoa_id").count().where(F.col("count") > 1)
+    sizes = Lookup(people.groupBy("pessoa_id").count(), "pessoa_id")
     kind_and_number = F.split("identifier", ":", 2)
-    return lookup(people, sizes, "pessoa_id").select(
+    return sizes.join(people).select(
         kind_and_number[0].alias("tipo"),
         kind_and_number[1].alias("identificador"),
         "pessoa_id",
-        F.coalesce("count", F.lit(1)).alias("qtd_identificadores"),
+        F.col("count").alias("qtd_identificadores"),
     )
 
 
@@ -53,7 +54,8 @@ def yearly_people(payments: DataFrame) -> DataFrame:
     aliases = _person_of_identifier(usage).where(F.col("identifier") != F.col("pessoa_id"))
     person = F.coalesce("pessoa_id", "identifier")
     return (
-        lookup(counted, aliases, "identifier")
+        Lookup(aliases, "identifier")
+        .join(counted)
         .groupBy(*YEAR_KEY)
         .agg(
             F.count_distinct(beneficiary()).alias("quantidade_beneficiarios"),
@@ -76,7 +78,7 @@ def _person_of_identifier(payments: DataFrame) -> DataFrame:
     cpfs that share a nis go on to the iterative search for connected components.
     """
     pairs = payments.select(*NUMBERS).distinct()
-    links = materialize(pairs.select(_identifier("cpf").alias("cpf"), _identifier("nis").alias("nis")))
+    links = materialize(pairs.select(*(_identifier(kind).alias(kind) for kind in KINDS)))
     per_nis = materialize(
         links.where(F.col("nis").isNotNull())
         .groupBy("nis")
@@ -85,11 +87,12 @@ def _person_of_identifier(payments: DataFrame) -> DataFrame:
             (F.min("cpf") != F.max("cpf")).alias("shared"),
         )
     )
-    rivals = links.join(per_nis.where("shared"), "nis").where(F.col("cpf") != F.col("anchor"))
-    chained = connected_components(rivals.select("cpf", "anchor").toDF("a", "b"))
+    sharing = Lookup(per_nis.where("shared"), "nis").join(links, "inner")
+    edges = sharing.where(F.col("cpf") != F.col("anchor")).select("cpf", "anchor").toDF("a", "b")
+    components = Lookup(connected_components(edges), "node")
 
     cpfs = links.where(F.col("cpf").isNotNull()).select("cpf").distinct()
     anchors = per_nis.select("nis", "anchor").union(cpfs.select("cpf", "cpf"))
-    return lookup(anchors.toDF("identifier", "node"), chained, "node").select(
+    return components.join(anchors.toDF("identifier", "node")).select(
         "identifier", F.coalesce("component", "node").alias("pessoa_id")
     )

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.numbers import as_double, as_integer
@@ -12,7 +12,14 @@ from munipanel.operators import audit
 from munipanel.operators.frames import literal_frame, stack
 from munipanel.plans import economy, education, payments
 from munipanel.sources.catalog import Catalog, Sources
-from munipanel.sources.schemas import OLD_ALLOWANCE, ON_TIME, PAYMENT_NUMBERS, PROGRAMMES
+from munipanel.sources.schemas import (
+    CANCELLED,
+    LATE,
+    OLD_ALLOWANCE,
+    ON_TIME,
+    PAYMENT_NUMBERS,
+    PROGRAMMES,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -79,19 +86,23 @@ def reconciliation(sources: Sources) -> DataFrame:
     )
 
 
-def lateness(sources: Sources) -> DataFrame:
+def payment_lateness(sources: Sources) -> DataFrame:
     """How many months late payments are booked, with the share that each lookback would catch."""
-    stated = month_number(as_integer("ano_referencia"), as_integer("mes_referencia"))
-    delay = (payments.booking_month() - stated).alias("atraso_meses")
-    per_delay = (
-        payments.pooled(sources, delay, as_double("valor_parcela"))
-        .where(F.col("atraso_meses").isNotNull())
-        .groupBy("programa", "atraso_meses")
-        .agg(F.count("*").alias("qtd_pagamentos"), F.sum("valor_parcela").alias("valor_total"))
+    delays = payments.pooled(
+        sources, _delay(since="_referencia", until="_competencia"), as_double("valor_parcela")
+    )
+    amount = F.sum("valor_parcela").alias("valor_total")
+    return _delay_distribution(delays, "programa", "qtd_pagamentos", amount)
+
+
+def declaration_lateness(sources: Sources) -> DataFrame:
+    """How many months after a movement it is declared or cancelled: when net jobs become final."""
+    columns = [_delay(since="", until="_declaracao"), as_integer("saldo_movimentacao")]
+    delays = stack(
+        sources[name].select(F.lit(name).alias("tabela"), *columns) for name in (LATE, CANCELLED)
     )
-    programme = Window.partitionBy("programa")
-    caught = F.sum("qtd_pagamentos").over(programme.orderBy("atraso_meses"))
-    return per_delay.withColumn("fracao_acumulada", caught / F.sum("qtd_pagamentos").over(programme))
+    balance = F.sum("saldo_movimentacao").alias("saldo_total")
+    return _delay_distribution(delays, "tabela", "qtd_declaracoes", balance)
 
 
 def annual_key_conflicts(sources: Sources) -> DataFrame:
@@ -142,3 +153,23 @@ def municipality_codes(sources: Sources) -> DataFrame:
         "sigla_uf",
         "qtd_divergentes",
     )
+
+
+def _delay(since: str, until: str) -> Column:
+    """The months between two periods, each named by the suffix of its year and month columns."""
+    first, last = (
+        month_number(as_integer(f"ano{suffix}"), as_integer(f"mes{suffix}"))
+        for suffix in (since, until)
+    )
+    return (last - first).alias("atraso_meses")
+
+
+def _delay_distribution(delays: DataFrame, source: str, count: str, total: Column) -> DataFrame:
+    per_delay = (
+        delays.where(F.col("atraso_meses").isNotNull())
+        .groupBy(source, "atraso_meses")
+        .agg(F.count("*").alias(count), total)
+    )
+    same_source = Window.partitionBy(source)
+    caught = F.sum(count).over(same_source.orderBy("atraso_meses"))
+    return per_delay.withColumn("fracao_acumulada", caught / F.sum(count).over(same_source))

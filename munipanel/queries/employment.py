@@ -18,6 +18,12 @@ def employment_adjusted_monthly(spark: SparkSession, data_dir: str) -> DataFrame
     return employment.adjusted_series(Catalog(spark, data_dir).read_all(*EMPLOYMENT_SOURCES))
 
 
+def unmatched_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movements that were cancelled more often than they were declared."""
+    sources = Catalog(spark, data_dir).read_all(*EMPLOYMENT_SOURCES)
+    return employment.unmatched_cancellations(sources)
+
+
 def employment_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hires beside dismissals, with their wages, per state, sector and year."""
     return employment.by_sector(valid_movements(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from munipanel.functions.periods import ALL_MONTHS
 from munipanel.jobs import clean, refresh
 from munipanel.jobs.export import read_export
-from munipanel.plans import features
+from munipanel.plans import features, validation
 from munipanel.queries.inputs import LOADED_AT, december_features, feature_sources, monthly_features
 from munipanel.sources.scratch import materialize, scratch_folder
 from munipanel.sources.tables import StoredTable
@@ -52,6 +52,11 @@ def latest_feature_rows(
     return features.newest_rows(features.stamped(december_features(spark, data_dir), loaded_at))
 
 
+def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many monthly feature rows break each rule on keys, consistency and ranges."""
+    return validation.violations(monthly_features(spark, data_dir))
+
+
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate table-wide median of each of the ten measures."""
     return clean.median_report(december_features(spark, data_dir))

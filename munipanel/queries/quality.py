@@ -7,7 +7,7 @@ from munipanel.operators import audit
 from munipanel.plans import source_quality
 from munipanel.queries.inputs import feature_sources, payment_sources
 from munipanel.sources.catalog import Catalog
-from munipanel.sources.schemas import NEW_ALLOWANCE, OLD_ALLOWANCE
+from munipanel.sources.schemas import CANCELLED, LATE, NEW_ALLOWANCE, OLD_ALLOWANCE
 from munipanel.sources.scratch import scratch_folder
 
 
@@ -60,7 +60,12 @@ def payment_rejects_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 def payment_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late payments are booked, for choosing a lookback that catches them."""
-    return source_quality.lateness(payment_sources(spark, data_dir))
+    return source_quality.payment_lateness(payment_sources(spark, data_dir))
+
+
+def declaration_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late movements are declared or cancelled, for knowing when net jobs are final."""
+    return source_quality.declaration_lateness(Catalog(spark, data_dir).read_all(LATE, CANCELLED))
 
 
 def annual_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

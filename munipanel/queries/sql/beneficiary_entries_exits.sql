@@ -1,5 +1,7 @@
 -- uses: payments_dated
-WITH active AS (SELECT DISTINCT id_municipio, beneficiario_id, ano, mes, paid_for FROM payments_dated),
+WITH active AS (
+    SELECT DISTINCT id_municipio, beneficiario_id, ano, mes, paid_for FROM payments_dated
+),
 compared AS (
     SELECT a.id_municipio, a.ano, a.mes, a.beneficiario_id,
         bool_or(date_diff('month', a.paid_for, b.paid_for) = -1) AS last_month,

@@ -7,5 +7,7 @@ WITH delays AS (
 )
 SELECT programa, atraso_meses, count(*) AS qtd_pagamentos, sum(amount) AS valor_total,
     max(caught) AS fracao_acumulada
-FROM (SELECT *, cume_dist() OVER (PARTITION BY programa ORDER BY atraso_meses) AS caught FROM delays)
+FROM (
+    SELECT *, cume_dist() OVER (PARTITION BY programa ORDER BY atraso_meses) AS caught FROM delays
+)
 GROUP BY ALL

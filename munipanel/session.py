@@ -5,11 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One build generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind each expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def start_session(app_name: str = "munipanel") -> SparkSession:
-    """A session in UTC without a web page. Master and sizing are left to ``spark-submit``."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``DEFAULTS`` and any further settings. ``spark-submit`` gives the rest."""
+    builder = SparkSession.builder.appName("munipanel")
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -26,6 +26,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._handle).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a pattern such as ``*/*.csv``."""
         depth = pattern.count("/") + 1

@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, spark, scratch_folder(spark, "stage"))
 
 
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, but also gives the number of bytes written."""
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), "stage")
+    return _write_and_read(rows, spark, folder.path), folder.size()
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read in ``spark`` and kept only for the length of a block."""

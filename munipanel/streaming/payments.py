@@ -12,7 +12,7 @@ from munipanel.sources.catalog import Catalog
 from munipanel.sources.schemas import PROGRAMMES, ddl
 from munipanel.sources.scratch import materialize
 from munipanel.sources.tables import Layout, StoredTable
-from munipanel.streaming.runner import StreamSettings, start, start_upserting
+from munipanel.streaming.runner import StreamSettings, first_sightings, start, start_upserting
 
 # Late rows touch most months in every batch, so yearly partitions cost no more and are fewer.
 MONTHLY_RESULT_LAYOUT = Layout(key=MONTH_KEY, partition_by=["ano"], cluster_by=["id_municipio"])
@@ -26,7 +26,7 @@ def benefit_events(valid: DataFrame) -> DataFrame:
     keyed by place and person, so a large municipality is spread over all tasks.
     """
     amounts = valid.select(*MONTH_KEY, "valor_pago")
-    return stack([amounts, valid.select(*MONTH_KEY, "beneficiario_id").dropDuplicates()])
+    return stack([amounts, first_sightings(valid.select(*MONTH_KEY, "beneficiario_id"))])
 
 
 def benefit_measures() -> list[Column]:
@@ -43,13 +43,14 @@ def ingest(catalog: Catalog, path: str, settings: StreamSettings) -> list[Stream
     Both are Parquet folders of Spark's file sink, whose log makes each row appear exactly once.
     """
     arriving = catalog.read_streams(PROGRAMMES, settings.files_per_batch)
-    valid = payments.valid(arriving).select(*payments.VALID_COLUMNS)
+    valid = payments.valid(arriving).select(*payments.VALID_COLUMNS).hint("rebalance", "ano", "mes")
+    rejected = payments.rejected(arriving).hint("rebalance", "programa")
     writers = {
-        "valid": valid.hint("rebalance", "ano", "mes").writeStream.partitionBy("ano", "mes"),
-        "quarantine": payments.rejected(arriving).writeStream.partitionBy("programa"),
+        "valid": valid.writeStream.format("parquet").partitionBy("ano", "mes"),
+        "quarantine": rejected.writeStream.format("parquet").partitionBy("programa"),
     }
     return [
-        start(catalog.spark, writer.format("parquet").option("path", f"{path}/{name}"), settings, name)
+        start(catalog.spark, writer.option("path", f"{path}/{name}"), settings, name)
         for name, writer in writers.items()
     ]
 

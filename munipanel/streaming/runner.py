@@ -4,9 +4,10 @@ No stream has a watermark: a payment may be booked years late and must still cou
 therefore grows with the keys, and is kept in RocksDB on disk, not on the executors' heaps.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -43,6 +44,21 @@ class StreamSettings:
     state_partitions: int | None = None
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first arrives.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row
+    would meet in one task. Copies within an Arrow batch are therefore dropped beforehand.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema).dropDuplicates()
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, name: str
 ) -> StreamingQuery:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import duckdb
 from pyspark.sql import DataFrame
 
+from munipanel.session import session_settings
 from munipanel.sources.schemas import EMPLOYMENT_SOURCES, FEATURE_SOURCES
 
 SOURCE_NAMES = sorted({*FEATURE_SOURCES, *EMPLOYMENT_SOURCES})
@@ -35,6 +36,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan, with its scans described in full."""
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
     """Both hold the same rows equally often. Doubles may differ by the order of summation."""
     left, right = _in_order(actual), _in_order(expected)

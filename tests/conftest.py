@@ -2,10 +2,10 @@ import os
 from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
 
 from munipanel.operators.frames import literal_frame
 from munipanel.queries.inputs import monthly_features
+from munipanel.session import start_session
 from munipanel.sources.catalog import Catalog
 from munipanel.sources.schemas import FEATURE_SOURCES
 from munipanel.sources.scratch import materialize
@@ -16,16 +16,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

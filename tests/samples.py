@@ -151,7 +151,7 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     year = column([2021, 2022, 2023, 2024], [2025, 2025, 2020, 1900, 1, 9999, 0, -3, 10000, 2**62])
     month = column([*range(1, 13), 10, 11, 12, 12, 12, 1], [0, 13, -1, 2**40])
     state = column(["AA", "BB", "CC"], ["aa", "", "\xa0", " AA"])
-    spoilt = ["", " ", "\t", "\xa0", " 101\r\n", "102 ", "000", "9", "a:b", "1 1", "é1é"]
+    spoilt = ["", " ", "\t", "\xa0", " 101\r\n", "102\u2003", "000", "9", "a:b", "1 1", "é1é"]
     payment = {
         "id_municipio": code,
         "ano_referencia": year,

@@ -121,7 +121,7 @@ def test_frequent_values_among_far_more_than_the_sketch_holds(frame):
     values += [f"near {size}" for size in range(300, 1800, 100) for _ in range(size)]
     random.Random(5).shuffle(values)
     rows = frame([("g", value) for value in [*values, None]], "g string, v string").repartition(16)
-    reported = rows_of(frequent_values(rows, "g", "v", 0.01).drop("g"))
+    reported = rows_of(frequent_values(rows, ["g"], "v", 0.01).drop("g"))
     assert_frequent(reported, Counter(values), 0.01)
 
 

@@ -3,7 +3,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY, YEAR_KEY
-from munipanel.plans import coverage, economy, education, features, payments
+from munipanel.plans import coverage, economy, education, features, payments, validation
 from munipanel.queries.inputs import feature_sources
 from tests.compare import assert_rows
 from tests.samples import WORKED_FEATURES
@@ -79,3 +79,19 @@ def test_the_largest_quotient_is_found_for_every_mix_of_signs(worked, frame):
     sources = {**worked, "pib": source(0, "pib"), "populacao": source(1, "populacao")}
     by_pairs = economy.product_per_head(sources).groupBy(*YEAR_KEY).max("pib_per_capita")
     assert_rows(economy.annual(sources).drop("indice_gini"), by_pairs)
+
+
+def test_validation_counts_the_rows_that_break_each_rule(frame):
+    good = WORKED_FEATURES[1]
+    rows = [good, good, good, (None, 2021, 13, *good[3:]), ("35", *good[1:9], 1.5, *good[10:])]
+    table = frame([(*row, None) for row in rows], features.SCHEMA)
+    assert_rows(
+        validation.violations(table).where("qtd_violacoes > 0"),
+        [
+            ("chave_repetida", 2, 5),
+            ("chave_invalida", 1, 5),
+            ("data_divergente", 1, 5),
+            ("codigo_fora_do_padrao", 1, 5),
+            ("gini_fora_da_escala", 1, 5),
+        ],
+    )

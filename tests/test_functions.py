@@ -29,11 +29,14 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_trimming_and_blanks_agree_with_python(frame):
-    edges = [*WHITE_SPACE, "", "!", "~", "\x7f", "\x1f", "é", "à", "​", "😀"]
+    edges = [*WHITE_SPACE, "", "!", "~", "\x7f", "\x1f", "é", "à", "\u200b", "😀"]
     texts = [left + middle + right for left in edges for middle in ("", "a b") for right in edges]
-    text = F.col("text")
-    actual = frame([(t,) for t in texts], "text string").select(text, trim_to_null(text), is_blank(text))
-    assert_rows(actual, [(t, t.strip(WHITE_SPACE) or None, not t.strip(WHITE_SPACE)) for t in texts])
+    rows, text = frame([(each,) for each in texts], "text string"), F.col("text")
+    stripped = [(each, each.strip(WHITE_SPACE)) for each in texts]
+    assert_rows(
+        rows.select(text, trim_to_null(text), is_blank(text)),
+        [(each, rest or None, not rest) for each, rest in stripped],
+    )
 
 
 def test_placeholders_repeat_one_character(frame):
@@ -90,10 +93,8 @@ def test_only_usable_periods_make_dates(frame):
 def test_span_holds_the_months_that_start_in_it(frame, span):
     months = [(year, month) for year in range(2020, 2025) for month in range(14)]
     kept = frame(months, "y long, m long").where(span.contains(F.col("y"), F.col("m")))
-    assert_rows(
-        kept,
-        [(y, m) for y, m in months if m in span.months and span.first <= date(y, m, 1) <= span.last],
-    )
+    starts = [date(year, month, 1) for year, month in months if month in span.months]
+    assert_rows(kept, [(day.year, day.month) for day in starts if span.first <= day <= span.last])
 
 
 def test_lookback_keeps_the_day_unless_the_month_is_shorter():

@@ -24,8 +24,8 @@ def test_nulls_take_the_lower_median_and_types_stay(frame, medians):
 
 @pytest.mark.parametrize("medians", [approximate_medians, exact_medians])
 def test_nan_sorts_above_infinity(frame, medians):
-    columns = {"a": [NAN, 1.0, NAN], "b": [NAN, INF, 1.0], "c": [NAN, INF, NAN], "d": [NAN, 2.0, 1.0]}
-    table = frame(list(zip(*columns.values(), strict=True)), "a double, b double, c double, d double")
+    rows = [(NAN, NAN, NAN, NAN), (1.0, INF, INF, 2.0), (NAN, 1.0, NAN, 1.0)]
+    table = frame(rows, "a double, b double, c double, d double")
     assert_rows([medians(table, table.columns).values()], [(NAN, INF, NAN, 2.0)])
 
 

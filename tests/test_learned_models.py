@@ -49,7 +49,8 @@ def test_forecast_beats_repeating_the_last_month(spark, medium_dir, until_june):
     np.testing.assert_allclose(rows.valor_pago, truth)
     naive_error = (rows.id_municipio.map(last) - truth).abs().sum()
     assert (rows.valor_previsto - truth).abs().sum() <= naive_error
-    assert_rows(forecast.spending_forecast(until_june).drop("valor_pago"), result.drop("valor_pago"))
+    blind = forecast.spending_forecast(until_june)
+    assert_rows(blind.drop("valor_pago"), result.drop("valor_pago"))
 
 
 def test_wage_estimates_beat_the_median_without_seeing_later_wages(spark, medium_dir):
@@ -100,7 +101,8 @@ def test_clusters_are_tight_and_all_used(panel):
 
 def test_fewer_distinct_points_than_groups(panel):
     kind = (F.col("id_municipio") < "7").cast("double")
-    grouped = clusters.municipality_types(panel.withColumns(dict.fromkeys(DEVELOPMENT_MEASURES, kind)))
+    two_points = panel.withColumns(dict.fromkeys(DEVELOPMENT_MEASURES, kind))
+    grouped = clusters.municipality_types(two_points)
     assert grouped.select(kind, "grupo").distinct().count() == 2
     assert grouped.select("grupo").distinct().count() == 2
 

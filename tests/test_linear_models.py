@@ -81,6 +81,8 @@ def test_fixed_effects_when_municipalities_barely_share_months(panel):
 
 def test_there_is_no_slope_if_the_effects_explain_the_regressor(panel):
     jobs = F.hash("id_municipio") % 7 + F.col("mes") * F.col("ano") % 11
-    explained = panel.withColumns({"saldo_emprego": jobs, "populacao": F.lit(3000.0), RATE: F.lit(1.0)})
+    explained = panel.withColumns(
+        {"saldo_emprego": jobs, "populacao": F.lit(3000.0), RATE: F.lit(1.0)}
+    )
     assert fixed_effects.employment_effect(explained).first().coeficiente is None
     assert_rows(fixed_effects.employment_effect(panel.limit(0)), [(None, 0, 0, 0)])

@@ -4,19 +4,12 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from munipanel.functions.periods import lookback
-from munipanel.operators.joins import lookup
 from munipanel.plans import features, payments
 from munipanel.queries import named_queries
 from munipanel.queries.inputs import feature_sources
-from munipanel.session import session_settings
-
-
-def plan_of(frame) -> str:
-    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
-        return frame._jdf.queryExecution().executedPlan().toString()
+from tests.compare import plan_of
 
 
 @pytest.mark.parametrize(
@@ -60,21 +53,3 @@ def test_the_lookback_prunes_a_source_partitioned_by_period(spark, small_dir, tm
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_dir):
     plan = plan_of(named_queries()["benefit_rate_top_municipalities"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
-
-
-def test_a_lookup_is_broadcast_if_small_and_splits_hot_keys_if_not(spark):
-    key = F.when(F.col("id") % 3 > 0, F.col("id") % 5000).otherwise(0).alias("key")
-    rows = spark.range(150_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    sizes = rows.groupBy("key").count()
-    assert "BroadcastHashJoin" in plan_of(lookup(rows, sizes, "key"))
-
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "1k",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with session_settings(spark, as_if_large):
-        joined = lookup(rows, sizes, "key").agg(F.max("payload"), F.count("count"))
-        assert joined.collect()[0][1] == 150_000
-        assert "SortMergeJoin(skew=true)" in plan_of(joined)

@@ -21,17 +21,19 @@ def test_quantiles_are_exact_when_a_group_spans_many_slices(frame):
     rows = [
         (generator.choice(["hot"] * 6 + ["cold", None]), generator.choice([None, 7, *range(300)]))
         for _ in range(3000)
-    ] + [("single", 5), ("no values", None)] + [("ten", n) for n in range(1, 11)]
-    fractions = {"low": 0.25, "tenths": 0.3, "middle": 0.5, "top": 1.0}
+    ]
+    rows += [("single", 5), ("no values", None), *(("ten", n) for n in range(1, 11))]
     groups = defaultdict(list)
     for group, value in rows:
         if value is not None:
             groups[group].append(value)
+    percents = (25, 30, 50, 100)
     expected = [
-        (group, *(sorted(values)[math.ceil(q * len(values) - 1e-9) - 1] for q in fractions.values()))
+        (group, *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents))
         for group, values in groups.items()
     ]
-    assert_rows(ranking.exact_quantiles(frame(rows, "g string, v long"), ["g"], "v", fractions), expected)
+    table, fractions = frame(rows, "g string, v long"), {f"p{p}": p / 100 for p in percents}
+    assert_rows(ranking.exact_quantiles(table, ["g"], "v", fractions), expected)
 
 
 def test_running_totals_continue_across_slices(spark):

@@ -40,7 +40,8 @@ class Inbox:
                 pq.write_table(table.take(order[part::PARTS]), path)
 
     def run(self, job) -> None:
-        settings = StreamSettings(f"{self.folder}/checkpoint", files_per_batch=1, state_partitions=2)
+        checkpoint = f"{self.folder}/checkpoint"
+        settings = StreamSettings(checkpoint, files_per_batch=1, state_partitions=2)
         await_all(job(self.catalog, self.result, settings))
 
     def replay(self, job) -> str:
@@ -99,7 +100,7 @@ def test_running_audit_starts_from_zeros(spark, inbox, awkward_dir):
     assert_matches_sql(stored, selected(columns, "source_gaps", "tabela = 'caged'"), awkward_dir)
 
 
-def test_a_batch_that_is_replayed_after_its_write_counts_once(spark, inbox, awkward_dir, monkeypatch):
+def test_a_batch_replayed_after_its_write_counts_once(spark, inbox, awkward_dir, monkeypatch):
     upsert = StoredTable.upsert
 
     def upsert_and_die(table, rows):

@@ -92,8 +92,9 @@ def test_unused_folders_are_the_replaced_ones(table, frame):
     (unused,) = table.unused_folders()
     assert "load_id=000001" in unused and unused.endswith(f"day={FEB}")
     table.replace(frame(FIRST_ROWS, SCHEMA))
-    assert len(table.unused_folders()) == 2
-    assert not any(old in path for old in table.unused_folders() for path in table.read().inputFiles())
+    loads = table.unused_folders()
+    assert len(loads) == 2
+    assert not any(load in path for load in loads for path in table.read().inputFiles())
 
 
 def test_a_large_date_is_split_into_sorted_files_of_disjoint_ranges(spark, table):
