@@ -66,8 +66,7 @@ def upsert_recent(
 
     Older rows are left alone even if late payments have outdated them, and nothing is deleted.
     """
-    if not table.exists():
-        raise MissingTableError(f"there is no table to refresh at {table.path}; build it in full")
+    _require_table_of(table, months)
     window = lookback(as_of or datetime.now(UTC).date(), lookback_months, months)
     table.upsert(materialize(features.stamped(features.build(sources, window), loaded_at)))
 
@@ -82,8 +81,9 @@ def backfill(
     loaded_at: datetime | None = None,
 ) -> None:
     """Rebuild the dates from ``first`` to ``last``, dropping keys the sources no longer give."""
-    rows = features.build(sources, MonthSpan(first, last, months))
-    table.replace_dates(features.stamped(rows, loaded_at), first, last)
+    span = MonthSpan(first, last, months)
+    _require_table_of(table, months)
+    table.replace_dates(features.stamped(features.build(sources, span), loaded_at), first, last)
 
 
 def stale_rows(
@@ -136,6 +136,14 @@ def refresh(
     return RefreshReport(mode, rows, row_count, folder)
 
 
+def _require_table_of(table: StoredTable, months: tuple[int, ...]) -> None:
+    """A partial refresh needs a table, and must not skip or drop months that the table holds."""
+    if not table.exists():
+        raise MissingTableError(f"there is no table to refresh at {table.path}; build it in full")
+    if not table.read().where(~F.month("data_referencia").isin(*months)).isEmpty():
+        raise ValueError(f"{table.path} holds other months than {months}; refresh them all")
+
+
 def _review(rows: DataFrame, subject: str) -> int:
     row_count = rows.count()
     if row_count == 0:

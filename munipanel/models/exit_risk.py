@@ -38,15 +38,17 @@ def exit_risk(sources: Sources, month: date = SCORED_MONTH) -> DataFrame:
             _profile(HORIZON_MONTHS).alias("earlier"), _profile(0).alias("current")
         )
     )
-    examples = people.where(F.col("earlier").isNotNull()).select(
-        array_to_vector(F.col("earlier")).alias("features"),
-        F.col("current").isNull().cast("double").alias("label"),
-    )
-    current = people.where(F.col("current").isNotNull()).select(
-        "beneficiario_id", array_to_vector(F.col("current")).alias("features")
-    )
+    was_paid, is_paid = F.col("earlier").isNotNull(), F.col("current").isNotNull()
+    known, left, earlier_amount, current_amount = people.agg(
+        F.count_if(was_paid),
+        F.count_if(was_paid & ~is_paid),
+        F.avg("earlier.amount"),
+        F.avg("current.amount"),
+    ).first()
+    label = (~is_paid).cast("double").alias("label")
+    examples = people.where(was_paid).select(_features("earlier", earlier_amount), label)
+    current = people.where(is_paid).select("beneficiario_id", _features("current", current_amount))
 
-    known, left = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < left < known:
         scored = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(examples).transform(current)
         risk = vector_to_array(F.col("probability"))[1]
@@ -83,9 +85,15 @@ def _profile(months_ago: int) -> Column:
         *(share_paid(months) for months in (3, RECENT_MONTHS, 12, HISTORY_MONTHS)),
         F.log(tenure),
         F.bit_count(months_paid) / tenure,
-        F.zeroifnull(F.log(amount)),
-        amount.isNull().cast("double"),
         unregistered,
         unregistered * share_paid(3),
     ]
-    return F.when(F.some(age == 0), F.array(*inputs))
+    profile = F.struct(F.array(*inputs).alias("history"), F.log(amount).alias("amount"))
+    return F.when(F.some(age == 0), profile)
+
+
+def _features(profile: str, mean_amount: float | None) -> Column:
+    # All amounts are raised every year, so an amount only means something beside its month's mean.
+    relative_amount = F.zeroifnull(F.col(profile)["amount"] - F.lit(mean_amount))
+    inputs = F.array_append(F.col(profile)["history"], relative_amount)
+    return array_to_vector(inputs).alias("features")

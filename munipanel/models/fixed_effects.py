@@ -34,7 +34,9 @@ def employment_effect(table: DataFrame) -> DataFrame:
     jobs = per_thousand(F.col("saldo_emprego"), positive_or_null(F.col("populacao")))
     rows = table.select("id_municipio", key_month_number(), jobs.alias("x"), F.col(RATE).alias("y"))
     stored = materialize(rows.where(F.col("x").isNotNull()))
-    panel = stored.repartition("id_municipio").sortWithinPartitions("id_municipio").persist()
+    # A cached plan isn't resized at run time, so it takes the width that the write settled on.
+    width = max(len(stored.inputFiles()), 1)
+    panel = stored.repartition(width, "id_municipio").sortWithinPartitions("id_municipio").persist()
     try:
         return literal_frame(table.sparkSession, [_fit(panel)], RESULT_SCHEMA)
     finally:

@@ -116,17 +116,22 @@ def number_audit(name: str, table: DataFrame, types: Mapping[str, str]) -> DataF
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's number of values, estimated number of distinct values and longest text."""
 
-    def sketch(values: Column, _column: StructField) -> Column:
-        # Hashing first admits every type, and the empty string, which the sketch would skip.
-        return distinct_sketch(F.when(values.isNotNull(), F.xxhash64(values)))
-
-    def longest(values: Column, column: StructField) -> Column:
-        return (F.max(F.length(values)) if is_text(column) else F.lit(None)).cast("long")
-
-    measures = {"filled": lambda values, _: F.count(values), "sketch": sketch, "longest": longest}
+    def digest(column: StructField) -> Column:
+        # Hashing admits every type to the sketch, and the empty string, which it would skip.
+        values = exact_column(column.name)
+        length = (F.length(values) if is_text(column) else F.lit(None)).cast("long")
+        hashed = F.when(values.isNotNull(), F.xxhash64(values))
+        return F.struct(hashed.alias("hash"), length.alias("length")).alias(column.name)
+
+    measures = {
+        "filled": lambda digests, _: F.count(digests["hash"]),
+        "sketch": lambda digests, _: distinct_sketch(digests["hash"]),
+        "longest": lambda digests, _: F.max(digests["length"]),
+    }
     shards = []
     for name, table in tables.items():
-        shards.append(_named(name, per_column(table, measures, by=[task_shard()])))
+        digests = table.select(*map(digest, table.schema))
+        shards.append(_named(name, per_column(digests, measures, by=[task_shard()])))
         # A table without rows has no shards, but its columns are still reported.
         shards.append(_named(name, per_column(table.limit(0), {})))
     return (

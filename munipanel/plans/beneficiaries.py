@@ -18,6 +18,7 @@ from munipanel.functions.periods import (
     single_month,
     start_of,
 )
+from munipanel.operators.distinct import count_distinct_by_month
 from munipanel.operators.series import with_runs
 from munipanel.plans.payments import valid
 from munipanel.sources.catalog import Sources
@@ -48,15 +49,15 @@ def transition(
 
 def duplicates(payments: DataFrame) -> DataFrame:
     """The people whom one programme paid more than once for one month."""
-    return (
-        payments.groupBy("programa", "beneficiario_id", "ano", "mes")
-        .agg(
-            F.count("*").alias("qtd_pagamentos"),
-            F.count_distinct("id_municipio").alias("qtd_municipios"),
-            F.sum("valor_pago").alias("valor_total"),
-            F.max("valor_pago").alias("maior_parcela"),
-        )
-        .where(F.col("qtd_pagamentos") > 1)
+    person = ["programa", "beneficiario_id"]
+    totals = {
+        "qtd_pagamentos": (F.sum, F.lit(1)),
+        "valor_total": (F.sum, F.col("valor_pago")),
+        "maior_parcela": (F.max, F.col("valor_pago")),
+    }
+    months = count_distinct_by_month(payments, person, "id_municipio", "qtd_municipios", totals)
+    return months.where(F.col("qtd_pagamentos") > 1).select(
+        *person, "ano", "mes", "qtd_pagamentos", "qtd_municipios", "valor_total", "maior_parcela"
     )
 
 

@@ -4,12 +4,15 @@ Exact counts of people shuffle by place and person, never by place alone, so a m
 large share of all payments is spread over all tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY, YEAR_KEY, key_month_number, state_code
 from munipanel.functions.numbers import per_thousand
-from munipanel.functions.periods import is_usable_year, start_of
+from munipanel.functions.periods import ALL_MONTHS, is_usable_year, start_of
+from munipanel.operators.distinct import count_distinct_by_month
 from munipanel.operators.sketches import distinct_sketch
 from munipanel.sources.schemas import AGE_AND_DISABILITY, NEW_ALLOWANCE, OLD_ALLOWANCE
 
@@ -18,11 +21,11 @@ RATE = "beneficiarios_por_1000_habitantes"
 PROGRAMME_SUFFIXES = {OLD_ALLOWANCE: "antigo", NEW_ALLOWANCE: "novo", AGE_AND_DISABILITY: "bpc"}
 
 
-def monthly(payments: DataFrame) -> DataFrame:
+def monthly(payments: DataFrame, months: Sequence[int] = ALL_MONTHS) -> DataFrame:
     """Distinct beneficiaries and the total paid, per municipality and month."""
-    return payments.groupBy(*MONTH_KEY).agg(
-        F.count_distinct("beneficiario_id").alias("quantidade_beneficiarios"),
-        F.sum("valor_pago").alias("valor_pago"),
+    amount = {"valor_pago": (F.sum, F.col("valor_pago"))}
+    return count_distinct_by_month(
+        payments, ["id_municipio"], "beneficiario_id", "quantidade_beneficiarios", amount, months
     )
 
 

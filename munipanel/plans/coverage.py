@@ -13,11 +13,11 @@ from munipanel.functions.keys import (
     key_date,
     key_month_number,
 )
+from munipanel.functions.month_sets import collect_months, each_month
 from munipanel.functions.periods import DECEMBER, MonthSpan, is_usable_year, month_number, start_of
 from munipanel.operators.frames import stack
 from munipanel.operators.series import gaps
 from munipanel.plans import benefits, economy, education, employment, payments
-from munipanel.plans.features import EVERY_MONTH
 from munipanel.sources.catalog import Sources
 from munipanel.sources.schemas import ON_TIME
 
@@ -81,13 +81,16 @@ def benefits_in_common_period(sources: Sources) -> DataFrame:
 def series_gaps(sources: Sources) -> DataFrame:
     """The runs of months missing from each municipality's benefits and employment series."""
     series = {
-        "beneficios": payments.valid(sources, EVERY_MONTH),
-        "caged": employment.movements(sources[ON_TIME], EVERY_MONTH),
+        "beneficios": payments.valid(sources),
+        "caged": employment.movements(sources[ON_TIME]),
     }
-    present = stack(
-        rows.select(F.lit(area).alias("fonte"), "id_municipio", key_month_number())
-        for area, rows in series.items()
-    ).distinct()
+    years = (
+        stack(rows.select(F.lit(area).alias("fonte"), *MONTH_KEY) for area, rows in series.items())
+        .groupBy("fonte", *YEAR_KEY)
+        .agg(collect_months(F.col("mes")).alias("months"))
+        .where(is_usable_year(F.col("ano")))
+    )
+    present = each_month(years, F.col("months")).select("*", key_month_number())
     return gaps(present, ["fonte", "id_municipio"], "month").select(
         "fonte",
         "id_municipio",

@@ -50,7 +50,7 @@ def yearly_people(payments: DataFrame) -> DataFrame:
     counted = usage.where("valid").withColumn(
         "identifier", F.coalesce(_identifier("cpf"), _identifier("nis"))
     )
-    # Most identifiers name their own person, so only the others need looking up.
+    # An identifier that names its own person needs no entry in the lookup.
     aliases = _person_of_identifier(usage).where(F.col("identifier") != F.col("pessoa_id"))
     person = F.coalesce("pessoa_id", "identifier")
     return (

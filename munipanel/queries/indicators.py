@@ -33,5 +33,5 @@ def education_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def education_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain and survey-weighted scores per municipality, year, grade and subject."""
+    """Plain and sample-weighted scores per municipality, year, grade and subject."""
     return education.by_subject(Catalog(spark, data_dir).read_all("proficiencia"))

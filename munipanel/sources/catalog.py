@@ -68,7 +68,10 @@ class Catalog:
             for name, settings in members.items():
                 if name in self._entries:
                     raise CatalogError(f"source {name!r} is listed in two categories")
-                self._entries[name] = Entry(category, name, **settings)
+                try:
+                    self._entries[name] = Entry(category, name, **settings)
+                except TypeError as error:
+                    raise CatalogError(f"source {name!r} is wrongly described: {error}") from error
 
     def names(self, category: str | None = None) -> list[str]:
         """The names of all sources, or of those in one category."""

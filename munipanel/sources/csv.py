@@ -22,6 +22,8 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_EXPORT_PATTERN = "export-" + "[0-9]" * 6
+
 # A file whose fields may span lines is read by a single task, so no file may grow without bound.
 ROWS_PER_FILE = 2_000_000
 
@@ -50,8 +52,9 @@ def export_csv(rows: DataFrame, path: str) -> str | None:
         logger.warning("there are no rows to export to %s", path)
         return None
     root = Location(rows.sparkSession, path)
-    numbers = [int(name.removeprefix("export-")) for name in root.glob("export-[0-9]*[0-9]")]
-    folder = f"{root.path}/export-{max(numbers, default=0) + 1:06d}"
+    last = root.last(_EXPORT_PATTERN)
+    number = int(last.removeprefix("export-")) + 1 if last else 1
+    folder = f"{root.path}/export-{number:06d}"
     write_csv(rows, folder)
     logger.info("exported %s", folder)
     return folder
@@ -60,5 +63,5 @@ def export_csv(rows: DataFrame, path: str) -> str | None:
 def current_export(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete export under ``path``, if there is one."""
     root = Location(spark, path)
-    complete = root.glob("export-*/_SUCCESS")
-    return f"{root.path}/{complete[-1].removesuffix('/_SUCCESS')}" if complete else None
+    marker = root.last(f"{_EXPORT_PATTERN}/_SUCCESS")
+    return f"{root.path}/{marker.removesuffix('/_SUCCESS')}" if marker else None

@@ -1,8 +1,10 @@
 """The few file operations the jobs need, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -32,9 +34,12 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a pattern such as ``*/*.csv``."""
-        depth = pattern.count("/") + 1
-        matches = self._fs.globStatus((self / pattern)._handle) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return [_relative(match, pattern) for match in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The last path of ``glob``, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return _relative(matches[len(matches) - 1], pattern) if matches else None
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -49,6 +54,9 @@ class Location:
         if self.exists() or not self._fs.rename(draft._handle, self._handle):
             raise FileExistsError(self.path)
 
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus((self / pattern)._handle) or []
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder in ``parent``, removed at the latest when the application ends.
@@ -65,3 +73,8 @@ class TemporaryFolder(Location):
         """Remove the folder now."""
         self._fs.delete(self._handle, True)
         self._fs.cancelDeleteOnExit(self._handle)
+
+
+def _relative(match: JavaObject, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(match.getPath().toString().split("/")[-depth:])

@@ -142,8 +142,8 @@ class StoredTable:
         logger.info("published edition %d of %s", number, self.path)
 
     def _newest_number(self) -> int:
-        numbers = (int(name.removesuffix(".json")) for name in self._editions.glob("*.json"))
-        return max(numbers, default=0)
+        newest = self._editions.last("*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def _newest(self) -> _Edition:
         number = self._newest_number()

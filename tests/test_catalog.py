@@ -42,11 +42,12 @@ def test_missing_catalog_category_or_name_is_an_error(spark, tmp_path):
     "content",
     [
         {"a": {"x": {}}},
+        {"a": {"x": {"path": "x", "colour": "red"}}},
         {"a": {"x": {"path": "x", "table": "x"}}},
         {"a": {"x": {"path": "x"}}, "b": {"x": {"path": "y"}}},
     ],
 )
-def test_ambiguous_catalog_is_an_error(spark, tmp_path, content):
+def test_a_malformed_catalog_is_an_error(spark, tmp_path, content):
     with pytest.raises(CatalogError):
         Catalog(spark, catalog_file(tmp_path, content))
 

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from munipanel.functions.periods import ALL_MONTHS
 from munipanel.jobs import clean, refresh
 from munipanel.jobs.export import export_features, read_export
 from munipanel.plans import features
@@ -60,6 +61,15 @@ def test_backfill_replaces_its_range_and_drops_vanished_keys(worked, table):
         refresh.backfill(worked, table, date(2022, 1, 1), date(2021, 12, 1))
 
 
+def test_a_monthly_table_is_not_refreshed_as_if_it_held_only_decembers(worked, absent):
+    refresh.rebuild(worked, absent, months=ALL_MONTHS)
+    with pytest.raises(ValueError, match="other months"):
+        refresh.backfill(worked, absent, date(2021, 1, 1), date(2022, 12, 1))
+    with pytest.raises(ValueError, match="other months"):
+        refresh.upsert_recent(worked, absent)
+    assert absent.read().count() == 5
+
+
 def test_stale_rows_are_those_a_rebuild_would_add_or_correct(worked, frame):
     within_half_a_cent = (*NEW_2022[:5], 500.004, *NEW_2022[6:])
     stored = frame([OLD_2021, GONE_2021, within_half_a_cent], features.SCHEMA)
