@@ -22,7 +22,7 @@ def as_text(name: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True if the text is empty or only white space; null if it is null."""
-    return ~_starts_visibly(text) & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
+    return ~_starts_visibly(text) & (F.btrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def trim_to_null(text: Column) -> Column:

@@ -16,6 +16,8 @@ from munipanel.streaming.runner import StreamSettings, first_sightings, start, s
 
 # Late rows touch most months in every batch, so yearly partitions cost no more and are fewer.
 MONTHLY_RESULT_LAYOUT = Layout(key=MONTH_KEY, partition_by=["ano"], cluster_by=["id_municipio"])
+
+# A delivery pays nearly everybody, so partitions of the register would all be rewritten anyway.
 REGISTER_LAYOUT = Layout(key=["beneficiario_id"], cluster_by=["beneficiario_id"])
 
 

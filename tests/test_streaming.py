@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from munipanel.queries.statements import statement
+from munipanel.session import session_settings
 from munipanel.sources.catalog import Catalog
 from munipanel.sources.schemas import ARRIVING_SCHEMAS, PROGRAMMES
 from munipanel.sources.tables import StoredTable, read_table
@@ -25,7 +26,7 @@ class Inbox:
     def __init__(self, spark, folder: Path) -> None:
         self.tables = samples.awkward_tables()
         self.folder = folder
-        self.result = f"{folder}/result"
+        self.result, self.checkpoint = f"{folder}/result", f"{folder}/checkpoint"
         samples.write({n: t for n, t in self.tables.items() if n not in ARRIVING_SCHEMAS}, folder)
         for name in ARRIVING_SCHEMAS:
             (folder / f"{name}.parquet").mkdir()
@@ -40,8 +41,7 @@ class Inbox:
                 pq.write_table(table.take(order[part::PARTS]), path)
 
     def run(self, job) -> None:
-        checkpoint = f"{self.folder}/checkpoint"
-        settings = StreamSettings(checkpoint, files_per_batch=1, state_partitions=2)
+        settings = StreamSettings(self.checkpoint, files_per_batch=1, state_partitions=2)
         await_all(job(self.catalog, self.result, settings))
 
     def replay(self, job) -> str:
@@ -74,6 +74,13 @@ def test_ingest_stores_every_payment_exactly_once(spark, inbox, awkward_dir):
     assert valid.count() + quarantined == sum(len(inbox.tables[name]) for name in PROGRAMMES)
 
 
+def test_ingest_spreads_a_large_month_over_several_tasks(spark, inbox):
+    inbox.deliver(*range(PARTS))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        await_all(payments.ingest(inbox.catalog, inbox.result, StreamSettings(inbox.checkpoint)))
+    assert len(list(Path(inbox.result).glob("valid/ano=2023/mes=12/*.parquet"))) > 1
+
+
 def test_monthly_benefits(spark, inbox, awkward_dir):
     stored = read_table(spark, inbox.replay(payments.monthly_benefits))
     assert_matches_sql(stored, selected("* EXCLUDE (populacao)", "benefits_with_rate"), awkward_dir)
