@@ -1,6 +1,7 @@
 """Calendar months: as dates, as consecutive numbers, and as spans to filter by."""
 
 import calendar
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 ALL_MONTHS = tuple(range(1, 13))
 DECEMBER = 12
 
+# A condition on a year column and a month column, such as ``MonthSpan.contains``.
+PeriodFilter = Callable[[Column, Column], Column]
+
 
 def is_usable_year(year: Column) -> Column:
     """True for the years 1 to 9999, which a date can hold."""

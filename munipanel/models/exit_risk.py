@@ -30,7 +30,7 @@ def exit_risk(sources: Sources, month: date = SCORED_MONTH) -> DataFrame:
     """``probabilidade_saida`` for everyone paid for ``month``. No later month is read."""
     month = month.replace(day=1)
     span = MonthSpan(add_months(month, 1 - HORIZON_MONTHS - HISTORY_MONTHS), month)
-    history = payments.valid(sources, span, [NEW_ALLOWANCE]).withColumn(
+    history = payments.valid(sources, span.contains, [NEW_ALLOWANCE]).withColumn(
         "age", (month_number_of(month) - key_month_number()).cast("int")
     )
     people = materialize(
@@ -61,7 +61,7 @@ def exit_risk(sources: Sources, month: date = SCORED_MONTH) -> DataFrame:
 def with_outcomes(scores: DataFrame, sources: Sources, month: date = SCORED_MONTH) -> DataFrame:
     """Add ``saiu`` to the scores of ``month``: whether the person was unpaid one horizon later."""
     later = single_month(add_months(month, HORIZON_MONTHS))
-    stayers = payments.valid(sources, later, [NEW_ALLOWANCE]).select(
+    stayers = payments.valid(sources, later.contains, [NEW_ALLOWANCE]).select(
         "beneficiario_id", F.lit(False).alias("saiu")
     )
     return scores.join(stayers.distinct(), "beneficiario_id", "left").fillna({"saiu": True})
@@ -70,7 +70,7 @@ def with_outcomes(scores: DataFrame, sources: Sources, month: date = SCORED_MONT
 def _profile(months_ago: int) -> Column:
     """Aggregate: a person's inputs as of some months ago; null if they weren't paid for it."""
     age = F.col("age") - months_ago
-    # One bit for each month paid for, so that repeated payments count once without a shuffle more.
+    # One bit for each month paid for, so that a month with several payments counts once.
     bit = F.when(age.between(0, HISTORY_MONTHS - 1), F.call_function("shiftleft", F.lit(1), age))
     months_paid = F.bit_or(bit)
 

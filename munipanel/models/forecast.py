@@ -34,7 +34,7 @@ def spending_forecast(
     origin = last_known.replace(day=1)
     span = MonthSpan(add_months(origin, 1 - HISTORY_MONTHS), add_months(origin, horizon))
     spending = (
-        payments.valid(sources, span)
+        payments.valid(sources, span.contains)
         .groupBy("id_municipio", key_month_number())
         .agg(F.sum("valor_pago").alias("amount"))
     )

@@ -32,8 +32,8 @@ def transition(
     sources: Sources, old_month: date = LAST_OLD_MONTH, new_month: date = FIRST_NEW_MONTH
 ) -> DataFrame:
     """Who was kept, dropped or added between a month of the old allowance and one of the new."""
-    old = valid(sources, single_month(old_month), [OLD_ALLOWANCE])
-    new = valid(sources, single_month(new_month), [NEW_ALLOWANCE])
+    old = valid(sources, single_month(old_month).contains, [OLD_ALLOWANCE])
+    new = valid(sources, single_month(new_month).contains, [NEW_ALLOWANCE])
     is_old = F.col("programa") == OLD_ALLOWANCE
     situation = F.when(F.every(is_old), "saiu").when(F.some(is_old), "mantido").otherwise("entrou")
     return (

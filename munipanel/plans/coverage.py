@@ -6,13 +6,7 @@ Coverage depends on keys only, so nothing here computes a measure or counts dist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.functions.keys import (
-    MONTH_KEY,
-    YEAR_KEY,
-    has_year_key,
-    key_date,
-    key_month_number,
-)
+from munipanel.functions.keys import MONTH_KEY, YEAR_KEY, has_year_key, key_date, key_month_number
 from munipanel.functions.month_sets import collect_months, each_month
 from munipanel.functions.periods import DECEMBER, MonthSpan, is_usable_year, month_number, start_of
 from munipanel.operators.frames import stack
@@ -24,10 +18,13 @@ from munipanel.sources.schemas import ON_TIME
 
 def key_spine(sources: Sources) -> DataFrame:
     """The municipality-months that benefits, employment and December's population all cover."""
-    in_december = F.col("mes") == DECEMBER
+
+    def in_december(_year: Column, month: Column) -> Column:
+        return month == DECEMBER
+
     areas = {
-        "paid": payments.valid(sources).where(in_december),
-        "moved": employment.movements(sources[ON_TIME]).where(in_december),
+        "paid": payments.valid(sources, in_december),
+        "moved": employment.movements(sources[ON_TIME], in_december),
         "counted": economy.population_figures(sources).where(has_year_key()),
     }
     shared = _presence(areas).where(F.least(*areas))
@@ -72,7 +69,7 @@ def benefits_in_common_period(sources: Sources) -> DataFrame:
     if first is None or first > last:
         inside = payments.valid(sources).limit(0)
     else:
-        inside = payments.valid(sources, MonthSpan(first, last))
+        inside = payments.valid(sources, MonthSpan(first, last).contains)
     return benefits.monthly(inside).select(
         *MONTH_KEY, key_date(), "quantidade_beneficiarios", "valor_pago"
     )

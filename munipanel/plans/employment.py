@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY, YEAR_KEY, has_month_key, state_code
 from munipanel.functions.numbers import is_finite
-from munipanel.functions.periods import MonthSpan
+from munipanel.functions.periods import PeriodFilter
 from munipanel.functions.text import trim_to_null
 from munipanel.operators.frames import stack
 from munipanel.operators.impute import exact_medians, fill_nulls
@@ -30,10 +30,10 @@ def typed(source: DataFrame) -> DataFrame:
     return source.withColumns({name: F.col(name).try_cast(kind) for name, kind in known.items()})
 
 
-def movements(source: DataFrame, span: MonthSpan | None = None) -> DataFrame:
-    """The typed movements that have a valid key, or those among them in ``span``."""
+def movements(source: DataFrame, period: PeriodFilter | None = None) -> DataFrame:
+    """The typed movements that have a valid key, or those among them in ``period``."""
     valid = typed(source).where(has_month_key())
-    return valid if span is None else valid.where(span.contains(F.col("ano"), F.col("mes")))
+    return valid if period is None else valid.where(period(F.col("ano"), F.col("mes")))
 
 
 def monthly(moves: DataFrame) -> DataFrame:

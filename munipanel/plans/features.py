@@ -59,8 +59,9 @@ def build(sources: Sources, span: MonthSpan = DECEMBERS) -> DataFrame:
 
 def monthly_measures(sources: Sources, span: MonthSpan) -> DataFrame:
     """Benefits and employment for the municipality-months that have both."""
-    paid = benefits.monthly(payments.valid(sources, span), span.months)
-    return paid.join(employment.monthly(employment.movements(sources[ON_TIME], span)), MONTH_KEY)
+    paid = benefits.monthly(payments.valid(sources, span.contains), span.months)
+    jobs = employment.monthly(employment.movements(sources[ON_TIME], span.contains))
+    return paid.join(jobs, MONTH_KEY)
 
 
 def annual_measures(sources: Sources, span: MonthSpan) -> DataFrame:

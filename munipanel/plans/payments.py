@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY, has_month_key
 from munipanel.functions.numbers import as_double, as_integer
-from munipanel.functions.periods import MonthSpan, month_number
+from munipanel.functions.periods import PeriodFilter, month_number
 from munipanel.functions.text import as_text, trim_to_null
 from munipanel.operators.frames import stack
 from munipanel.sources.catalog import Sources
@@ -40,15 +40,15 @@ def pooled(sources: Sources, *columns: Column, programmes: Sequence[str] = PROGR
 
 
 def unified(
-    sources: Sources, span: MonthSpan | None = None, programmes: Sequence[str] = PROGRAMMES
+    sources: Sources, period: PeriodFilter | None = None, programmes: Sequence[str] = PROGRAMMES
 ) -> DataFrame:
-    """Every payment, or every payment for a month in ``span``, typed and with trimmed identifiers.
+    """Every payment, or those for the months of ``period``, typed and with trimmed identifiers.
 
     Besides ``UNIFIED_COLUMNS`` it has ``booked``, the number of the booking month.
     """
-    if span is not None:
-        in_span = _is_paid_for(span)
-        sources = {name: sources[name].where(in_span) for name in programmes}
+    if period is not None:
+        in_period = _is_paid_for(period)
+        sources = {name: sources[name].where(in_period) for name in programmes}
     return pooled(
         sources,
         as_text("id_municipio"),
@@ -63,11 +63,11 @@ def unified(
 
 
 def valid(
-    sources: Sources, span: MonthSpan | None = None, programmes: Sequence[str] = PROGRAMMES
+    sources: Sources, period: PeriodFilter | None = None, programmes: Sequence[str] = PROGRAMMES
 ) -> DataFrame:
     """The ``unified`` payments that count, with ``beneficiario_id`` and ``valor_pago``."""
     return (
-        unified(sources, span, programmes)
+        unified(sources, period, programmes)
         .where(is_valid())
         .withColumn("beneficiario_id", beneficiary())
         .withColumnRenamed("valor_parcela", "valor_pago")
@@ -136,11 +136,11 @@ def _paid_for(part: str) -> Column:
     return F.when(is_stated, stated).otherwise(booked)
 
 
-def _is_paid_for(span: MonthSpan) -> Column:
+def _is_paid_for(period: PeriodFilter) -> Column:
     # Spelled out case by case on the raw columns, because a filter on the conditional
     # expression of _paid_for could neither skip Parquet row groups nor prune partitions.
     cases = [
-        year_applies & month_applies & span.contains(year, month)
+        year_applies & month_applies & period(year, month)
         for year_applies, year in _candidates("ano")
         for month_applies, month in _candidates("mes")
     ]

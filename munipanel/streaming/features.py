@@ -26,11 +26,11 @@ def maintain(
     """
     annual = materialize(features.annual_measures(catalog.read_all(*ANNUAL_SOURCES), span))
     arriving = catalog.read_streams([*PROGRAMMES, ON_TIME], settings.files_per_batch)
-    moves = employment.movements(arriving[ON_TIME], span).select(
+    moves = employment.movements(arriving[ON_TIME], span.contains).select(
         *MONTH_KEY, "saldo_movimentacao", employment.WAGE, F.lit(True).alias("moved")
     )
     totals = (
-        stack([benefit_events(payments.valid(arriving, span)), moves])
+        stack([benefit_events(payments.valid(arriving, span.contains)), moves])
         .groupBy(*MONTH_KEY)
         .agg(*benefit_measures(), *employment.monthly_measures(), F.count("moved").alias("moves"))
     )

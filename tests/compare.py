@@ -1,7 +1,8 @@
 """Comparing results regardless of row order, and running SQL over the same tables."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import duckdb
@@ -58,6 +59,16 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, expected.fetchall())
 
 
+def check_side_by_side(check: Callable[[str], None], data_dirs: Sequence[str]) -> None:
+    """Run a check on several source folders at once, as tiny tables leave most cores idle."""
+    with ThreadPoolExecutor() as pool:
+        outcomes = {data_dir: pool.submit(check, data_dir) for data_dir in data_dirs}
+    for data_dir, outcome in outcomes.items():
+        if error := outcome.exception():
+            error.add_note(f"on the tables in {data_dir}")
+            raise error
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
     return sorted((tuple(map(_in_utc, row)) for row in rows), key=_sort_key)

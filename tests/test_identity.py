@@ -23,8 +23,8 @@ def test_components_of_a_random_graph_with_a_hub_loops_and_repeats(frame):
 
 def test_a_long_sorted_chain_takes_few_steps(frame, monkeypatch):
     steps = []
-    contract = components._contract
-    monkeypatch.setattr(components, "_contract", lambda *a: steps.append(1) or contract(*a))
+    one_step = components._contract
+    monkeypatch.setattr(components, "_contract", lambda *a: steps.append(1) or one_step(*a))
     chain = frame([(n, n + 1) for n in range(1000)], "a long, b long")
     assert_rows(components.connected_components(chain), [(n, 0) for n in range(1001)])
     assert len(steps) <= 14

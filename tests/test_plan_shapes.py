@@ -46,7 +46,7 @@ def test_the_lookback_prunes_a_source_partitioned_by_period(spark, small_dir, tm
     source = feature_sources(spark, small_dir)["bpc"]
     source.write.partitionBy("ano_referencia").parquet(f"{tmp_path}/bpc")
     sources = {"bpc": spark.read.parquet(f"{tmp_path}/bpc")}
-    plan = plan_of(payments.valid(sources, lookback(date(2025, 1, 15), 2), ["bpc"]))
+    plan = plan_of(payments.valid(sources, lookback(date(2025, 1, 15), 2).contains, ["bpc"]))
     assert re.search(r"PartitionFilters: \[[^\]]*ano_referencia#\d+ >= 2024", plan)
 
 

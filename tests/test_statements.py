@@ -4,14 +4,17 @@ import pytest
 
 from munipanel.queries import named_queries
 from munipanel.queries.statements import SQL_FOLDER, statement
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, check_side_by_side
 
 STATED = {name: name for name in named_queries() if (SQL_FOLDER / f"{name}.sql").exists()}
 STATED["feature_table_rebuild_and_extract"] = "feature_table_full_rebuild"
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(named_queries()[name](spark, data_dir), statement(STATED[name]), data_dir)
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, name):
+    query, sql = named_queries()[name], statement(STATED[name])
+
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    check_side_by_side(check, [small_dir, awkward_dir, empty_dir])
