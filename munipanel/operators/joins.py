@@ -1,6 +1,6 @@
 """Joining a large table, in which one key may dominate, to a table with one row per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.operators.sketches import frequent_values
@@ -32,7 +32,7 @@ class Lookup:
         if self._bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        is_hot = F.xxhash64(*self.key).isin(self._hot_hashes(rows))
+        is_hot = self._key_hash().isin(self._hot_hashes(rows))
         # Any salt finds the key's row. That of the task stays the same when a task is run again.
         one_salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
         all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
@@ -40,7 +40,12 @@ class Lookup:
         spread = self.table.withColumn("_salt", all_salts).hint("merge")
         return salted.join(spread, [*self.key, "_salt"], how).drop("_salt")
 
+    def _key_hash(self) -> Column:
+        # Equal keys must hash alike on both sides, even if one side holds them in a narrower type.
+        schema = self.table.schema
+        return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self.key))
+
     def _hot_hashes(self, rows: DataFrame) -> list[int]:
         """The hashes of the hot keys, of which there are at most 2 / ``HOT_SHARE``."""
-        hashes = rows.select(F.xxhash64(*self.key).alias("hash"))
+        hashes = rows.select(self._key_hash().alias("hash"))
         return [row.hash for row in frequent_values(hashes, [], "hash", HOT_SHARE).collect()]

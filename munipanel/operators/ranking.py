@@ -8,13 +8,13 @@ shifted by the totals of the slices before it.
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from munipanel.sources.scratch import materialize
 
-# Up to this many rows, ``limit`` after a sort may gather its result in one task.
-SINGLE_TASK_ROWS = 500_000
+# ``limit`` after a sort sends that many rows from every task to one, so it suits only small limits.
+SINGLE_TASK_ROWS = 1000
 
 
 def running_total(
@@ -69,9 +69,11 @@ def exact_quantiles(
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, spread over many tasks if they are many."""
+    """The ``count`` rows of a stored table that come first in ``order``; they aren't sorted."""
     if count <= SINGLE_TASK_ROWS:
         return rows.orderBy(*order).limit(count)
+    if count >= rows.count():
+        return rows
     numbered = running_total(rows, [], order, F.lit(1))
     return numbered.where(F.col("before") < count).select(*rows.columns)
 
@@ -87,6 +89,6 @@ def top_per_group(
     return numbered.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))
 
 
-def _weight_before(ordered: Window) -> Column:
+def _weight_before(ordered: WindowSpec) -> Column:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_weight").over(so_far) - F.col("_weight")

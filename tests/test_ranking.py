@@ -48,3 +48,4 @@ def test_first_rows_are_the_same_by_either_method(spark, monkeypatch, single_tas
     monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", single_task_rows)
     shuffled = spark.range(401).select((F.col("id") * 37 % 401).alias("id"))
     assert_rows(ranking.first_rows(shuffled, ["id"], 150), [(n,) for n in range(150)])
+    assert_rows(ranking.first_rows(shuffled, ["id"], 401), shuffled)
