@@ -18,7 +18,7 @@ from munipanel.queries import named_queries
 from munipanel.queries.inputs import feature_sources, payment_sources
 from munipanel.session import start_session
 from munipanel.sources.catalog import Catalog, CatalogError
-from munipanel.sources.csv import export_csv
+from munipanel.sources.csv import export_csv, superseded_exports
 from munipanel.sources.files import Location
 from munipanel.sources.tables import MissingTableError, StoredTable, read_table
 from munipanel.streaming import employment as employment_streams
@@ -165,8 +165,10 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
-    """List the folders that a stored table no longer reads, for a retention job to remove."""
-    for folder in StoredTable(spark, options.table).unused_folders():
+    """List the superseded folders of a table or of exports, for a retention job to remove."""
+    table = StoredTable(spark, options.path)
+    unused = table.unused_folders() if table.exists() else superseded_exports(spark, options.path)
+    for folder in unused:
         print(folder)
 
 
@@ -273,5 +275,5 @@ def _parser() -> argparse.ArgumentParser:
     add("--files-per-batch", type=_count, default=StreamSettings.files_per_batch)
     add("--interval", help="keep running, and look for files this often, such as '10 minutes'")
 
-    command("unused", _unused, table)
+    command("unused", _unused).add_argument("path", help="a stored table, or a folder for exports")
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField
 
 from munipanel.functions.numbers import percentage, two_decimals
 from munipanel.functions.text import is_blank
-from munipanel.operators.frames import exact_column, stack
+from munipanel.operators.frames import exact_column, literal_frame, stack
 from munipanel.operators.sketches import distinct_sketch, task_shard
 
 DEFAULT_TOP_N = 30
@@ -115,34 +115,35 @@ def number_audit(name: str, table: DataFrame, types: Mapping[str, str]) -> DataF
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's number of values, estimated number of distinct values and longest text."""
+    shards = stack(_named(name, _profile_shards(table)) for name, table in tables.items())
+    return shards.groupBy("tabela", "coluna").agg(
+        F.zeroifnull(F.sum("filled")).alias("qtd_preenchidos"),
+        F.max("longest").alias("maior_comprimento"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distintos_estimados"),
+    )
+
 
-    def digest(column: StructField) -> Column:
+def _profile_shards(table: DataFrame) -> DataFrame:
+    """Each column's number of values, their sketch and the longest, per shard of the scan."""
+    digests, cells = [], []
+    for number, column in enumerate(table.schema):
+        values, hashed, length = exact_column(column.name), f"hash{number}", f"length{number}"
         # Hashing admits every type to the sketch, and the empty string, which it would skip.
-        values = exact_column(column.name)
-        length = (F.length(values) if is_text(column) else F.lit(None)).cast("long")
-        hashed = F.when(values.isNotNull(), F.xxhash64(values))
-        return F.struct(hashed.alias("hash"), length.alias("length")).alias(column.name)
-
-    measures = {
-        "filled": lambda digests, _: F.count(digests["hash"]),
-        "sketch": lambda digests, _: distinct_sketch(digests["hash"]),
-        "longest": lambda digests, _: F.max(digests["length"]),
-    }
-    shards = []
-    for name, table in tables.items():
-        digests = table.select(*map(digest, table.schema))
-        shards.append(_named(name, per_column(digests, measures, by=[task_shard()])))
-        # A table without rows has no shards, but its columns are still reported.
-        shards.append(_named(name, per_column(table.limit(0), {})))
-    return (
-        stack(shards)
-        .groupBy("tabela", "coluna")
-        .agg(
-            F.zeroifnull(F.sum("filled")).alias("qtd_preenchidos"),
-            F.max("longest").alias("maior_comprimento"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distintos_estimados"),
+        digests.append(F.when(values.isNotNull(), F.xxhash64(values)).alias(hashed))
+        if is_text(column):
+            digests.append(F.length(values).alias(length))
+        cells.append(
+            F.struct(
+                F.lit(column.name).alias("coluna"),
+                F.count(hashed).alias("filled"),
+                distinct_sketch(F.col(hashed)).alias("sketch"),
+                (F.max(length) if is_text(column) else F.lit(None)).cast("long").alias("longest"),
+            )
         )
-    )
+    shards = table.select(*digests).groupBy(task_shard()).agg(F.array(*cells).alias("cells"))
+    # A table without rows has no shards, but its columns are still reported.
+    names = literal_frame(table.sparkSession, [[name] for name in table.columns], "coluna string")
+    return stack([shards.select(F.inline("cells")), names])
 
 
 def _named(name: str, report: DataFrame) -> DataFrame:

@@ -65,3 +65,10 @@ def current_export(spark: SparkSession, path: str) -> str | None:
     root = Location(spark, path)
     marker = root.last(f"{_EXPORT_PATTERN}/_SUCCESS")
     return f"{root.path}/{marker.removesuffix('/_SUCCESS')}" if marker else None
+
+
+def superseded_exports(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the exports before the current one, which a retention job may remove."""
+    root, current = Location(spark, path), current_export(spark, path)
+    folders = [f"{root.path}/{name}" for name in root.glob(_EXPORT_PATTERN)]
+    return folders[: folders.index(current)] if current else []

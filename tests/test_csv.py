@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from munipanel.sources.csv import current_export, export_csv, read_csv
+from munipanel.sources.csv import current_export, export_csv, read_csv, superseded_exports
 from tests.compare import assert_rows
 from tests.samples import AWKWARD_TEXTS
 
@@ -44,12 +44,13 @@ def test_typed_values_survive(spark, frame, tmp_path):
 def test_only_a_complete_export_takes_the_place_of_the_last(spark, tmp_path):
     path = str(tmp_path)
     assert current_export(spark, path) is None
-    export_csv(spark.range(5), path)
+    first = export_csv(spark.range(5), path)
     second = export_csv(spark.range(2), path)
     broken = F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("broken row"))
     with pytest.raises(PySparkException, match="broken row"):
         export_csv(spark.range(10, numPartitions=1).select(broken.alias("id")), path)
     assert current_export(spark, path) == second
+    assert superseded_exports(spark, path) == [first]
     assert_rows(read_csv(spark, second, "id long"), [(0,), (1,)])
 
 
