@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from munipanel.functions.keys import MONTH_KEY
 from munipanel.functions.periods import MonthSpan, lookback
 from munipanel.jobs.export import export_features
-from munipanel.plans import features
+from munipanel.plans import features, payments
 from munipanel.sources.catalog import Sources
 from munipanel.sources.scratch import materialize
 from munipanel.sources.tables import Layout, MissingTableError, StoredTable
@@ -68,7 +68,7 @@ def upsert_recent(
     """
     _require_table_of(table, months)
     window = lookback(as_of or datetime.now(UTC).date(), lookback_months, months)
-    table.upsert(materialize(features.stamped(features.build(sources, window), loaded_at)))
+    table.upsert(materialize(_fresh_rows(sources, window, loaded_at)))
 
 
 def backfill(
@@ -83,7 +83,7 @@ def backfill(
     """Rebuild the dates from ``first`` to ``last``, dropping keys the sources no longer give."""
     span = MonthSpan(first, last, months)
     _require_table_of(table, months)
-    table.replace_dates(features.stamped(features.build(sources, span), loaded_at), first, last)
+    table.replace_dates(_fresh_rows(sources, span, loaded_at), first, last)
 
 
 def stale_rows(
@@ -136,6 +136,11 @@ def refresh(
     return RefreshReport(mode, rows, row_count, folder)
 
 
+def _fresh_rows(sources: Sources, span: MonthSpan, loaded_at: datetime | None) -> DataFrame:
+    needed = payments.without_idle_programmes(sources, span.contains)
+    return features.stamped(features.build(needed, span), loaded_at)
+
+
 def _require_table_of(table: StoredTable, months: tuple[int, ...]) -> None:
     """A partial refresh needs a table, and must not skip or drop months that the table holds."""
     if not table.exists():

@@ -74,6 +74,22 @@ def valid(
     )
 
 
+def without_idle_programmes(sources: Sources, period: PeriodFilter) -> Sources:
+    """The batch sources, with any programme emptied that has text periods and none in ``period``.
+
+    Parquet can't skip by numbers held as text. Looking at the period columns first spares a run
+    over recent months from reading the identifiers and amounts of a programme that has ended.
+    """
+    in_period = _is_paid_for(period)
+    idle = {
+        name: sources[name].limit(0)
+        for name in PROGRAMMES
+        if ("ano_referencia", "string") in sources[name].dtypes
+        and sources[name].where(in_period).isEmpty()
+    }
+    return {**sources, **idle}
+
+
 def beneficiary() -> Column:
     """Who a unified payment went to: the taxpayer number, else the social number.
 

@@ -46,7 +46,9 @@ def benefits_lookback_window(
 ) -> DataFrame:
     """Monthly benefits and their rate per 1,000 inhabitants, for recent months only."""
     sources = Catalog(spark, data_dir).read_all(*PROGRAMMES, "populacao")
-    recent = benefits.monthly(payments.valid(sources, lookback(as_of, lookback_months).contains))
+    window = lookback(as_of, lookback_months).contains
+    needed = payments.without_idle_programmes(sources, window)
+    recent = benefits.monthly(payments.valid(needed, window))
     dated = recent.select(*MONTH_KEY, key_date(), "quantidade_beneficiarios", "valor_pago")
     return benefits.with_rate(dated, economy.population(sources))
 

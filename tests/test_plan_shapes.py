@@ -50,6 +50,12 @@ def test_the_lookback_prunes_a_source_partitioned_by_period(spark, small_dir, tm
     assert re.search(r"PartitionFilters: \[[^\]]*ano_referencia#\d+ >= 2024", plan)
 
 
+def test_an_ended_programme_is_read_only_if_the_lookback_reaches_it(spark, small_dir):
+    recent_benefits = named_queries()["benefits_lookback_window"]
+    assert "bolsa_familia_antigo" not in plan_of(recent_benefits(spark, small_dir))
+    assert "bolsa_familia_antigo" in plan_of(recent_benefits(spark, small_dir, lookback_months=48))
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_dir):
     plan = plan_of(named_queries()["benefit_rate_top_municipalities"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
