@@ -96,8 +96,8 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _audit(spark: SparkSession, options: Options) -> None:
     """Report a table's null, blank or missing values, worst column first."""
-    counts = audit.gap_counts(read_table(spark, options.table))
-    audit.REPORTS[options.gap](counts, options.top_n).show(options.top_n, truncate=False)
+    report = audit.GAPS[options.gap].report(read_table(spark, options.table), options.top_n)
+    report.show(options.top_n, truncate=False)
 
 
 def _check(spark: SparkSession, options: Options) -> None:
@@ -242,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--all-columns", action="store_true", help="export any table whole")
 
     add = command("audit", _audit, table).add_argument
-    add("gap", choices=audit.REPORTS)
+    add("gap", choices=audit.GAPS)
     add("--top-n", type=_count, default=audit.DEFAULT_TOP_N, help="columns to report")
 
     command("check", _check, table)

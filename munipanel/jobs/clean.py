@@ -44,8 +44,8 @@ def build_audit_clean(
     rebuild(sources, table, loaded_at=loaded_at)
     rows = table.read()
     before = materialize(audit.gap_counts(rows))
-    for gap, report in audit.REPORTS.items():
-        logger.info("%s in %s: %s", gap, table.path, report(before).collect())
+    for name, gap in audit.GAPS.items():
+        logger.info("%s in %s: %s", name, table.path, gap.worst(before).collect())
 
     publish_clean(rows, clean)
     after = audit.gap_counts(clean.read()).select(

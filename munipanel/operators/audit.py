@@ -1,6 +1,7 @@
 """Audits of any table, column by column. Each audit scans the table once, however wide it is."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def count_blanks(values: Column, column: StructField) -> Column:
     return F.count_if(is_blank(values)) if is_text(column) else F.lit(0).cast("long")
 
 
+def count_missing(values: Column, column: StructField) -> Column:
+    """Measure: nulls plus blanks."""
+    return count_nulls(values, column) + count_blanks(values, column)
+
+
 def per_column(
     table: DataFrame, measures: Mapping[str, Measure], by: Sequence[Column] = ()
 ) -> DataFrame:
@@ -56,39 +62,61 @@ def per_column(
     return wide.select("*", F.inline("cells")).select(*groups, "coluna", "total_linhas", *measures)
 
 
-def gap_counts(table: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
-    """Each column's nulls, its blanks, and their sum: the missing values."""
-    counts = per_column(table, {"qtd_nulls": count_nulls, "qtd_vazios": count_blanks}, by)
-    return counts.withColumn("qtd_ausentes", F.col("qtd_nulls") + F.col("qtd_vazios"))
+@dataclass(frozen=True)
+class Gap:
+    """A kind of absent value, reported as ``qtd_SUFFIX`` and ``percentual_SUFFIX``."""
 
+    suffix: str
+    measure: Measure
+    lists_complete_columns: bool = False
 
-def missing_share() -> Column:
-    """The missing values of ``gap_counts`` as a percentage of the rows; null without rows."""
-    return percentage(F.col("qtd_ausentes"), F.col("total_linhas")).alias("percentual_ausentes")
+    @property
+    def count_name(self) -> str:
+        """The column that counts this gap."""
+        return f"qtd_{self.suffix}"
 
+    def share(self) -> Column:
+        """The count as a percentage of ``total_linhas``; null without rows."""
+        share = percentage(F.col(self.count_name), F.col("total_linhas"))
+        return share.alias(f"percentual_{self.suffix}")
 
-def null_report(counts: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """From ``gap_counts``, the columns that hold nulls, worst first."""
-    return _worst(counts.where(F.col("qtd_nulls") > 0), "nulls", top_n)
+    def counts(self, table: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+        """``per_column`` for this gap alone."""
+        return per_column(table, {self.count_name: self.measure}, by)
 
+    def report(self, table: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+        """A table's worst columns, worst first."""
+        return self.worst(self.counts(table), top_n)
 
-def blank_report(counts: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """From ``gap_counts``, the text columns that hold blanks, worst first."""
-    return _worst(counts.where(F.col("qtd_vazios") > 0), "vazios", top_n)
+    def worst(
+        self, counts: DataFrame, top_n: int = DEFAULT_TOP_N, labels: Sequence[str] = ("coluna",)
+    ) -> DataFrame:
+        """Rank ``counts`` by their exact share, then give that share two decimals."""
+        if top_n < 0:
+            raise ValueError(f"top_n can't be negative: {top_n}")
+        if not self.lists_complete_columns:
+            counts = counts.where(F.col(self.count_name) > 0)
+        shares = counts.select(*labels, self.count_name, "total_linhas", self.share())
+        share = shares.columns[-1]
+        ranked = shares.orderBy(F.desc(share), F.desc(self.count_name), *labels).limit(top_n)
+        return ranked.withColumn(share, two_decimals(F.col(share)))
 
 
-def missing_report(counts: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """From ``gap_counts``, all columns by their share of nulls and blanks, worst first."""
-    return _worst(counts, "ausentes", top_n)
+NULLS = Gap("nulls", count_nulls)
+BLANKS = Gap("vazios", count_blanks)
+MISSING = Gap("ausentes", count_missing, lists_complete_columns=True)
+GAPS = {"nulls": NULLS, "blanks": BLANKS, "missing": MISSING}
 
 
-REPORTS = {"nulls": null_report, "blanks": blank_report, "missing": missing_report}
+def gap_counts(table: DataFrame) -> DataFrame:
+    """``per_column`` for all three ``GAPS`` at once."""
+    return per_column(table, {gap.count_name: gap.measure for gap in GAPS.values()})
 
 
 def worst_columns(tables: Mapping[str, DataFrame], top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The columns of several tables ranked together by their share of missing values."""
-    counts = stack(_named(name, gap_counts(table)) for name, table in tables.items())
-    return _worst(counts, "ausentes", top_n, labels=("tabela", "coluna"))
+    counts = stack(_named(name, MISSING.counts(table)) for name, table in tables.items())
+    return MISSING.worst(counts, top_n, labels=("tabela", "coluna"))
 
 
 def number_audit(name: str, table: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -148,17 +176,3 @@ def _profile_shards(table: DataFrame) -> DataFrame:
 
 def _named(name: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(name).alias("tabela"), "*")
-
-
-def _worst(
-    counts: DataFrame, gap: str, top_n: int, labels: Sequence[str] = ("coluna",)
-) -> DataFrame:
-    if top_n < 0:
-        raise ValueError(f"top_n can't be negative: {top_n}")
-    count = F.col(f"qtd_{gap}")
-    share = percentage(count, F.col("total_linhas"))
-    return (
-        counts.orderBy(share.desc(), count.desc(), *labels)
-        .limit(top_n)
-        .select(*labels, count, "total_linhas", two_decimals(share).alias(f"percentual_{gap}"))
-    )

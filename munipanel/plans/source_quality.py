@@ -64,7 +64,7 @@ def missing_by_booking_month(sources: Sources) -> DataFrame:
     """Missing values per programme, booking month and column, which shows up bad deliveries."""
     booked = payments.booking_month().alias("booked")
     counts = stack(
-        audit.gap_counts(sources[name], by=[F.lit(name).alias("programa"), booked])
+        audit.MISSING.counts(sources[name], by=[F.lit(name).alias("programa"), booked])
         for name in PROGRAMMES
     )
     return counts.select(
@@ -73,7 +73,7 @@ def missing_by_booking_month(sources: Sources) -> DataFrame:
         "coluna",
         "qtd_ausentes",
         "total_linhas",
-        audit.missing_share(),
+        audit.MISSING.share(),
     )
 
 

@@ -18,17 +18,17 @@ def source_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_audit(spark: SparkSession, data_dir: str, source: str = NEW_ALLOWANCE) -> DataFrame:
     """The columns of a source that hold nulls, worst first."""
-    return audit.null_report(audit.gap_counts(Catalog(spark, data_dir).read(source)))
+    return audit.NULLS.report(Catalog(spark, data_dir).read(source))
 
 
 def blank_audit(spark: SparkSession, data_dir: str, source: str = OLD_ALLOWANCE) -> DataFrame:
     """The text columns of a source that hold blanks, worst first."""
-    return audit.blank_report(audit.gap_counts(Catalog(spark, data_dir).read(source)))
+    return audit.BLANKS.report(Catalog(spark, data_dir).read(source))
 
 
 def missing_audit(spark: SparkSession, data_dir: str, source: str = NEW_ALLOWANCE) -> DataFrame:
     """The share of null or blank values in every column of a source."""
-    return audit.missing_report(audit.gap_counts(Catalog(spark, data_dir).read(source)))
+    return audit.MISSING.report(Catalog(spark, data_dir).read(source))
 
 
 def sources_worst_columns(spark: SparkSession, data_dir: str) -> DataFrame:

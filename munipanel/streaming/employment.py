@@ -40,5 +40,5 @@ def running_audit(catalog: Catalog, path: str, settings: StreamSettings) -> list
 
 def _report(rows: DataFrame) -> DataFrame:
     return audit.gap_counts(rows).select(
-        "coluna", "total_linhas", "qtd_nulls", "qtd_vazios", audit.missing_share()
+        "coluna", "total_linhas", "qtd_nulls", "qtd_vazios", audit.MISSING.share()
     )

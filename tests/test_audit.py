@@ -2,12 +2,12 @@ import math
 
 import pytest
 
-from munipanel.operators.audit import REPORTS, gap_counts, missing_report, null_report
-from tests.compare import rows_of
+from munipanel.operators.audit import BLANKS, GAPS, MISSING, NULLS
+from tests.compare import plan_of, rows_of
 
 
 def reports(table):
-    return {gap: rows_of(report(gap_counts(table))) for gap, report in REPORTS.items()}
+    return {name: rows_of(gap.report(table)) for name, gap in GAPS.items()}
 
 
 def test_missing_is_nulls_plus_blanks(frame):
@@ -36,6 +36,16 @@ def test_nan_and_nested_values_are_not_missing_and_names_stay(frame):
 
 def test_the_worst_come_first_with_ties_by_name(frame):
     table = frame([(None, None, None), (1, None, 1)] + [(1, 1, 1)] * 30, "c long, b long, a long")
-    assert rows_of(null_report(gap_counts(table), 2)) == [("b", 2, 32, 6.25), ("a", 1, 32, 3.12)]
+    assert rows_of(NULLS.report(table, 2)) == [("b", 2, 32, 6.25), ("a", 1, 32, 3.12)]
     with pytest.raises(ValueError, match="negative"):
-        missing_report(gap_counts(table), -1)
+        MISSING.report(table, -1)
+
+
+def test_a_wide_table(spark):
+    table = spark.range(300).selectExpr(*(f"if(id < {n}, ' ', 'x') AS c{n}" for n in range(300)))
+    assert rows_of(MISSING.report(table, 1)) == [("c299", 299, 300, 99.67)]
+
+
+def test_the_blank_audit_reads_only_text_columns(spark, small_dir):
+    plan = plan_of(BLANKS.report(spark.read.parquet(f"{small_dir}/populacao.parquet")))
+    assert "ReadSchema: struct<id_municipio:string>" in plan
