@@ -13,7 +13,7 @@ from munipanel.jobs import clean, refresh
 from munipanel.jobs import payments as payment_jobs
 from munipanel.jobs.export import export_features
 from munipanel.operators import audit
-from munipanel.plans import features, payments, source_quality, validation
+from munipanel.plans import features, source_quality, validation
 from munipanel.queries import named_queries
 from munipanel.queries.inputs import feature_sources, payment_sources
 from munipanel.session import start_session
@@ -145,12 +145,11 @@ def _rejects(spark: SparkSession, options: Options) -> None:
 def _benefits(spark: SparkSession, options: Options) -> None:
     """Store the monthly benefits, or correct the months that a new batch of payments touches."""
     table = payment_jobs.monthly_table(spark, options.target)
-    everything = payments.valid(payment_sources(spark, options.sources))
+    sources = payment_sources(spark, options.sources)
     if options.batch:
-        batch = payments.valid(payment_sources(spark, options.batch))
-        payment_jobs.apply_batch(everything, batch, table)
+        payment_jobs.apply_batch(sources, payment_sources(spark, options.batch), table)
     else:
-        payment_jobs.store_monthly(everything, table)
+        payment_jobs.store_monthly(sources, table)
 
 
 def _query(spark: SparkSession, options: Options) -> None:

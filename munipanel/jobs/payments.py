@@ -12,7 +12,7 @@ from munipanel.functions.text import is_blank
 from munipanel.operators.joins import Lookup
 from munipanel.plans import benefits, source_quality
 from munipanel.plans.features import stamped
-from munipanel.plans.payments import rejected
+from munipanel.plans.payments import rejected, valid
 from munipanel.sources.catalog import Sources
 from munipanel.sources.csv import read_csv
 from munipanel.sources.schemas import PAYMENT_NUMBERS, TEXT_PAYMENTS
@@ -60,22 +60,23 @@ def monthly_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, MONTHLY_LAYOUT)
 
 
-def store_monthly(
-    payments: DataFrame, table: StoredTable, loaded_at: datetime | None = None
-) -> None:
-    """Replace the table of monthly benefits with the totals of the valid ``payments``."""
-    table.replace(stamped(benefits.monthly(payments), loaded_at))
+def store_monthly(sources: Sources, table: StoredTable, loaded_at: datetime | None = None) -> None:
+    """Replace the table of monthly benefits with the totals of all payments."""
+    table.replace(stamped(benefits.monthly(valid(sources)), loaded_at))
 
 
 def apply_batch(
-    payments: DataFrame, batch: DataFrame, table: StoredTable, loaded_at: datetime | None = None
+    sources: Sources, batch: Sources, table: StoredTable, loaded_at: datetime | None = None
 ) -> None:
-    """Recompute every municipality-month that a new ``batch`` of valid payments touches.
+    """Recompute every municipality-month for which a new ``batch`` has a valid payment.
 
-    Counts of distinct people can't be added up, so the keys are recomputed from ``payments``, all
-    valid payments with the batch among them. That also makes applying a batch twice harmless.
+    Counts of distinct people can't be added up, so those keys are recomputed from ``sources``,
+    which must hold the batch too. That also makes applying a batch twice harmless. Only the years
+    that the batch touches are read.
     """
-    affected = Lookup(batch.select(*MONTH_KEY).distinct(), *MONTH_KEY).join(payments, "semi")
+    touched = Lookup(valid(batch).select(*MONTH_KEY).distinct(), *MONTH_KEY)
+    years = [row.ano for row in touched.table.select("ano").distinct().collect()]
+    affected = touched.join(valid(sources, lambda year, _month: year.isin(years)), "semi")
     table.upsert(materialize(stamped(benefits.monthly(affected), loaded_at)))
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from munipanel.jobs import payments as jobs
-from munipanel.sources.schemas import PAYMENT_TYPES
+from munipanel.sources.schemas import PAYMENT_TYPES, PROGRAMMES, ddl
 from munipanel.sources.tables import StoredTable, read_table
 from tests.compare import assert_rows
 
@@ -63,13 +63,17 @@ def test_rejected_payments_are_stored_raw_with_their_reason(spark, worked, tmp_p
 
 
 def test_a_batch_recomputes_the_keys_it_touches_and_no_others(spark, frame, tmp_path):
-    schema = "id_municipio string, ano long, mes long, beneficiario_id string, valor_pago double"
+    def sources(payments):
+        rows = [(*key, None, None, who, None, amount, None, None) for *key, who, amount in payments]
+        paid = frame(rows, ddl(PAYMENT_TYPES))
+        return {name: paid if name == "bpc" else paid.limit(0) for name in PROGRAMMES}
+
     old = [("a", 2020, 1, "x", 1.0), ("b", 2020, 1, "x", 2.0), ("a", 2**40, 2, "x", 4.0)]
     batch = [("a", 2020, 1, "x", 8.0), ("a", 2020, 1, "y", None), ("c", 2025, 1, "x", 16.0)]
     table = jobs.monthly_table(spark, str(tmp_path))
-    jobs.store_monthly(frame(old, schema), table, THEN)
+    jobs.store_monthly(sources(old), table, THEN)
     for applied in (batch, batch, []):
-        jobs.apply_batch(frame(old + batch, schema), frame(applied, schema), table, NOW)
+        jobs.apply_batch(sources(old + batch), sources(applied), table, NOW)
         assert_rows(
             table.read(),
             [
