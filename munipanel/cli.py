@@ -96,8 +96,11 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _audit(spark: SparkSession, options: Options) -> None:
     """Report a table's null, blank or missing values, worst column first."""
-    report = audit.GAPS[options.gap].report(read_table(spark, options.table), options.top_n)
-    report.show(options.top_n, truncate=False)
+    if options.sources:
+        table = Catalog(spark, options.sources).read(options.table)
+    else:
+        table = read_table(spark, options.table)
+    audit.GAPS[options.gap].report(table, options.top_n).show(options.top_n, truncate=False)
 
 
 def _check(spark: SparkSession, options: Options) -> None:
@@ -242,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("audit", _audit, table).add_argument
     add("gap", choices=audit.GAPS)
+    add("--sources", help="catalog file or Parquet folder in which TABLE is a source's name")
     add("--top-n", type=_count, default=audit.DEFAULT_TOP_N, help="columns to report")
 
     command("check", _check, table)

@@ -33,7 +33,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
 
         is_hot = self._key_hash().isin(self._hot_hashes(rows))
-        # Any salt finds the key's row. That of the task stays the same when a task is run again.
+        # The task's number serves as the salt because, unlike a random one, it survives a retry.
         one_salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
         all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
         salted = rows.withColumn("_salt", one_salt)

@@ -101,6 +101,7 @@ class StoredTable:
         rows = self._conform(rows, edition)
         touched = self._touched_partitions(rows)
         if touched is None:
+            logger.info("there are no rows to upsert, so %s stays as it is", self.path)
             return
         unchanged = self._read(edition).where(touched).join(rows, list(self.layout.key), "anti")
         merged = rows.unionByName(unchanged)

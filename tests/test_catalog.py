@@ -3,10 +3,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from munipanel.plans import features
 from munipanel.plans.source_quality import inventory
 from munipanel.sources import scratch
 from munipanel.sources.catalog import Catalog, CatalogError
 from tests.compare import assert_rows
+from tests.samples import WORKED_FEATURES
 
 
 def catalog_file(folder, content) -> str:
@@ -29,6 +31,18 @@ def test_entries_may_be_tables_or_files_of_any_format(spark, tmp_path, caplog):
     assert "source populacao is empty" in caplog.text
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json"])
+def test_the_table_is_built_from_other_formats_alike(spark, worked, tmp_path, file_format):
+    for name, table in worked.items():
+        table.write.save(f"{tmp_path}/{name}", file_format)
+    entries = {
+        name: {"path": name, "format": file_format, "schema": table.schema.toDDL()}
+        for name, table in worked.items()
+    }
+    sources = Catalog(spark, catalog_file(tmp_path, {"all": entries})).read_all(*worked)
+    assert_rows(features.build(sources), WORKED_FEATURES)
+
+
 def test_missing_catalog_category_or_name_is_an_error(spark, tmp_path):
     with pytest.raises(CatalogError, match="no catalog"):
         Catalog(spark, f"{tmp_path}/absent.json")
