@@ -1,4 +1,4 @@
-"""Source tables for the tests. Every code, name and personal number here is made up."""
+"""Source tables for the tests. All rows, names and personal numbers here are made up."""
 
 import math
 import random

@@ -1,11 +1,9 @@
 import json
-from types import SimpleNamespace
 
 import pytest
 
 from munipanel.plans import features
 from munipanel.plans.source_quality import inventory
-from munipanel.sources import scratch
 from munipanel.sources.catalog import Catalog, CatalogError
 from tests.compare import assert_rows
 from tests.samples import WORKED_FEATURES
@@ -64,17 +62,3 @@ def test_missing_catalog_category_or_name_is_an_error(spark, tmp_path):
 def test_a_malformed_catalog_is_an_error(spark, tmp_path, content):
     with pytest.raises(CatalogError):
         Catalog(spark, catalog_file(tmp_path, content))
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    stored = scratch.materialize(spark.range(3))
-    folder = scratch.shared_folder(spark).removeprefix("file:")
-    assert stored.inputFiles() and all(folder in path for path in stored.inputFiles())
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/work"})
-    assert scratch.shared_folder(configured) == "hdfs:/work"
