@@ -75,7 +75,7 @@ def apply_batch(
     that the batch touches are read.
     """
     touched = Lookup(valid(batch).select(*MONTH_KEY).distinct(), *MONTH_KEY)
-    years = [row.ano for row in touched.table.select("ano").distinct().collect()]
+    years = [row.ano for row in touched.rows.select("ano").distinct().collect()]
     affected = touched.join(valid(sources, lambda year, _month: year.isin(years)), "semi")
     table.upsert(materialize(stamped(benefits.monthly(affected), loaded_at)))
 

@@ -6,27 +6,32 @@ named, and all steps together cost a small multiple of the first. See Bögeholz,
 "In-database connected component analysis", ICDE 2020.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.operators.joins import Lookup
-from munipanel.sources.scratch import materialize
+from munipanel.sources.scratch import Stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``, ``b`` with the smallest node of its ``component``."""
-    steps: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b"))
-    while not steps or not edges.isEmpty():
-        merges = Lookup(_choose_merges(edges, seed=len(steps)), "node")
-        edges = materialize(_contract(edges, merges))
-        steps.append(merges.table)
+    steps: list[Lookup] = []
+    left = Stage(edges.select("a", "b"))
+    while not steps or left.count:
+        merges = Lookup(_choose_merges(left.rows, seed=len(steps)), "node")
+        with left:
+            left = _contract(left.rows, merges)
+        steps.append(merges)
+    left.close()
 
     merged = steps.pop()
     while steps:
-        merged = _follow(steps.pop(), merged)
-    smallest = Lookup(merged.groupBy("into").agg(F.min("node").alias("component")), "into")
-    return smallest.join(merged).select("node", "component")
+        with steps.pop() as earlier, merged as later:
+            merged = Lookup(_follow(earlier.rows, later), "node")
+    smallest = Lookup(merged.rows.groupBy("into").agg(F.min("node").alias("component")), "into")
+    return smallest.join(merged.rows).select("node", "component")
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -39,16 +44,23 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("into"))
 
 
-def _contract(edges: DataFrame, merges: Lookup) -> DataFrame:
+def _contract(edges: DataFrame, merges: Lookup) -> Stage:
     """The distinct edges that remain between merged nodes."""
-    for end in ("a", "b"):
-        edges = merges.join(edges.withColumnRenamed(end, "node"), "inner")
-        edges = edges.drop("node").withColumnRenamed("into", end)
-    between = edges.where(F.col("a") != F.col("b"))
-    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def moved(rows: DataFrame, end: str) -> DataFrame:
+        joined = merges.join(rows.withColumnRenamed(end, "node"), "inner")
+        return joined.drop("node").withColumnRenamed("into", end)
+
+    with ExitStack() as stages:
+        halfway = moved(edges, "a")
+        if not merges.is_small:
+            halfway = stages.enter_context(Stage(halfway)).rows
+        between = moved(halfway, "b").where(F.col("a") != F.col("b"))
+        ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return Stage(ordered.distinct())
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _follow(earlier: DataFrame, later: Lookup) -> DataFrame:
     """Where the nodes of an earlier step end up after the later steps."""
-    onward = Lookup(later.toDF("into", "at_last"), "into").join(earlier)
-    return onward.select("node", F.coalesce("at_last", "into").alias("into"))
+    onward = later.join(earlier.toDF("origin", "node"))
+    return onward.select(F.col("origin").alias("node"), F.coalesce("into", "node").alias("into"))

@@ -20,6 +20,14 @@ def exact_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame of the given columns without rows."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -1,13 +1,15 @@
-"""Joining a large table, in which one key may dominate, to a table with one row per key."""
+"""Joining a large table, in which one key may dominate, to a table of measured size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from munipanel.operators.frames import unused_name
 from munipanel.operators.sketches import frequent_values
-from munipanel.sources.scratch import materialize_with_size
+from munipanel.sources.scratch import Stage
 
-# The largest table, by its size as Parquet, that is sent to every executor.
+# The largest table that is sent to every executor, by its size as Parquet and by its rows.
 BROADCAST_BYTES = 10 * 2**20
+BROADCAST_ROWS = 500_000
 
 # A key is hot if it has this share of the rows. It is then spread over this many tasks, which
 # brings even a key that has all rows down to the same share.
@@ -15,8 +17,8 @@ HOT_SHARE = 0.001
 SALTS = 1000
 
 
-class Lookup:
-    """A table with one row per ``key``, written out so that its size is known.
+class Lookup(Stage):
+    """A table to join to by ``key``, written out so that its size is known.
 
     If it is small it is broadcast, and the rows joined to it aren't shuffled at all. If not, the
     rows' hot keys are found by a sketch and salted. Adaptive execution alone would miss some of
@@ -24,25 +26,30 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *key: str) -> None:
+        super().__init__(table)
         self.key = list(key)
-        self.table, self._bytes = materialize_with_size(table)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast. If not, ``join`` reads its rows' keys an extra time."""
+        return self.size <= BROADCAST_BYTES and self.count <= BROADCAST_ROWS
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined to the table: ``left``, ``inner``, ``semi`` or ``anti``."""
-        if self._bytes <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.key, how)
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), self.key, how)
 
         is_hot = self._key_hash().isin(self._hot_hashes(rows))
         # The task's number serves as the salt because, unlike a random one, it survives a retry.
         one_salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
         all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-        salted = rows.withColumn("_salt", one_salt)
-        spread = self.table.withColumn("_salt", all_salts).hint("merge")
-        return salted.join(spread, [*self.key, "_salt"], how).drop("_salt")
+        salt = unused_name("salt", rows, self.rows)
+        spread = self.rows.withColumn(salt, all_salts).hint("merge")
+        return rows.withColumn(salt, one_salt).join(spread, [*self.key, salt], how).drop(salt)
 
     def _key_hash(self) -> Column:
         # Equal keys must hash alike on both sides, even if one side holds them in a narrower type.
-        schema = self.table.schema
+        schema = self.rows.schema
         return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self.key))
 
     def _hot_hashes(self, rows: DataFrame) -> list[int]:

@@ -96,7 +96,7 @@ def unmatched_cancellations(sources: Sources) -> DataFrame:
     declared = stack(typed(sources[name]).select(movement) for name in (ON_TIME, LATE))
     matches = cancelled.join(declared, "semi").groupBy("movement").count()
     return (
-        cancelled.table.join(matches, "movement", "left")
+        cancelled.rows.join(matches, "movement", "left")
         .select("movement.*", "qtd_exclusoes", F.zeroifnull("count").alias("qtd_movimentos"))
         .where(F.col("qtd_exclusoes") > F.col("qtd_movimentos"))
     )

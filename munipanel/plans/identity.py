@@ -87,9 +87,9 @@ def _person_of_identifier(payments: DataFrame) -> DataFrame:
             (F.min("cpf") != F.max("cpf")).alias("shared"),
         )
     )
-    sharing = Lookup(per_nis.where("shared"), "nis").join(links, "inner")
-    edges = sharing.where(F.col("cpf") != F.col("anchor")).select("cpf", "anchor").toDF("a", "b")
-    components = Lookup(connected_components(edges), "node")
+    with Lookup(per_nis.where("shared"), "nis") as shared:
+        edges = shared.join(links, "inner").select("cpf", "anchor").toDF("a", "b")
+        components = Lookup(connected_components(edges.where(F.col("a") != F.col("b"))), "node")
 
     cpfs = links.where(F.col("cpf").isNotNull()).select("cpf").distinct()
     anchors = per_nis.select("nis", "anchor").union(cpfs.select("cpf", "cpf"))

@@ -5,8 +5,9 @@ Files there outlive any executor, so losing one never loses an intermediate resu
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from functools import cache, cached_property
+from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="munipanel-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_session(spark)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -32,30 +32,48 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, write them to the shared folder and return them read back.
+class Stage:
+    """A result that is computed now and written to the shared folder; ``rows`` reads it back.
 
-    Use it for a result that is needed more than once, and to cut lineage in a loop. Unlike a
-    checkpoint, the written table tells Spark its true size, which later joins are planned by.
+    Unlike a checkpoint, the written table tells Spark its true size, which later joins are planned
+    by. Closing the stage, or leaving it as a context, removes its files.
     """
-    spark = rows.sparkSession
-    return _write_and_read(rows, spark, scratch_folder(spark, "stage"))
 
+    def __init__(self, rows: DataFrame, spark: SparkSession | None = None) -> None:
+        spark = spark or rows.sparkSession
+        self._folder = TemporaryFolder(spark, shared_folder(spark), "stage")
+        rows.write.parquet(f"{self._folder.path}/rows")
+        self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.close()
+
+    @cached_property
+    def size(self) -> int:
+        """The bytes written."""
+        return self._folder.size()
 
-def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, but also gives the number of bytes written."""
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), "stage")
-    return _write_and_read(rows, spark, folder.path), folder.size()
+    @cached_property
+    def count(self) -> int:
+        """The rows written, by the files' footers."""
+        return self.rows.count()
 
+    def close(self) -> None:
+        """Remove the files. Nothing that derives from ``rows`` can be computed afterwards."""
+        self._folder.close()
 
-@contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read in ``spark`` and kept only for the length of a block."""
-    with closing(TemporaryFolder(spark, shared_folder(spark), "stage")) as folder:
-        yield _write_and_read(rows, spark, folder.path)
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows of a ``Stage`` that lasts until the application ends.
+
+    Use it for a result that the returned DataFrame needs more than once.
+    """
+    return Stage(rows).rows
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+@cache
+def _folder_of_local_session(spark: SparkSession) -> str:
+    return TemporaryFolder(spark, f"file:{Path(tempfile.gettempdir()).resolve()}", "munipanel").path

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from munipanel.operators.frames import empty_frame
 from munipanel.session import session_settings
-from munipanel.sources.scratch import staged
+from munipanel.sources.scratch import Stage
 from munipanel.sources.tables import StoredTable
 
 # Used unless the session has chosen otherwise.
@@ -89,8 +89,8 @@ def start_upserting(
         table.replace(finish(empty_frame(spark, totals.schema)))
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        with staged(changed, spark) as rows:
-            table.upsert(finish(rows))
+        with Stage(changed, spark) as batch, Stage(finish(batch.rows)) as finished:
+            table.upsert(finished.rows)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     return start(spark, writer, settings, name)

@@ -2,6 +2,7 @@ import random
 
 from munipanel.operators import components
 from munipanel.plans import identity
+from munipanel.sources import scratch
 from tests.compare import assert_rows
 
 
@@ -30,6 +31,13 @@ def test_a_long_sorted_chain_takes_few_steps(frame, monkeypatch):
     assert len(steps) <= 14
 
 
+def test_only_the_stages_that_the_result_reads_are_left(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    chain = frame([(n, n + 1) for n in range(50)], "a long, b long")
+    assert components.connected_components(chain).count() == 51
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_placeholders_link_nobody_and_kinds_are_kept_apart(frame):
     # The personal numbers are made up for the test.
     pairs = [("12", "34"), ("56", "34"), ("56", "78"), ("000", "90"), ("000", "91"), ("34", "111")]

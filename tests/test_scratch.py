@@ -9,13 +9,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert stored.inputFiles() and all(folder in path for path in stored.inputFiles())
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_staged_result_removes_its_own_folder_and_nothing_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "someone else's").touch()
-    with scratch.staged(spark.range(3), spark) as rows:
-        assert rows.count() == 3 and len(list(tmp_path.iterdir())) == 2
+    with scratch.Stage(spark.range(3)) as stage:
+        assert stage.rows.count() == stage.count == 3 and len(list(tmp_path.iterdir())) == 2
     assert [path.name for path in tmp_path.iterdir()] == ["someone else's"]
 
 
