@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import MEGABYTE, Batches, arrow_row_type, batched, share, text_bytes
+from munipanel.llm.tasks import (
+    MEGABYTE,
+    Batches,
+    arrow_row_type,
+    batched,
+    in_slices,
+    share,
+    text_bytes,
+)
 from munipanel.llm.tokens import ID_BYTES, TextEncoder
 
 WINDOW = 4096
@@ -82,15 +90,16 @@ def cut_into_pieces(
     piece_type = arrow_row_type(schema)
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int]]:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            ids = encoder.value.encode(text.as_py()) + end_id.to_bytes(ID_BYTES, "little")
+        encoded = encoder.value.encode(batch["text"].cast(pa.binary()))
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+            ids = text_ids.as_py() + end_id.to_bytes(ID_BYTES, "little")
             tokens = len(ids) // ID_BYTES
             for start in range(0, tokens, window):
                 piece = ids[start * ID_BYTES : (start + window) * ID_BYTES]
                 yield (doc_id, start, len(piece) // ID_BYTES, tokens, piece), len(piece)
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches, 8 * MEGABYTE):
             yield from batched(pieces_of(batch), piece_type, 2 * MEGABYTE)
 
     return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(cut, schema)

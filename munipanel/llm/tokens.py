@@ -2,23 +2,26 @@
 
 import os
 from array import array
-from collections.abc import Sequence
-from itertools import chain, filterfalse
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from munipanel.llm.tasks import MEGABYTE
+from munipanel.llm.tasks import MEGABYTE, spans_of_weight
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Ids travel as unsigned 32-bit integers, little-endian, one after another.
 ID_BYTES = 4
 
-CACHE_BYTES = 160 * MEGABYTE
+# The words and ids that a Python worker keeps from one batch to the next.
+CACHE_BYTES = 24 * MEGABYTE
 
-_CACHE_ENTRY_BYTES = 120
-_WORDS_AT_ONCE = 4096
+_BYTES_PER_CALL = 1024
+_SEPARATOR = b" \0 "
 _PROBE = " It's  a\tprobe,\n\nof 12 'spaced' wörds . . .\r\n(End) "
 
 
@@ -39,34 +42,45 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(vocabulary_path(vocabulary)))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
-        self.by_words = whole == b"".join(words)
+        self._words = self._ids = pa.array([], pa.binary())
+        probe = _PROBE.encode()
+        self._separator, whole, *words = self._encode_each([_SEPARATOR, probe, *probe.split()])
+        self.by_words = bool(self._separator) and whole == b"".join(words)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, with no special tokens added."""
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each UTF-8 text, with no special tokens added."""
         if not self.by_words:
-            return self._encode([text])[0]
-        if self._known_bytes > CACHE_BYTES:
-            self._forget()
-        words, known = text.split(), self._known
-        new = list(dict.fromkeys(filterfalse(known.__contains__, words)))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            ids = self._encode(some)
-            known.update(zip(some, ids, strict=True))
-            self._known_bytes += sum(map(len, chain(some, ids))) + _CACHE_ENTRY_BYTES * len(some)
-        return b"".join(map(known.__getitem__, words))
-
-    def _forget(self) -> None:
-        # Frequent words turn up first, so the latest entries are the least useful.
-        while self._known_bytes > CACHE_BYTES * 3 // 4:
-            self._known_bytes -= sum(map(len, self._known.popitem())) + _CACHE_ENTRY_BYTES
-
-    def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
+            return _in_portions(self._encode_each, texts)
+        split, known = pc.ascii_split_whitespace(texts.view(pa.string())), len(self._words)
+        coded = pa.concat_arrays([self._words, split.values.view(pa.binary())]).dictionary_encode()
+        new_ids = _in_portions(self._encode_words, coded.dictionary[known:])
+        ids = pa.concat_arrays([self._ids, new_ids])
+
+        # Frequent words turn up first, so those are the ones to remember.
+        sizes = pc.binary_length(coded.dictionary).to_numpy() + pc.binary_length(ids).to_numpy()
+        kept = np.searchsorted(np.cumsum(sizes), CACHE_BYTES)
+        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
+
+        by_word = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[known:]))
+        return pc.binary_join(by_word, b"")
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Words cost half as much as one text, which can be cut unless they hold the separator."""
+        (joined,) = self._encode_each([_SEPARATOR.join(words)])
+        ids = joined.split(self._separator)
+        if len(ids) != len(words) or any(len(part) % ID_BYTES for part in ids):
+            return self._encode_each(words)
+        return ids
+
+    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         # A task has one core; the library would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         strings = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _in_portions(encode: Callable[[list], list], texts: pa.BinaryArray) -> pa.BinaryArray:
+    spans = spans_of_weight(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL)
+    portions = (np.asarray(texts[start:end]).tolist() for start, end in spans)
+    return pa.chunked_array(map(encode, portions), pa.binary()).combine_chunks()
