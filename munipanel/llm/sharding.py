@@ -29,6 +29,13 @@ ROW_OVERHEAD = 16
 
 DIMENSIONS = ["size", "tokens", "rows"]
 
+# The dimensions' weights in the dot product. The last and smallest groups can still even out the
+# rows but no longer the bytes, so those count most.
+WEIGHTS = (4, 1, 1)
+
+# The share by which a shard may exceed its bytes for the sake of the other dimensions.
+SLACK = 0.001
+
 # A lane gets about this many rows for each shard.
 LANE_DEPTH = 512
 
@@ -43,9 +50,10 @@ def place(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     there is none the one with the most takes the load. Ties go to the first shard.
     """
     chosen, bytes_left = np.empty(len(loads), dtype=np.int32), room[:, 0]
+    needs, weighted = loads[:, 0] - SLACK * bytes_left.mean(), loads * WEIGHTS
     for number, load in enumerate(loads):
-        shard = np.where(bytes_left >= load[0], room @ load, -np.inf).argmax()
-        if bytes_left[shard] < load[0]:
+        shard = np.where(bytes_left >= needs[number], room @ weighted[number], -np.inf).argmax()
+        if bytes_left[shard] < needs[number]:
             shard = bytes_left.argmax()
         room[shard] -= load
         chosen[number] = shard
