@@ -4,6 +4,8 @@
 ``conversations``, each as ``NAME.parquet``.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from munipanel.sources.scratch import materialize, scratch_folder
 
 SHARDS = 40
 
+# DuckDB statements of the results that SQL can state, each named after its query.
+SQL_FOLDER = Path(__file__).with_name("sql")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of ``data_dir``."""
@@ -129,7 +134,7 @@ def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
     chain = toxicity.train_chain(docs, labels, toxicity.split_by_lexicon("toxic"))
     return toxicity.classify(docs, chain).select(
-        "doc_id", "toxic", "toxic_probability", "insult_probability", "other_abuse_probability"
+        "doc_id", "toxic", "toxic_probability", "insult_probability", "contempt_probability"
     )
 
 

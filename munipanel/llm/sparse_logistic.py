@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-PENALTY = 0.5
+PENALTY = 0.25
 
 # The working set grows this often by this many features, which bounds the size of a model.
 GROWTH_STEPS = 24

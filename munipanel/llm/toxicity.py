@@ -32,44 +32,29 @@ SAMPLE_BYTES = 64 * MEGABYTE
 LEAST_ROW_BYTES = 512
 
 # A word also counts by its first letters, so that one inflection teaches the others.
-STEM_LETTERS = 5
-
-# Common English names to call someone, by which ``split_by_lexicon`` divides a single label.
-INSULTS = (
-    "bastard",
-    "clown",
-    "creep",
-    "cretin",
-    "dumb",
-    "fool",
-    "idiot",
-    "imbecile",
-    "jerk",
-    "loser",
-    "moron",
-    "scum",
-    "stupid",
-)
+STEM_LETTERS = (4, 6)
+
+# Common English words of two kinds of abuse, by which ``split_by_lexicon`` refines a single label.
+LEXICON = {
+    "insult": "bastard clown creep cretin dumb fool idiot imbecile jerk loser moron stupid",
+    "contempt": "disgusting filthy garbage pathetic scum trash useless vermin vile worthless",
+}
 
 Chain = Mapping[str, LinearModel]
 
 
-def split_by_lexicon(label: str, lexicon: Sequence[str] = INSULTS) -> dict[str, Column]:
+def split_by_lexicon(label: str, lexicon: Mapping[str, str] = LEXICON) -> dict[str, Column]:
     """Weak categories for ``train_chain``, where annotators gave only one overall ``label``.
 
-    A toxic text is an ``insult`` if it has a word of the lexicon, and ``other_abuse`` if not. The
-    overall label comes last, to draw on both. The lexicon only labels; no model sees it.
+    A toxic text is of each category that it has a word of. The overall label comes last, to draw
+    on them all and to learn what they miss. The lexicon only labels; no model sees it.
     """
-    is_toxic, has_term = F.col(label) != 0, F.arrays_overlap(_words(), F.lit(list(lexicon)))
-
-    def where_labelled(condition: Column) -> Column:
-        return F.when(is_toxic.isNotNull(), is_toxic & condition)
-
-    return {
-        "insult": where_labelled(has_term),
-        "other_abuse": where_labelled(~has_term),
-        label: is_toxic,
+    is_toxic = F.col(label) != 0
+    categories = {
+        name: F.when(is_toxic, F.arrays_overlap(_words(), F.lit(terms.split()))).otherwise(is_toxic)
+        for name, terms in lexicon.items()
     }
+    return categories | {label: is_toxic}
 
 
 def train_chain(
@@ -159,10 +144,12 @@ def _words() -> Column:
 
 def _features() -> Column:
     """The distinct hashes of a text's words and of their stems."""
-    both = F.transform(
-        _words(), lambda word: F.array(F.hash(word), F.hash(F.substring(word, 1, STEM_LETTERS)))
-    )
-    return F.array_distinct(F.flatten(both))
+
+    def hashes(word: Column) -> Column:
+        stems = [F.substring(word, 1, letters) for letters in STEM_LETTERS]
+        return F.array(*map(F.hash, [word, *stems]))
+
+    return F.array_distinct(F.flatten(F.transform(_words(), hashes)))
 
 
 def _evidence(model: LinearModel) -> Column:
