@@ -5,6 +5,9 @@ rows, each as a share of what a shard should hold. Groups are placed from heavie
 where the dot product of its load and the shard's residual capacity is highest. See Panigrahy and
 others, "Heuristics for vector bin packing", 2011.
 
+The residual capacity is taken at unit length. A shard that has many bytes but few rows left then
+draws long documents while there still are some, instead of waiting until it is the emptiest.
+
 Placing is sequential, so the few heavy groups are placed first, and the others are dealt by hash
 into lanes that each fill their share of the room that is left.
 """
@@ -29,10 +32,6 @@ ROW_OVERHEAD = 16
 
 DIMENSIONS = ["size", "tokens", "rows"]
 
-# The dimensions' weights in the dot product. The last and smallest groups can still even out the
-# rows but no longer the bytes, so those count most.
-WEIGHTS = (4, 1, 1)
-
 # The share by which a shard may exceed its bytes for the sake of the other dimensions.
 SLACK = 0.001
 
@@ -42,6 +41,8 @@ LANE_DEPTH = 512
 # No group below this share of a shard counts as heavy, which allows 3,072 heavy groups a shard.
 LEAST_HEAVY_LOAD = 1 / 1024
 
+_TINY = 1e-100
+
 
 def place(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Choose a row of ``room`` for each row of ``loads`` in turn, and subtract the load from it.
@@ -50,9 +51,10 @@ def place(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     there is none the one with the most takes the load. Ties go to the first shard.
     """
     chosen, bytes_left = np.empty(len(loads), dtype=np.int32), room[:, 0]
-    needs, weighted = loads[:, 0] - SLACK * bytes_left.mean(), loads * WEIGHTS
+    needs = loads[:, 0] - SLACK * bytes_left.mean()
     for number, load in enumerate(loads):
-        shard = np.where(bytes_left >= needs[number], room @ weighted[number], -np.inf).argmax()
+        products = room @ load / np.maximum(np.linalg.norm(room, axis=1), _TINY)
+        shard = np.where(bytes_left >= needs[number], products, -np.inf).argmax()
         if bytes_left[shard] < needs[number]:
             shard = bytes_left.argmax()
         room[shard] -= load
@@ -131,7 +133,7 @@ def _placements(groups: DataFrame, capacity: np.ndarray, shards: int) -> DataFra
     heavy, heavy_loads = _heaviest_first(groups.where(is_heavy).toArrow(), capacity)
     placed_first = pa.table({"group": heavy, "shard": place(heavy_loads, room)})
     room = np.maximum(room, 0)
-    share_of_room = room / np.maximum(room.sum(axis=0), np.finfo(float).tiny)
+    share_of_room = room / np.maximum(room.sum(axis=0), _TINY)
 
     def fill_lane(lane: pa.Table) -> pa.Table:
         light, loads = _heaviest_first(lane, capacity)
