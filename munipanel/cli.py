@@ -5,12 +5,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from munipanel.functions.periods import ALL_MONTHS
 from munipanel.jobs import clean, refresh
 from munipanel.jobs import payments as payment_jobs
+from munipanel.jobs.deliveries import Delivery, DeliveryLedger
 from munipanel.jobs.export import export_features
 from munipanel.operators import audit
 from munipanel.plans import features, source_quality, validation
@@ -20,7 +22,9 @@ from munipanel.session import start_session
 from munipanel.sources.catalog import Catalog, CatalogError
 from munipanel.sources.csv import export_csv, superseded_exports
 from munipanel.sources.files import Location
-from munipanel.sources.tables import MissingTableError, StoredTable, read_table
+from munipanel.sources.named import open_table, read_table
+from munipanel.sources.schemas import PROGRAMMES
+from munipanel.sources.tables import ForeignDataError, MissingTableError, StoredTable
 from munipanel.streaming import employment as employment_streams
 from munipanel.streaming import features as feature_streams
 from munipanel.streaming import payments as payment_streams
@@ -28,6 +32,9 @@ from munipanel.streaming.runner import StreamSettings, await_all
 
 Options = argparse.Namespace
 
+# The options of the command ``query`` that are handed to the queries that take them.
+QUERY_OPTIONS = ("loaded_at", "as_of", "lookback_months", "month", "source")
+
 STREAMS = {
     "payments": payment_streams.ingest,
     "benefits": payment_streams.monthly_benefits,
@@ -45,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("munipanel").setLevel(logging.INFO)
     try:
         options.run(start_session(), options)
-    except (CatalogError, MissingTableError) as error:
+    except (CatalogError, ForeignDataError, MissingTableError) as error:
         raise SystemExit(f"munipanel: {error}") from error
 
 
@@ -110,10 +117,12 @@ def _check(spark: SparkSession, options: Options) -> None:
 
 def _clean(spark: SparkSession, options: Options) -> None:
     """Publish a copy of a feature table with its null measures set to their medians."""
+    source = read_table(spark, options.source_table)
     target = refresh.feature_table(spark, options.target_table)
-    if Location(spark, options.source_table).absolute() == Location(spark, target.path).absolute():
+    folder = urlparse(Location(spark, target.path).absolute()).path
+    if any(unquote(urlparse(file).path).startswith(f"{folder}/") for file in source.inputFiles()):
         raise SystemExit("munipanel: the clean table can't take the place of its source")
-    clean.publish_clean(read_table(spark, options.source_table), target)
+    clean.publish_clean(source, target)
 
 
 def _build_audit_clean(spark: SparkSession, options: Options) -> None:
@@ -133,9 +142,16 @@ def _scan(spark: SparkSession, options: Options) -> None:
 
 
 def _ingest_csv(spark: SparkSession, options: Options) -> None:
-    """Load a CSV delivery of payments, setting aside rows with unreadable numbers."""
-    tables = StoredTable(spark, options.target), StoredTable(spark, options.quarantine)
-    payment_jobs.ingest_csv(options.delivery, *tables, line_end=options.line_end)
+    """Add a CSV delivery of payments to a ledger, setting aside rows with unreadable numbers."""
+    ledger, name, version = DeliveryLedger(spark, options.ledger), options.name, options.version
+    ledger.load([Delivery(options.programme, name, options.delivery, version, options.line_end)])
+    _deliver(ledger.report().orderBy("programa", "entrega"), options)
+
+
+def _partition_source(spark: SparkSession, options: Options) -> None:
+    """Copy a payment source, partitioned by month, so that a refresh opens only recent files."""
+    source = Catalog(spark, options.sources).read(options.programme)
+    payment_jobs.store_by_period(source, options.copy)
 
 
 def _rejects(spark: SparkSession, options: Options) -> None:
@@ -149,15 +165,22 @@ def _benefits(spark: SparkSession, options: Options) -> None:
     """Store the monthly benefits, or correct the months that a new batch of payments touches."""
     table = payment_jobs.monthly_table(spark, options.target)
     sources = payment_sources(spark, options.sources)
-    if options.batch:
-        payment_jobs.apply_batch(sources, payment_sources(spark, options.batch), table)
+    if options.batch is None:
+        payment_jobs.store_monthly(sources, table, options.loaded_at)
     else:
-        payment_jobs.store_monthly(sources, table)
+        payment_jobs.apply_batch(sources, options.batch, table, options.loaded_at)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query, and show or store its result."""
-    _deliver(named_queries()[options.name](spark, options.sources), options)
+    query, now = named_queries()[options.name], datetime.now(UTC)
+    takes = inspect.signature(query).parameters
+    given = {name: value for name in QUERY_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := [name.replace("_", "-") for name in given if name not in takes]:
+        raise SystemExit(f"munipanel: {options.name} takes no --{' or --'.join(unknown)}")
+    settings = {"loaded_at": now, "as_of": now.date()} | given
+    taken = {name: value for name, value in settings.items() if name in takes}
+    _deliver(query(spark, options.sources, **taken), options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -176,7 +199,7 @@ def _unused(spark: SparkSession, options: Options) -> None:
 
 def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
-        StoredTable(result.sparkSession, options.output).replace(result)
+        open_table(result.sparkSession, options.output).replace(result)
     else:
         result.show(options.show, truncate=False)
 
@@ -187,6 +210,10 @@ def _count(text: str) -> int:
     return int(text)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -209,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     sources = _shared_option("--sources", required=True, help="catalog file or Parquet folder")
-    target = _shared_option("--target", required=True, help="path of the table to write")
+    target = _shared_option("--target", required=True, help="path, with a slash, or catalog name")
     table = _shared_option("--table", required=True, help="path or Spark catalog name of a table")
     stamp = _shared_option("--loaded-at", type=_moment, help="load time in UTC (default: now)")
     months = _shared_option(
@@ -220,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
         default=features.YEAR_END,
         help="the table holds every month, not only Decembers",
     )
-    result = _shared_option("--output", help="store the whole result as a table at this path")
+    result = _shared_option("--output", help="store the whole result at this path or name")
     result.add_argument("--show", type=_count, default=20, help="rows to print without --output")
 
     add = command("refresh", _refresh, sources, target, months, stamp).add_argument
@@ -228,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--lookback-months", type=_count, default=refresh.DEFAULT_LOOKBACK_MONTHS)
     add("--as-of", type=date.fromisoformat, help="day the lookback counts from (default: today)")
     add("--export-csv", action=argparse.BooleanOptionalAction, default=True)
-    add("--csv-path", help="folder for exports (default: TARGET_csv)")
+    add("--csv-path", help="folder of the export (default: TARGET_csv)")
     add("--max-rows", type=_count, default=0, help="cap on exported rows; 0 means all")
 
     add = command("backfill", _backfill, sources, target, months, stamp).add_argument
@@ -238,7 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stale", _stale, sources, table, months, result)
 
     export = command("export", _export, table)
-    export.add_argument("--csv-path", required=True, help="folder for exports")
+    export.add_argument("--csv-path", required=True, help="folder of the export")
     add = export.add_mutually_exclusive_group().add_argument
     add("--max-rows", type=_count, default=0, help="cap on exported rows; 0 means all")
     add("--all-columns", action="store_true", help="export any table whole")
@@ -252,25 +279,35 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("clean", _clean).add_argument
     add("--source-table", required=True, help="path or Spark catalog name of a feature table")
-    add("--target-table", required=True, help="path of the clean table")
+    add("--target-table", required=True, help="path or catalog name of the clean table")
 
     add = command("build-audit-clean", _build_audit_clean, sources, target).add_argument
-    add("--clean-target", required=True, help="path of the clean table")
+    add("--clean-target", required=True, help="path or catalog name of the clean table")
 
     command("scan", _scan, sources).add_argument("--category", help="only this category")
 
-    add = command("ingest-csv", _ingest_csv, target).add_argument
+    programme = _shared_option("--programme", required=True, choices=PROGRAMMES)
+    add = command("partition-source", _partition_source, sources, programme).add_argument
+    add("--copy", required=True, help="new folder for the copy")
+
+    add = command("ingest-csv", _ingest_csv, programme, result).add_argument
+    add("--ledger", required=True, help="folder of the accepted and quarantined rows")
     add("--delivery", required=True, help="CSV file or folder")
-    add("--quarantine", required=True, help="path of the table for rows that are set aside")
+    add("--name", required=True, help="what tells this delivery from the programme's others")
+    add("--version", type=_count, default=1, help="a higher version replaces the stored one")
     add("--crlf", dest="line_end", action="store_const", const="\r\n", default="\n")
 
     command("rejects", _rejects, sources, target)
 
-    add = command("benefits", _benefits, sources, target).add_argument
-    add("--batch", help="catalog or folder of new payments, which SOURCES must also hold")
+    add = command("benefits", _benefits, sources, target, stamp).add_argument
+    add("--batch", type=_count, help="SOURCES holds only new payments: the batch of this number")
 
-    add = command("query", _query, sources, result).add_argument
+    add = command("query", _query, sources, result, stamp).add_argument
     add("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    add("--as-of", type=date.fromisoformat, help="day a lookback counts from (default: today)")
+    add("--lookback-months", type=_count)
+    add("--month", type=_month, help="month to forecast from or to score, as YYYY-MM")
+    add("--source", help="logical name of the source to audit")
 
     add = command("stream", _stream, sources, target).add_argument
     add("name", choices=STREAMS)

@@ -37,15 +37,24 @@ def publish_clean(source: DataFrame, target: StoredTable) -> None:
     target.replace(fill_nulls(source.select(*features.COLUMNS), medians).where(has_month_key()))
 
 
+def audit_folder(table: StoredTable) -> str:
+    """Where the audits of a table are stored: beside it."""
+    return f"{table.path}_audits"
+
+
 def build_audit_clean(
     sources: Sources, table: StoredTable, clean: StoredTable, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Rebuild the table, log its three audits, publish the clean table and compare their gaps."""
+    """Rebuild the table, store its three audits, publish the clean table and compare their gaps.
+
+    The audits become the tables ``nulls``, ``blanks`` and ``missing`` in the ``audit_folder``.
+    """
     rebuild(sources, table, loaded_at=loaded_at)
     rows = table.read()
     before = materialize(audit.gap_counts(rows))
     for name, gap in audit.GAPS.items():
-        logger.info("%s in %s: %s", name, table.path, gap.worst(before).collect())
+        StoredTable(table.spark, f"{audit_folder(table)}/{name}").replace(gap.worst(before))
+    logger.info("stored the audits of %s in %s", table.path, audit_folder(table))
 
     publish_clean(rows, clean)
     after = audit.gap_counts(clean.read()).select(

@@ -13,7 +13,7 @@ from munipanel.sources.csv import export_csv, read_csv
 def export_features(table: DataFrame, path: str, max_rows: int = 0) -> str | None:
     """Export the feature columns of the first ``max_rows`` rows by key; 0 means all rows.
 
-    Returns the export's folder, or None for an empty table, for which nothing is written.
+    It replaces the earlier export in ``path`` and returns that, or None if the table is empty.
     """
     if max_rows < 0:
         raise ValueError(f"max_rows can't be negative: {max_rows}")
@@ -26,4 +26,4 @@ def read_export(spark: SparkSession, folder: str | None) -> DataFrame:
     if folder is None:
         return empty_frame(spark, StructType.fromDDL(features.SCHEMA))
     # A code is never null, so there an empty field is the empty code.
-    return read_csv(spark, folder, features.SCHEMA).fillna({"id_municipio": ""})
+    return read_csv(spark, folder, features.SCHEMA, files="*.csv").fillna({"id_municipio": ""})

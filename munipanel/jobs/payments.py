@@ -1,83 +1,70 @@
-"""Jobs that load payment deliveries and maintain the tables derived from payments alone."""
+"""Jobs that maintain the tables derived from payments alone."""
 
+import logging
 from datetime import datetime
-from functools import reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY
-from munipanel.functions.text import is_blank
-from munipanel.operators.joins import Lookup
+from munipanel.jobs.running_totals import MONTHLY_LAYOUT, RunningTotals
 from munipanel.plans import benefits, source_quality
 from munipanel.plans.features import stamped
-from munipanel.plans.payments import rejected, valid
+from munipanel.plans.payments import rejected, valid, with_resolved_period
+from munipanel.sources.batches import BATCH
 from munipanel.sources.catalog import Sources
-from munipanel.sources.csv import read_csv
-from munipanel.sources.schemas import PAYMENT_NUMBERS, TEXT_PAYMENTS
-from munipanel.sources.scratch import materialize
+from munipanel.sources.named import open_table
 from munipanel.sources.tables import Layout, StoredTable
 
-MONTHLY_LAYOUT = Layout(key=MONTH_KEY, partition_by=["ano", "mes"], cluster_by=["id_municipio"])
+logger = logging.getLogger(__name__)
+
 REJECTS_LAYOUT = Layout(partition_by=["programa"])
 SUMMARY_LAYOUT = Layout(key=["id_uf", "ano", "mes"], partition_by=["ano"], cluster_by=["id_uf"])
 
-
-def with_typed_numbers(delivered: DataFrame) -> DataFrame:
-    """Payments held as text, with their numbers read; unreadable ones become null."""
-    return delivered.withColumns(
-        {name: F.col(name).try_cast(kind) for name, kind in PAYMENT_NUMBERS.items()}
-    )
+EVENT_COLUMNS = [*MONTH_KEY, "beneficiario_id", "valor_pago"]
 
 
-def ingest_csv(
-    delivery: str, accepted: StoredTable, quarantine: StoredTable, line_end: str = "\n"
-) -> None:
-    """Load a delivery of payment CSV files into a typed table.
+def quarantine_rejects(spark: SparkSession, sources: Sources, target: str) -> DataFrame:
+    """Store the payments that the key rules drop, and account for every payment and amount."""
+    open_table(spark, target, REJECTS_LAYOUT).replace(rejected(sources))
+    return source_quality.reconciliation(sources)
 
-    A row with a number that is neither blank nor readable goes to ``quarantine`` instead, in its
-    original text. A file with other columns than a payment's fails the load before either changes.
-    """
-    rows = read_csv(accepted.spark, delivery, TEXT_PAYMENTS, line_end)
-    junk = [
-        F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull() & ~is_blank(F.col(name))
-        for name, kind in PAYMENT_NUMBERS.items()
-    ]
-    unreadable = reduce(or_, junk)
-    quarantine.replace(rows.where(unreadable))
-    accepted.replace(with_typed_numbers(rows.where(~unreadable)))
 
+def store_by_period(source: DataFrame, path: str) -> None:
+    """Copy a payment source to a new Parquet folder, typed and partitioned by the month paid for.
 
-def quarantine_rejects(spark: SparkSession, sources: Sources, path: str) -> DataFrame:
-    """Store the payments that the key rules drop, and account for every payment and amount."""
-    StoredTable(spark, path, REJECTS_LAYOUT).replace(rejected(sources))
-    return source_quality.reconciliation(sources)
+    A catalog that names the copy builds the same feature table, and a lookback or a backfill then
+    opens only the months it needs. That matters most for a source whose periods are text.
+    """
+    period = ["ano_referencia", "mes_referencia"]
+    with_resolved_period(source).hint("rebalance", *period).write.partitionBy(period).parquet(path)
 
 
-def monthly_table(spark: SparkSession, path: str) -> StoredTable:
+def monthly_table(spark: SparkSession, target: str) -> StoredTable:
     """The table of monthly benefits, partitioned by month."""
-    return StoredTable(spark, path, MONTHLY_LAYOUT)
+    return open_table(spark, target, MONTHLY_LAYOUT)
 
 
 def store_monthly(sources: Sources, table: StoredTable, loaded_at: datetime | None = None) -> None:
-    """Replace the table of monthly benefits with the totals of all payments."""
-    table.replace(stamped(benefits.monthly(valid(sources)), loaded_at))
+    """Replace the table of monthly benefits with the totals of all payments, as batch 0."""
+    _stamped_totals(table, loaded_at).replace(valid(sources).select(*EVENT_COLUMNS))
 
 
 def apply_batch(
-    sources: Sources, batch: Sources, table: StoredTable, loaded_at: datetime | None = None
+    batch: Sources, number: int, table: StoredTable, loaded_at: datetime | None = None
 ) -> None:
-    """Recompute every municipality-month for which a new ``batch`` has a valid payment.
+    """Correct every municipality-month for which a new ``batch`` has a valid payment.
 
-    Counts of distinct people can't be added up, so those keys are recomputed from ``sources``,
-    which must hold the batch too. That also makes applying a batch twice harmless. Only the years
-    that the batch touches are read.
+    No older payment is read. Batches are numbered upwards from 1, and each must be run until it
+    succeeds before the next. Applying the latest again changes nothing; an earlier one is refused.
     """
-    touched = Lookup(valid(batch).select(*MONTH_KEY).distinct(), *MONTH_KEY)
-    years = [row.ano for row in touched.rows.select("ano").distinct().collect()]
-    affected = touched.join(valid(sources, lambda year, _month: year.isin(years)), "semi")
-    table.upsert(materialize(stamped(benefits.monthly(affected), loaded_at)))
+    latest = table.read().agg(F.max(BATCH)).first()[0] or 0
+    if number < max(latest, 1):
+        raise ValueError(f"{table.path} already includes batch {latest}, so {number} is too low")
+    if number == latest:
+        logger.warning("%s already includes batch %d; it won't count again", table.path, number)
+    _stamped_totals(table, loaded_at).add(valid(batch).select(*EVENT_COLUMNS), number)
 
 
 def store_reach_summaries(payments: DataFrame, path: str) -> DataFrame:
@@ -85,3 +72,7 @@ def store_reach_summaries(payments: DataFrame, path: str) -> DataFrame:
     table = StoredTable(payments.sparkSession, path, SUMMARY_LAYOUT)
     table.replace(benefits.reach_summaries(payments))
     return table.read()
+
+
+def _stamped_totals(table: StoredTable, loaded_at: datetime | None) -> RunningTotals:
+    return RunningTotals(table, partial(stamped, loaded_at=loaded_at))

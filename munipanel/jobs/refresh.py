@@ -11,18 +11,17 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from munipanel.functions.keys import MONTH_KEY
 from munipanel.functions.periods import MonthSpan, lookback
 from munipanel.jobs.export import export_features
+from munipanel.jobs.running_totals import MONTHLY_LAYOUT
 from munipanel.plans import features, payments
 from munipanel.sources.catalog import Sources
-from munipanel.sources.scratch import materialize
-from munipanel.sources.tables import Layout, MissingTableError, StoredTable
+from munipanel.sources.named import open_table
+from munipanel.sources.scratch import Stage
+from munipanel.sources.tables import MissingTableError, StoredTable
 
 logger = logging.getLogger(__name__)
 
-LAYOUT = Layout(key=MONTH_KEY, partition_by=["data_referencia"], cluster_by=["id_municipio"])
-
 FULL, INCREMENTAL, AUTO = MODES = ("full", "incremental", "auto")
 DEFAULT_LOOKBACK_MONTHS = 2
 
@@ -37,9 +36,9 @@ class RefreshReport:
     export_folder: str | None
 
 
-def feature_table(spark: SparkSession, path: str) -> StoredTable:
-    """A table in the feature table's layout: partitioned by date, clustered by municipality."""
-    return StoredTable(spark, path, LAYOUT)
+def feature_table(spark: SparkSession, target: str) -> StoredTable:
+    """A table at a path or under a catalog name, partitioned by date, clustered by municipality."""
+    return open_table(spark, target, MONTHLY_LAYOUT)
 
 
 def rebuild(
@@ -68,7 +67,8 @@ def upsert_recent(
     """
     _require_table_of(table, months)
     window = lookback(as_of or datetime.now(UTC).date(), lookback_months, months)
-    table.upsert(materialize(_fresh_rows(sources, window, loaded_at)))
+    with Stage(_fresh_rows(sources, window, loaded_at)) as fresh:
+        table.upsert(fresh.rows)
 
 
 def backfill(
@@ -83,7 +83,10 @@ def backfill(
     """Rebuild the dates from ``first`` to ``last``, dropping keys the sources no longer give."""
     span = MonthSpan(first, last, months)
     _require_table_of(table, months)
-    table.replace_dates(_fresh_rows(sources, span, loaded_at), first, last)
+    table.replace_partitions(
+        _fresh_rows(sources, span, loaded_at),
+        lambda partition: first <= date.fromisoformat(partition["data_referencia"]) <= last,
+    )
 
 
 def stale_rows(

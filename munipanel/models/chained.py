@@ -9,21 +9,18 @@ scan gathers the moments of each such pattern, of which ten measures have at mos
 iteration needs only those; and a second scan fills the rows.
 """
 
-import logging
 from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.functions.numbers import clamp, finite_or_null, positive_or_null
+from munipanel.functions.numbers import clamp, finite_or_null, per_thousand, positive_or_null
 from munipanel.operators.frames import literal_frame
 from munipanel.operators.moments import Moments, moments_by
 from munipanel.plans.benefits import RATE
 from munipanel.plans.features import MEASURE_TYPES, MEASURES
 
-logger = logging.getLogger(__name__)
-
 # These relate by ratios, so they are modelled as logarithms, which also keeps their fills positive.
 LOGGED = {
     "quantidade_beneficiarios",
@@ -34,7 +31,8 @@ LOGGED = {
     RATE,
 }
 
-MAX_ITERATIONS = 500
+# Fills that still change after this many iterations are an error, not a result.
+MAX_ITERATIONS = 50_000
 
 # Both are shares of a measure's variance.
 STABLE_CHANGE = 1e-6
@@ -44,7 +42,9 @@ RIDGE = 1e-6
 def chained_impute(table: DataFrame) -> DataFrame:
     """A stored feature table with its null measures filled, and ``qtd_imputados`` counting them.
 
-    Fills stay within their measure's observed range. A measure without usable values stays null.
+    Estimates stay within their measure's observed range, and a measure without usable values stays
+    null. Beneficiaries, population and their rate determine each other, so whichever is filled
+    last is derived from the other two. Where the population is 0 there is no rate; it stays null.
     """
     values = [_to_model_scale(name) for name in MEASURES]
     pattern = sum(value.isNotNull().cast("long") * 2**bit for bit, value in enumerate(values))
@@ -68,11 +68,33 @@ def chained_impute(table: DataFrame) -> DataFrame:
         if seen:
             low, high = min(s.low[position] for s in seen), max(s.high[position] for s in seen)
             fills[name] = _from_model_scale(name, clamp(_apply_formula(position), low, high))
-    filled_cells = sum((F.col(name).isNull().cast("long") for name in fills), F.lit(0).cast("long"))
-    filled = {name: F.coalesce(name, fill) for name, fill in fills.items()}
-    return rows.withColumns(filled | {"qtd_imputados": filled_cells}).select(
-        *table.columns, "qtd_imputados"
+    estimated = rows.withColumns(
+        {"nulls": _null_measures()}
+        | {f"{name}_fill": fills.get(name, F.lit(None)) for name in MEASURES}
     )
+    for step in _fill_steps():
+        estimated = estimated.withColumns(
+            {name: F.coalesce(name, value) for name, value in step.items()}
+        )
+    counted = (F.col("nulls") - _null_measures()).alias("qtd_imputados")
+    return estimated.select(*table.columns, counted)
+
+
+def _fill_steps() -> list[dict[str, Column]]:
+    """The fills in three steps, each of which may use those before."""
+    people, population = "quantidade_beneficiarios", "populacao"
+    implied_people = F.rint(F.col(RATE) * F.col(population) / 1000).try_cast("long")
+    implied_population = positive_or_null(per_thousand(F.col(people), F.col(RATE)))
+    unrelated = {name: F.col(f"{name}_fill") for name in MEASURES if name not in (population, RATE)}
+    return [
+        unrelated | {people: F.coalesce(implied_people, f"{people}_fill")},
+        {population: F.coalesce(implied_population, f"{population}_fill")},
+        {RATE: per_thousand(F.col(people), F.col(population))},
+    ]
+
+
+def _null_measures() -> Column:
+    return sum(F.isnull(name).cast("long") for name in MEASURES)
 
 
 def _to_model_scale(name: str) -> Column:
@@ -137,7 +159,5 @@ def _estimate(summaries: Mapping[int, Moments]) -> tuple[np.ndarray, np.ndarray]
         covariance = np.average(spreads, axis=0, weights=counts) + between
         deviation = np.sqrt(np.diag(covariance))
         if np.all(np.abs(covariance - previous) <= STABLE_CHANGE * np.outer(deviation, deviation)):
-            break
-    else:
-        logger.warning("the fills were still changing after %d iterations", MAX_ITERATIONS)
-    return mean, covariance
+            return mean, covariance
+    raise ArithmeticError(f"the fills still changed after {MAX_ITERATIONS} iterations")

@@ -17,6 +17,9 @@ GROUPS = 5
 SEEDS = (1, 2, 3, 4, 5)
 ACCEPTABLE_UNEXPLAINED = 0.45
 
+# A fit whose centres still move after this many iterations is an error, not a result.
+MAX_ITERATIONS = 2000
+
 
 def municipality_types(table: DataFrame, groups: int = GROUPS) -> DataFrame:
     """Group municipalities by k-means on their latest complete year's standardised measures."""
@@ -39,7 +42,10 @@ def municipality_types(table: DataFrame, groups: int = GROUPS) -> DataFrame:
 def _best_fit(points: DataFrame, groups: int, total_variance: float) -> KMeansModel:
     fits = []
     for seed in SEEDS:
-        model = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="grupo").fit(points)
+        k_means = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="grupo")
+        model = k_means.fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the groups still changed after {MAX_ITERATIONS} iterations")
         unused = groups - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / total_variance
         if unused == 0 and unexplained <= ACCEPTABLE_UNEXPLAINED:

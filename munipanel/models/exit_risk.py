@@ -1,19 +1,20 @@
 """The chance that a family-allowance beneficiary is off the programme some months later.
 
-A logistic regression learns from the latest month whose outcome is already known: the people paid
-one horizon ago, as they looked then, and whether they are still paid now.
+A logistic regression learns from every month whose outcome is already known: the people paid for
+it, as their whole history looked then, and whether they were still paid one horizon later.
 """
 
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.keys import key_month_number
 from munipanel.functions.numbers import positive_or_null
 from munipanel.functions.periods import MonthSpan, add_months, month_number_of, single_month
+from munipanel.operators.joins import Lookup
 from munipanel.plans import payments
 from munipanel.sources.catalog import Sources
 from munipanel.sources.schemas import NEW_ALLOWANCE
@@ -21,37 +22,31 @@ from munipanel.sources.scratch import materialize
 
 SCORED_MONTH = date(2024, 6, 1)
 HORIZON_MONTHS = 6
-HISTORY_MONTHS = 18
 RECENT_MONTHS = 6
 RIDGE = 0.005
 
+# The weight of a month's examples relative to the next month's, as the programme's rules change.
+COHORT_DECAY = 0.9
+
+# The recent spans of months in each of which the share paid is an input.
+_SPANS = (3, RECENT_MONTHS, 12, 18)
+
 
 def exit_risk(sources: Sources, month: date = SCORED_MONTH) -> DataFrame:
     """``probabilidade_saida`` for everyone paid for ``month``. No later month is read."""
-    month = month.replace(day=1)
-    span = MonthSpan(add_months(month, 1 - HORIZON_MONTHS - HISTORY_MONTHS), month)
-    history = payments.valid(sources, span.contains, [NEW_ALLOWANCE]).withColumn(
-        "age", (month_number_of(month) - key_month_number()).cast("int")
-    )
-    people = materialize(
-        history.groupBy("beneficiario_id").agg(
-            _profile(HORIZON_MONTHS).alias("earlier"), _profile(0).alias("current")
-        )
+    paid = payments.valid(sources, MonthSpan(last=month).contains, [NEW_ALLOWANCE])
+    people, age = _with_features(materialize(profiles(paid))), month_number_of(month) - F.col("month")
+    current = people.where(age == 0)
+    examples = people.where(age >= HORIZON_MONTHS).select(
+        "features",
+        F.col("left").cast("double").alias("label"),
+        F.pow(COHORT_DECAY, age - HORIZON_MONTHS).alias("weight"),
     )
-    was_paid, is_paid = F.col("earlier").isNotNull(), F.col("current").isNotNull()
-    known, left, earlier_amount, current_amount = people.agg(
-        F.count_if(was_paid),
-        F.count_if(was_paid & ~is_paid),
-        F.avg("earlier.amount"),
-        F.avg("current.amount"),
-    ).first()
-    label = (~is_paid).cast("double").alias("label")
-    examples = people.where(was_paid).select(_features("earlier", earlier_amount), label)
-    current = people.where(is_paid).select("beneficiario_id", _features("current", current_amount))
+    known, left = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     if 0 < left < known:
-        scored = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(examples).transform(current)
-        risk = vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=RIDGE, tol=1e-4, weightCol="weight").fit(examples)
+        scored, risk = model.transform(current), vector_to_array(F.col("probability"))[1]
     else:
         # With nothing to tell leavers from stayers, everyone gets the smoothed share of leavers.
         scored, risk = current, F.lit((left + 1) / (known + 2))
@@ -67,33 +62,43 @@ def with_outcomes(scores: DataFrame, sources: Sources, month: date = SCORED_MONT
     return scores.join(stayers.distinct(), "beneficiario_id", "left").fillna({"saiu": True})
 
 
-def _profile(months_ago: int) -> Column:
-    """Aggregate: a person's inputs as of some months ago; null if they weren't paid for it."""
-    age = F.col("age") - months_ago
-    # One bit for each month paid for, so that a month with several payments counts once.
-    bit = F.when(age.between(0, HISTORY_MONTHS - 1), F.call_function("shiftleft", F.lit(1), age))
-    months_paid = F.bit_or(bit)
+def profiles(paid: DataFrame) -> DataFrame:
+    """Each person as of every ``month`` paid for, and whether they ``left`` within the horizon.
 
-    def share_paid(months: int) -> Column:
-        return F.bit_count(months_paid.bitwiseAND(2**months - 1)) / months
-
-    tenure = F.floor(F.log2(months_paid)) + 1
-    amount = F.avg(F.when(age.between(0, RECENT_MONTHS - 1), positive_or_null(F.col("valor_pago"))))
+    Payments are first reduced to one row per person and month, so the calendar bounds a window.
+    """
     # An identity that is only a social number ends when its holder registers as a taxpayer.
-    unregistered = F.some((age == 0) & F.col("cpf_favorecido").isNull()).cast("double")
-    inputs = [
-        *(share_paid(months) for months in (3, RECENT_MONTHS, 12, HISTORY_MONTHS)),
-        F.log(tenure),
-        F.bit_count(months_paid) / tenure,
-        unregistered,
-        unregistered * share_paid(3),
-    ]
-    profile = F.struct(F.array(*inputs).alias("history"), F.log(amount).alias("amount"))
-    return F.when(F.some(age == 0), profile)
-
-
-def _features(profile: str, mean_amount: float | None) -> Column:
+    months = paid.groupBy("beneficiario_id", key_month_number()).agg(
+        F.avg(positive_or_null(F.col("valor_pago"))).alias("amount"),
+        F.some(F.col("cpf_favorecido").isNull()).cast("double").alias("unregistered"),
+    )
+    person = Window.partitionBy("beneficiario_id").orderBy("month")
+
+    def share_paid(span: int) -> Column:
+        return (F.count("*").over(person.rangeBetween(1 - span, 0)) / span).alias(f"paid_{span}")
+
+    tenure = F.col("month") - F.min("month").over(person) + 1
+    return months.select(
+        "beneficiario_id",
+        "month",
+        "unregistered",
+        *map(share_paid, _SPANS),
+        tenure.alias("tenure"),
+        (F.count("*").over(person) / tenure).alias("paid_ever"),
+        F.log(F.avg("amount").over(person.rangeBetween(1 - RECENT_MONTHS, 0))).alias("amount"),
+        (F.count("*").over(person.rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)) == 0).alias("left"),
+    )
+
+
+def _with_features(people: DataFrame) -> DataFrame:
     # All amounts are raised every year, so an amount only means something beside its month's mean.
-    relative_amount = F.zeroifnull(F.col(profile)["amount"] - F.lit(mean_amount))
-    inputs = F.array_append(F.col(profile)["history"], relative_amount)
-    return array_to_vector(inputs).alias("features")
+    usual = Lookup(people.groupBy("month").agg(F.avg("amount").alias("usual")), "month")
+    inputs = F.array(
+        *(f"paid_{span}" for span in _SPANS),
+        F.log("tenure"),
+        "paid_ever",
+        "unregistered",
+        F.col("unregistered") * F.col(f"paid_{_SPANS[0]}"),
+        F.zeroifnull(F.col("amount") - F.col("usual")),
+    )
+    return usual.join(people).withColumn("features", array_to_vector(inputs))

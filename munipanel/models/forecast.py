@@ -1,62 +1,104 @@
 """Forecasting each municipality's benefit spending.
 
 Spending drifts slowly and jumps from month to month with late and repeated payments. Exponential
-smoothing follows the drift and averages out the jumps. Written as a mean weighted by age, it is
-one aggregation over all municipalities, and gaps in a series need no special care.
+smoothing of the whole history follows the drift and averages out the jumps, and a monthly rate of
+growth carries that level forward.
+
+Decay and growth are fitted on history alone: the same forecast is made from the same month of every
+earlier year, and the pair with the least absolute error over all municipalities is kept.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.functions.keys import key_month_number
-from munipanel.functions.numbers import finite_or_null, weighted_mean
+from munipanel.functions.numbers import is_finite
 from munipanel.functions.periods import MonthSpan, add_months, month_number_of, month_of, year_of
 from munipanel.plans import payments
 from munipanel.sources.catalog import Sources
+from munipanel.sources.scratch import materialize
 
 LAST_KNOWN_MONTH = date(2024, 6, 1)
 HORIZON_MONTHS = 6
-HISTORY_MONTHS = 12
 
-# The weight of a month relative to the month after it.
-DECAY = 0.5
+# A municipality is forecast if it had an amount within this many months.
+ACTIVE_MONTHS = 12
+
+# The candidates. A decay is a month's weight relative to the month after it. Among equally good
+# candidates, as when there is no earlier year to try them on, the first of each is taken.
+DECAYS = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9)
+GROWTHS = (0.0, 0.002, -0.002, 0.005, -0.005, 0.01, -0.01, 0.02, -0.02)
 
 
 def spending_forecast(
     sources: Sources, last_known: date = LAST_KNOWN_MONTH, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
-    """The forecast for the months after ``last_known``, beside what was paid, if that is known.
-
-    It covers the municipalities that had an amount in the ``HISTORY_MONTHS`` up to then.
-    """
-    origin = last_known.replace(day=1)
-    span = MonthSpan(add_months(origin, 1 - HISTORY_MONTHS), add_months(origin, horizon))
-    spending = (
+    """The forecast for the months after ``last_known``, beside what was paid, if that is known."""
+    now, month, amount = month_number_of(last_known), F.col("month"), F.col("amount")
+    span = MonthSpan(last=add_months(last_known, horizon))
+    point = F.struct(month, amount)
+    # One row per municipality; the calendar bounds the length of its arrays.
+    series = materialize(
         payments.valid(sources, span.contains)
         .groupBy("id_municipio", key_month_number())
         .agg(F.sum("valor_pago").alias("amount"))
-    )
-    now, month, amount = month_number_of(origin), F.col("month"), F.col("amount")
-    level = weighted_mean(finite_or_null(amount), F.when(month <= now, F.pow(DECAY, now - month)))
-    ahead = [
-        F.struct(
-            F.lit(later).cast("long").alias("month"),
-            F.max(F.when(month == later, amount)).alias("valor_pago"),
+        .groupBy("id_municipio")
+        .agg(
+            F.sort_array(F.collect_list(F.when((month <= now) & is_finite(amount), point))),
+            F.map_from_entries(F.collect_list(F.when(month > now, point))),
         )
-        for later in range(now + 1, now + horizon + 1)
-    ]
+        .toDF("id_municipio", "history", "paid_later")
+    )
+    decay, growth = best_settings(series, now, horizon)
     return (
-        spending.groupBy("id_municipio")
-        .agg(level.alias("valor_previsto"), F.array(*ahead).alias("ahead"))
-        .where(F.col("valor_previsto").isNotNull())
-        .select("id_municipio", "valor_previsto", F.inline("ahead"))
+        series.where(F.array_max("history.month") > now - ACTIVE_MONTHS)
+        .withColumn("level", _level(F.col("history"), F.lit(decay)))
+        .withColumn("month", F.explode(F.sequence(F.lit(now + 1).cast("long"), F.lit(now + horizon))))
         .select(
             "id_municipio",
             year_of(month).alias("ano"),
             month_of(month).alias("mes"),
-            "valor_previsto",
-            "valor_pago",
+            (F.col("level") * F.pow(1 + growth, month - now)).alias("valor_previsto"),
+            F.try_element_at("paid_later", month).alias("valor_pago"),
         )
     )
+
+
+def best_settings(series: DataFrame, now: int, horizon: int) -> tuple[float, float]:
+    """The decay and growth that forecast each ``history`` best from the anniversaries of ``now``."""
+    ahead = F.pmod(F.col("month") - now - 1, 12) + 1
+    known = F.filter("history", lambda point: point["month"] <= F.col("month") - ahead)
+    trials = (
+        series.select("history", F.inline("history"))
+        .where((ahead <= horizon) & (F.size(known) > 0))
+        .withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .withColumn("level", _level(known, F.col("decay")))
+    )
+    errors = [
+        F.sum(F.abs(F.col("level") * F.pow(1 + growth, ahead) - F.col("amount")))
+        for growth in GROWTHS
+    ]
+    totals = dict(trials.groupBy("decay").agg(F.array(*errors)).collect())
+    # Errors are compared in cents, so that the order of summation can't decide a tie.
+    scored = {
+        (decay, growth): round(error, 2)
+        for decay in DECAYS
+        for growth, error in zip(GROWTHS, totals.get(decay, [0.0] * len(GROWTHS)), strict=True)
+    }
+    return min(scored, key=scored.get)
+
+
+def _level(history: Column, decay: Column) -> Column:
+    """The mean of a sorted history, in which weights decay with every month, present or not."""
+
+    def add(so_far: Column, point: Column) -> Column:
+        weight = so_far["weight"] * F.pow(decay, point["month"] - so_far["month"]) + 1
+        mean = so_far["mean"] + (point["amount"] - so_far["mean"]) / weight
+        return state(point["month"], weight, mean)
+
+    def state(month: Column, weight: Column, mean: Column) -> Column:
+        return F.struct(month.alias("month"), weight.alias("weight"), mean.alias("mean"))
+
+    return F.aggregate(history, state(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0)), add)["mean"]

@@ -1,9 +1,9 @@
-"""Joining a large table, in which one key may dominate, to a table of measured size."""
+"""Joins of large tables in which one key may dominate."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.operators.frames import unused_name
+from munipanel.operators.frames import stack, unused_name
 from munipanel.operators.sketches import frequent_values
 from munipanel.sources.scratch import Stage
 
@@ -16,6 +16,9 @@ BROADCAST_ROWS = 500_000
 HOT_SHARE = 0.001
 SALTS = 1000
 
+# About the most rows of one key, on either side, that ``paired`` gives to one task.
+TILE_ROWS = 2000
+
 
 class Lookup(Stage):
     """A table to join to by ``key``, written out so that its size is known.
@@ -56,3 +59,28 @@ class Lookup(Stage):
         """The hashes of the hot keys, of which there are at most 2 / ``HOT_SHARE``."""
         hashes = rows.select(self._key_hash().alias("hash"))
         return [row.hash for row in frequent_values(hashes, [], "hash", HOT_SHARE).collect()]
+
+
+def paired(left: DataFrame, right: DataFrame, *key: str) -> DataFrame:
+    """The inner join of two stored tables that may both repeat a ``key`` any number of times.
+
+    The pairs of a crowded key form a grid. Each side's rows are dealt into bands, and every tile
+    where two bands cross is joined by a task of its own.
+    """
+    sides = {"left_band": left, "right_band": right}
+    origins = stack(rows.select(*key, F.lit(True).alias(band)) for band, rows in sides.items())
+    bands = origins.groupBy(*key).agg(*(F.ceil(F.count(b) / TILE_ROWS).alias(b) for b in sides))
+    crowded = Lookup(bands.where(F.col("left_band") * F.col("right_band") > 1), *key)
+
+    def tiled(own: str, other: str) -> DataFrame:
+        # A row's position in its scan tells equal rows apart, and is the same after a retry.
+        position = unused_name("position", sides[own])
+        rows = crowded.join(sides[own].withColumn(position, F.monotonically_increasing_id()))
+        tiles = {
+            own: F.zeroifnull(F.pmod(F.xxhash64(position), own)),
+            other: F.sequence(F.lit(0), F.zeroifnull(F.col(other) - 1)),
+        }
+        return rows.withColumns(tiles).withColumn(other, F.explode(other)).drop(position)
+
+    joined = tiled("left_band", "right_band").join(tiled("right_band", "left_band"), [*key, *sides])
+    return joined.drop(*sides)

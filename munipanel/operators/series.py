@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.operators.frames import stack
+from munipanel.operators.joins import Lookup
 
 
 def gaps(series: DataFrame, entity: Sequence[str], period: str) -> DataFrame:
@@ -43,3 +44,19 @@ def carry_forward(
     )
     latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     return timeline.withColumns(latest).where("_wanted").drop("_wanted")
+
+
+def with_latest_earlier(
+    rows: DataFrame, series: DataFrame, entity: str, period: Sequence[str]
+) -> DataFrame:
+    """As-of join: give each row the stored ``series``' latest row from strictly before its period.
+
+    Unlike in ``carry_forward``, an entity may have any number of ``rows``, as they are never
+    sorted. Only the series is, into spans that together cover all time.
+    """
+    moment, since, until = F.struct(*period), F.col("_since"), F.col("_until")
+    starts = [series.withColumn("_since", moment).drop(*period), series.select(entity).distinct()]
+    next_start = F.lead(since).over(Window.partitionBy(entity).orderBy(since.asc_nulls_first()))
+    spans = Lookup(stack(starts).withColumn("_until", next_start), entity)
+    covers = (since.isNull() | (since < moment)) & (until.isNull() | (moment <= until))
+    return spans.join(rows).where(covers).drop("_since", "_until")

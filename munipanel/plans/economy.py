@@ -7,7 +7,7 @@ from munipanel.functions.keys import YEAR_KEY, has_year_key, state_code, typed_y
 from munipanel.functions.numbers import as_double, as_integer, positive_or_null
 from munipanel.functions.periods import DECEMBER
 from munipanel.operators.frames import stack
-from munipanel.operators.joins import Lookup
+from munipanel.operators.joins import Lookup, paired
 from munipanel.operators.ranking import value_ranks
 from munipanel.sources.catalog import Sources
 
@@ -44,13 +44,13 @@ def anchored_population(sources: Sources, month: int = DECEMBER) -> DataFrame:
 def product_per_head(sources: Sources) -> DataFrame:
     """Each gross product figure over each population figure of its key, repeats and all.
 
-    It is a left join, written as its matched and its unmatched part: adaptive execution splits a
-    hot key on both sides of an inner join, but only on the left of a left join.
+    It is a left join, written as its matched and its unmatched part, since only an inner join
+    can split a hot key on both sides.
     """
     products, people = product_figures(sources), population_figures(sources)
     unmatched = Lookup(people.select(*YEAR_KEY).distinct(), *YEAR_KEY).join(products, "anti")
-    paired = stack([products.join(people, YEAR_KEY), unmatched])
-    return paired.withColumn("pib_per_capita", F.try_divide("pib", "populacao"))
+    figures = stack([paired(products, people, *YEAR_KEY), unmatched])
+    return figures.withColumn("pib_per_capita", F.try_divide("pib", "populacao"))
 
 
 def annual(sources: Sources) -> DataFrame:

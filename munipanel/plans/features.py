@@ -10,7 +10,7 @@ from munipanel.functions.numbers import weighted_mean
 from munipanel.functions.periods import DECEMBER, MonthSpan
 from munipanel.operators.impute import fill_with_group_medians
 from munipanel.operators.ranking import top_per_group
-from munipanel.operators.series import carry_forward
+from munipanel.operators.series import carry_forward, with_latest_earlier
 from munipanel.plans import benefits, economy, education, employment, payments
 from munipanel.plans.benefits import RATE
 from munipanel.sources.catalog import Sources
@@ -148,5 +148,17 @@ def with_state_medians(table: DataFrame) -> DataFrame:
     return filled.drop("id_uf")
 
 
+def with_indicators(paid: DataFrame, table: DataFrame) -> DataFrame:
+    """Give each valid payment its municipality's last indicators from before its month.
+
+    They all come from one row of a stored ``table``, dated ``data_indicadores``, and are null
+    without one. No later row can affect a payment, so a model of people may use them as inputs.
+    """
+    indicators = [name for name in MEASURES if name not in ("quantidade_beneficiarios", "valor_pago")]
+    known = table.select(*MONTH_KEY, F.col("data_referencia").alias("data_indicadores"), *indicators)
+    joined = with_latest_earlier(paid, known, "id_municipio", ["ano", "mes"])
+    return joined.select(*payments.VALID_COLUMNS, "data_indicadores", *indicators)
+
+
 def _finish(rows: DataFrame) -> DataFrame:
     return rows.select("*", key_date(), benefits.rate()).select(*UNSTAMPED_COLUMNS)

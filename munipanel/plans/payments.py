@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY, has_month_key
 from munipanel.functions.numbers import as_double, as_integer
-from munipanel.functions.periods import PeriodFilter, month_number
+from munipanel.functions.periods import MonthSpan, PeriodFilter, month_number
 from munipanel.functions.text import as_text, trim_to_null
 from munipanel.operators.frames import stack
 from munipanel.sources.catalog import Sources
@@ -90,6 +90,12 @@ def without_idle_programmes(sources: Sources, period: PeriodFilter) -> Sources:
     return {**sources, **idle}
 
 
+def with_resolved_period(source: DataFrame) -> DataFrame:
+    """A raw source's payments for months that make a date, with that month as their reference."""
+    dated = source.where(_is_paid_for(MonthSpan().contains))
+    return dated.withColumns({f"{part}_referencia": _paid_for(part) for part in ("ano", "mes")})
+
+
 def beneficiary() -> Column:
     """Who a unified payment went to: the taxpayer number, else the social number.
 

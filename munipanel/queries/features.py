@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from munipanel.functions.periods import ALL_MONTHS
 from munipanel.jobs import clean, refresh
 from munipanel.jobs.export import read_export
-from munipanel.plans import features, validation
-from munipanel.queries.inputs import LOADED_AT, december_features, feature_sources, monthly_features
-from munipanel.sources.scratch import materialize, scratch_folder
+from munipanel.plans import drift, features, validation
+from munipanel.queries.inputs import (
+    LOADED_AT,
+    december_features,
+    feature_sources,
+    monthly_features,
+    valid_payments,
+)
+from munipanel.sources.scratch import Stage, materialize, scratch_folder
 from munipanel.sources.tables import StoredTable
 
 
@@ -53,8 +59,19 @@ def latest_feature_rows(
 
 
 def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many monthly feature rows break each rule on keys, consistency and ranges."""
-    return validation.violations(monthly_features(spark, data_dir))
+    """How many rows of the stored monthly table break each rule on keys, consistency and ranges."""
+    return validation.violations(feature_table_all_months(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's distribution and share of nulls move from one year to the next."""
+    return drift.yearly_drift(monthly_features(spark, data_dir))
+
+
+def payments_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid payment with its municipality's indicators from the last December before it."""
+    with Stage(december_features(spark, data_dir)) as table:
+        return features.with_indicators(valid_payments(spark, data_dir), table.rows)
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Queries that fit statistical and learned models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from munipanel.models import caseload, chained, clusters, exit_risk, fixed_effects, linear, wages
-from munipanel.models.forecast import spending_forecast
+from munipanel.models.forecast import LAST_KNOWN_MONTH, spending_forecast
 from munipanel.operators.moments import correlations
 from munipanel.plans.features import MEASURES
 from munipanel.queries.inputs import (
@@ -53,9 +55,11 @@ def beneficiary_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return caseload.train_and_score(table, f"{scratch_folder(spark, 'caseload')}/model")
 
 
-def benefits_paid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each municipality's forecast spending for the second half of 2024, beside what was paid."""
-    return spending_forecast(payment_sources(spark, data_dir))
+def benefits_paid_forecast(
+    spark: SparkSession, data_dir: str, month: date = LAST_KNOWN_MONTH
+) -> DataFrame:
+    """Each municipality's forecast spending for the next six months, beside what was paid."""
+    return spending_forecast(payment_sources(spark, data_dir), month)
 
 
 def wage_model_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,9 @@ def wage_model_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return wages.fill_wages(valid_movements(spark, data_dir))
 
 
-def beneficiary_exit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June 2024's beneficiaries, their risk of being unpaid in December, and whether they were."""
+def beneficiary_exit_risk(
+    spark: SparkSession, data_dir: str, month: date = exit_risk.SCORED_MONTH
+) -> DataFrame:
+    """A month's beneficiaries, their risk of being unpaid six months on, and whether they were."""
     sources = Catalog(spark, data_dir).read_all(NEW_ALLOWANCE)
-    return exit_risk.with_outcomes(exit_risk.exit_risk(sources), sources)
+    return exit_risk.with_outcomes(exit_risk.exit_risk(sources, month), sources, month)

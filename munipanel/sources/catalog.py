@@ -23,6 +23,9 @@ from munipanel.sources.schemas import ARRIVING_SCHEMAS
 
 Sources = Mapping[str, DataFrame]
 
+# By default a stream silently skips a file stamped a week before the newest, as moved files can be.
+_ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 class CatalogError(LookupError):
     """A catalog, category or source is missing or wrongly described."""
@@ -111,7 +114,7 @@ class Catalog:
 
     def _read_stream(self, name: str, files_per_batch: int) -> DataFrame:
         entry = self.entry(name)
-        reader = self.spark.readStream.options(**entry.options)
+        reader = self.spark.readStream.options(**_ANY_FILE_AGE | entry.options)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if entry.table:
             return reader.table(entry.table)

@@ -4,6 +4,9 @@ Null and the empty string are both an empty field, and read back as null.
 """
 
 import logging
+import re
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,53 +25,65 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Each export is written to a folder of its own in here, where readers of the export's path don't
+# look. Its files are then moved up, with the folder's name in front, and moved back when replaced.
+_WORKSHOP = "_exports"
 _EXPORT_PATTERN = "export-" + "[0-9]" * 6
+_MARKER = "_SUCCESS"
+_PUBLISHED = re.compile(r"_?(export-\d{6})-(_SUCCESS|part-\d+-[0-9a-f-]{36}-c\d+\.csv)")
 
 # A file whose fields may span lines is read by a single task, so no file may grow without bound.
 ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as CSV files, each with a header, to a folder that doesn't exist yet."""
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(folder)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).csv(folder)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n", files: str = "*"
 ) -> DataFrame:
-    """Read CSV files. A header or a record that doesn't fit ``schema`` fails the job."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end)
+    """Read the ``files`` at a path. A header or record that doesn't fit ``schema`` fails the job."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, pathGlobFilter=files)
     return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
 
 def export_csv(rows: DataFrame, path: str) -> str | None:
-    """Make ``rows`` the current export under ``path`` and return its folder.
+    """Make ``rows`` the CSV parts that lie directly in the folder ``path``, and return that.
 
-    Each export gets a numbered folder and takes the place of the earlier ones once it is complete,
-    so a failed export never costs the last good one. Empty ``rows`` write nothing and give None.
+    The earlier export stays in place until the new one is complete, so a failed export never costs
+    the last good one. Only while the parts are being swapped is there no ``_export-*_SUCCESS`` file.
+    Files that no export wrote are left alone. Empty ``rows`` change nothing and give None.
     """
     if rows.isEmpty():
-        logger.warning("there are no rows to export to %s", path)
+        logger.warning("there are no rows to export, so %s stays as it is", path)
         return None
     root = Location(rows.sparkSession, path)
-    last = root.last(_EXPORT_PATTERN)
-    number = int(last.removeprefix("export-")) + 1 if last else 1
-    folder = f"{root.path}/export-{number:06d}"
-    write_csv(rows, folder)
-    logger.info("exported %s", folder)
-    return folder
-
-
-def current_export(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete export under ``path``, if there is one."""
-    root = Location(spark, path)
-    marker = root.last(f"{_EXPORT_PATTERN}/_SUCCESS")
-    return f"{root.path}/{marker.removesuffix('/_SUCCESS')}" if marker else None
+    last = (root / _WORKSHOP).last(_EXPORT_PATTERN)
+    export = f"export-{int(last.removeprefix('export-')) + 1 if last else 1:06d}"
+    folder = root / _WORKSHOP / export
+    write_csv(rows, folder.path)
+
+    published = filter(None, map(_PUBLISHED.fullmatch, root.glob("*export-*")))
+    moves = [(root / name[0], root / _WORKSHOP / name[1] / name[2]) for name in published]
+    moves += [(folder / part, root / f"{export}-{part}") for part in folder.glob("part-*.csv")]
+    moves += [(folder / _MARKER, root / f"_{export}-{_MARKER}")]
+    with ExitStack() as undo:
+        for source, target in moves:
+            source.move_to(target)
+            undo.callback(target.move_to, source)
+        undo.pop_all()
+    logger.info("published %s in %s", export, root.path)
+    return root.path
 
 
 def superseded_exports(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the exports before the current one, which a retention job may remove."""
-    root, current = Location(spark, path), current_export(spark, path)
-    folders = [f"{root.path}/{name}" for name in root.glob(_EXPORT_PATTERN)]
-    return folders[: folders.index(current)] if current else []
+    """The folders of the replaced and failed exports, which a retention job may remove."""
+    root = Location(spark, path)
+    marker = root.last(f"_{_EXPORT_PATTERN}-{_MARKER}")
+    current = _PUBLISHED.fullmatch(marker)[1] if marker else ""
+    exports = (root / _WORKSHOP).glob(_EXPORT_PATTERN)
+    return [f"{root.path}/{_WORKSHOP}/{export}" for export in exports if export < current]

@@ -28,6 +28,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._handle)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self._fs.isFile(self._handle)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
@@ -51,8 +55,13 @@ class Location:
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft._handle, False)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._fs.rename(draft._handle, self._handle):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file. It never takes the place of another: an existing target is an error."""
+        self._fs.mkdirs(target._handle.getParent())
+        if target.exists() or not self._fs.rename(self._handle, target._handle):
+            raise FileExistsError(f"{self.path} could not become {target.path}")
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._fs.globStatus((self / pattern)._handle) or []

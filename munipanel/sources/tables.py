@@ -16,9 +16,8 @@ lists what a retention job may remove. A table has one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +37,10 @@ class RepeatedKeyError(ValueError):
     """The rows to upsert hold a key more than once."""
 
 
+class ForeignDataError(FileExistsError):
+    """A target already holds something that is not a table of this kind."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's key and physical order. The partition columns must follow from the key."""
@@ -72,24 +75,26 @@ class StoredTable:
         """The table as it stands now."""
         return self._read(self._newest())
 
+    def partitions(self) -> list[dict[str, str]]:
+        """Each partition's values, as its folder spells them."""
+        return [*map(_values, self._newest().load_of_partition)]
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, creating it if need be."""
+        """Make ``rows`` the whole table, creating it if need be, but never on top of other data."""
+        place = Location(self.spark, self.path)
+        if place.is_file() or place.last("[^_.]*"):
+            raise ForeignDataError(f"{self.path} already holds other data")
         self._publish(self._newest_number() + 1, rows, kept={})
 
-    def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
-        """Make the ``rows`` dated ``first`` to ``last`` all that the table holds for those dates.
+    def replace_partitions(self, rows: DataFrame, goes: Callable[[dict[str, str]], bool]) -> None:
+        """Put the partitions of ``rows`` in place of those for which ``goes`` is true.
 
-        The table must be partitioned by one date column. Other dates are not read or written.
+        Other partitions are not read or written.
         """
-        (column,) = self.layout.partition_by
         edition = self._newest()
-        outside = {
-            partition: load
-            for partition, load in edition.load_of_partition.items()
-            if not f"{column}={first}" <= partition <= f"{column}={last}"
-        }
-        inside = rows.where(F.col(column).between(first.isoformat(), last.isoformat()))
-        self._publish(edition.number + 1, self._conform(inside, edition), kept=outside)
+        stored = edition.load_of_partition
+        kept = {name: load for name, load in stored.items() if not goes(_values(name))}
+        self._publish(edition.number + 1, self._conform(rows, edition), kept)
 
     def upsert(self, rows: DataFrame) -> None:
         """Overwrite the stored rows that share a key with ``rows`` and insert the others.
@@ -124,12 +129,12 @@ class StoredTable:
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write one load in the table's layout.
 
-        Range partitioning spreads a large partition over many tasks and gives each file its own
-        range of the clustering columns, so a reader can skip files by their statistics.
+        Rebalancing spreads a large partition over many tasks without a sampling pass. Each file is
+        sorted by the clustering columns, so a reader can skip row groups by their statistics.
         """
         if self.layout.cluster_by:
-            order = [*self.layout.partition_by, *self.layout.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            dealt = rows.hint("rebalance", *(self.layout.partition_by or self.layout.cluster_by))
+            rows = dealt.sortWithinPartitions(*self.layout.partition_by, *self.layout.cluster_by)
         rows.write.partitionBy(*self.layout.partition_by).parquet(folder)
 
     def _publish(self, number: int, rows: DataFrame, kept: dict[str, str]) -> None:
@@ -185,13 +190,5 @@ class StoredTable:
         return F.struct(*columns).isin(values)
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Any table by name: a ``StoredTable``, a Parquet file or folder, or a Spark catalog table."""
-    stored = StoredTable(spark, name)
-    if stored.exists():
-        return stored.read()
-    if Location(spark, name).exists():
-        return spark.read.parquet(name)
-    if "/" in name or not spark.catalog.tableExists(name):
-        raise MissingTableError(f"there is no table {name}")
-    return spark.table(name)
+def _values(partition: str) -> dict[str, str]:
+    return dict(folder.split("=", 1) for folder in partition.split("/") if folder)

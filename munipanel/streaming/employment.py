@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from munipanel.functions.keys import MONTH_KEY
+from munipanel.functions.keys import MONTH_KEY, key_date
+from munipanel.jobs.running_totals import MONTHLY_LAYOUT
 from munipanel.operators import audit
 from munipanel.operators.frames import empty_frame
 from munipanel.plans import employment
 from munipanel.sources.catalog import Catalog
+from munipanel.sources.named import open_table
 from munipanel.sources.schemas import EMPLOYMENT_SOURCES, ON_TIME
-from munipanel.sources.tables import StoredTable
-from munipanel.streaming.payments import MONTHLY_RESULT_LAYOUT
-from munipanel.streaming.runner import StreamSettings, start, start_upserting
+from munipanel.sources.scratch import Stage
+from munipanel.streaming.runner import StreamSettings, start, start_storing
 
 
 def adjusted_jobs(catalog: Catalog, path: str, settings: StreamSettings) -> list[StreamingQuery]:
@@ -21,16 +22,24 @@ def adjusted_jobs(catalog: Catalog, path: str, settings: StreamSettings) -> list
     """
     arriving = catalog.read_streams(EMPLOYMENT_SOURCES, settings.files_per_batch)
     totals = employment.adjusted_totals(arriving).select(
-        *MONTH_KEY, "qtd_movimentos", "qtd_exclusoes", "saldo_ajustado"
+        *MONTH_KEY, "qtd_movimentos", "qtd_exclusoes", "saldo_ajustado", key_date()
     )
-    table = StoredTable(catalog.spark, path, MONTHLY_RESULT_LAYOUT)
-    return [start_upserting(totals, table, settings, "employment")]
+    table = open_table(catalog.spark, path, MONTHLY_LAYOUT)
+    if not table.exists():
+        table.replace(empty_frame(catalog.spark, totals.schema))
+
+    def store(changed: DataFrame, _number: int) -> None:
+        # The rows are running totals, not increments, so a repeated batch writes the same values.
+        with Stage(changed, catalog.spark) as batch:
+            table.upsert(batch.rows)
+
+    return [start_storing(totals, store, settings, "employment")]
 
 
 def running_audit(catalog: Catalog, path: str, settings: StreamSettings) -> list[StreamingQuery]:
     """Keep a report of the nulls and blanks in every column of the movements read so far."""
     arriving = catalog.read_streams([ON_TIME], settings.files_per_batch)[ON_TIME]
-    table = StoredTable(catalog.spark, path)
+    table = open_table(catalog.spark, path)
     if not table.exists():
         table.replace(_report(empty_frame(catalog.spark, arriving.schema)))
     writer = _report(arriving).writeStream.outputMode("complete")

@@ -6,14 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from munipanel.functions.keys import MONTH_KEY
 from munipanel.functions.periods import MonthSpan
+from munipanel.jobs.payments import EVENT_COLUMNS, monthly_table
 from munipanel.jobs.refresh import feature_table
-from munipanel.operators.frames import stack
+from munipanel.jobs.running_totals import PEOPLE, RunningTotals, without_bookkeeping
+from munipanel.operators.frames import empty_frame, literal_frame, stack
 from munipanel.plans import employment, features, payments
 from munipanel.sources.catalog import Catalog
 from munipanel.sources.schemas import ANNUAL_SOURCES, ON_TIME, PROGRAMMES
-from munipanel.sources.scratch import materialize
-from munipanel.streaming.payments import benefit_events, benefit_measures
-from munipanel.streaming.runner import StreamSettings, start_upserting
+from munipanel.sources.scratch import Stage, materialize
+from munipanel.streaming.runner import StreamSettings, start_storing
 
 
 def maintain(
@@ -21,23 +22,38 @@ def maintain(
 ) -> list[StreamingQuery]:
     """Upsert the feature rows that arriving payments and movements change, however late they are.
 
-    Both kinds of row feed one aggregation, so neither waits in a join for the other: a key is
+    Both kinds of row feed the same totals, so neither waits in a join for the other: a key is
     written once it has had both. The annual sources are read once, when the stream starts.
     """
     annual = materialize(features.annual_measures(catalog.read_all(*ANNUAL_SOURCES), span))
     arriving = catalog.read_streams([*PROGRAMMES, ON_TIME], settings.files_per_batch)
     moves = employment.movements(arriving[ON_TIME], span.contains).select(
-        *MONTH_KEY, "saldo_movimentacao", employment.WAGE, F.lit(True).alias("moved")
+        *MONTH_KEY,
+        F.col("saldo_movimentacao").alias("saldo_emprego"),
+        F.col(employment.WAGE).alias("wage_sum"),
+        F.isnotnull(employment.WAGE).cast("long").alias("wages"),
+        F.lit(1).alias("moves"),
     )
-    totals = (
-        stack([benefit_events(payments.valid(arriving, span.contains)), moves])
-        .groupBy(*MONTH_KEY)
-        .agg(*benefit_measures(), *employment.monthly_measures(), F.count("moved").alias("moves"))
-    )
-
-    def complete(changed: DataFrame) -> DataFrame:
-        has_both = (F.col("quantidade_beneficiarios") > 0) & (F.col("moves") > 0)
-        return features.stamped(features.assemble(changed.where(has_both), annual))
+    events = stack([payments.valid(arriving, span.contains).select(*EVENT_COLUMNS), moves])
 
     table = feature_table(catalog.spark, path)
-    return [start_upserting(totals, table, settings, "features", complete)]
+    totals = RunningTotals(monthly_table(catalog.spark, f"{table.path}/_totals"))
+
+    def feature_rows(number: int) -> DataFrame:
+        monthly = (
+            without_bookkeeping(totals.changed_by(number))
+            .where((F.col(PEOPLE) > 0) & (F.col("moves") > 0))
+            .withColumn("media_salario_mensal", F.try_divide("wage_sum", "wages"))
+        )
+        return features.stamped(features.assemble(monthly, annual))
+
+    def store(batch: DataFrame, number: int) -> None:
+        totals.add(batch, number)
+        with Stage(feature_rows(number)) as changed:
+            table.upsert(changed.rows)
+
+    if not table.exists():
+        table.replace(literal_frame(catalog.spark, [], features.SCHEMA))
+    if not totals.people.table.exists():
+        totals.replace(empty_frame(catalog.spark, events.schema))
+    return [start_storing(events, store, settings, "features", totals.people)]

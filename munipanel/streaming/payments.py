@@ -1,54 +1,33 @@
 """Streams over the three payment programmes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from munipanel.functions.keys import MONTH_KEY, key_month_number
+from munipanel.functions.keys import key_date, key_month_number
 from munipanel.functions.periods import is_usable_year, start_of
-from munipanel.operators.frames import stack
+from munipanel.jobs.payments import EVENT_COLUMNS, monthly_table
+from munipanel.jobs.running_totals import RunningTotals
+from munipanel.operators.frames import empty_frame
 from munipanel.plans import benefits, economy, payments
+from munipanel.sources.batches import BATCH, BatchedTable
 from munipanel.sources.catalog import Catalog
 from munipanel.sources.schemas import PROGRAMMES, ddl
-from munipanel.sources.scratch import materialize
-from munipanel.sources.tables import Layout, StoredTable
-from munipanel.streaming.runner import StreamSettings, first_sightings, start, start_upserting
-
-# Late rows touch most months in every batch, so yearly partitions cost no more and are fewer.
-MONTHLY_RESULT_LAYOUT = Layout(key=MONTH_KEY, partition_by=["ano"], cluster_by=["id_municipio"])
-
-# A delivery pays nearly everybody, so partitions of the register would all be rewritten anyway.
-REGISTER_LAYOUT = Layout(key=["beneficiario_id"], cluster_by=["beneficiario_id"])
-
-
-def benefit_events(valid: DataFrame) -> DataFrame:
-    """A row with each payment's amount, and one for each person new to a municipality-month.
-
-    A stream can't count distinct values, but it can count these first sightings. Their state is
-    keyed by place and person, so a large municipality is spread over all tasks.
-    """
-    amounts = valid.select(*MONTH_KEY, "valor_pago")
-    return stack([amounts, first_sightings(valid.select(*MONTH_KEY, "beneficiario_id"))])
-
-
-def benefit_measures() -> list[Column]:
-    """The aggregates that turn ``benefit_events`` into monthly benefits."""
-    return [
-        F.count("beneficiario_id").alias("quantidade_beneficiarios"),
-        F.sum("valor_pago").alias("valor_pago"),
-    ]
+from munipanel.sources.scratch import Stage, materialize
+from munipanel.streaming.runner import StreamSettings, start, start_storing
 
 
 def ingest(catalog: Catalog, path: str, settings: StreamSettings) -> list[StreamingQuery]:
-    """Append valid payments to ``path/valid``, by period, and the others to ``path/quarantine``.
+    """Append valid payments to ``path/valid``, by month, and the others to ``path/quarantine``.
 
     Both are Parquet folders of Spark's file sink, whose log makes each row appear exactly once.
     """
     arriving = catalog.read_streams(PROGRAMMES, settings.files_per_batch)
-    valid = payments.valid(arriving).select(*payments.VALID_COLUMNS).hint("rebalance", "ano", "mes")
+    valid = payments.valid(arriving).select(*payments.VALID_COLUMNS, key_date())
+    valid = valid.hint("rebalance", "data_referencia")
     rejected = payments.rejected(arriving).hint("rebalance", "programa")
     writers = {
-        "valid": valid.writeStream.format("parquet").partitionBy("ano", "mes"),
+        "valid": valid.writeStream.format("parquet").partitionBy("data_referencia"),
         "quarantine": rejected.writeStream.format("parquet").partitionBy("programa"),
     }
     return [
@@ -59,8 +38,8 @@ def ingest(catalog: Catalog, path: str, settings: StreamSettings) -> list[Stream
 
 def ingested(spark: SparkSession, path: str) -> DataFrame:
     """The valid payments that ``ingest`` has stored so far."""
-    stored = spark.read.schema(ddl(payments.VALID_TYPES)).parquet(f"{path}/valid")
-    return stored.select(*payments.VALID_COLUMNS)
+    schema = ddl(payments.VALID_TYPES | {"data_referencia": "date"})
+    return spark.read.schema(schema).parquet(f"{path}/valid").select(*payments.VALID_COLUMNS)
 
 
 def monthly_benefits(catalog: Catalog, path: str, settings: StreamSettings) -> list[StreamingQuery]:
@@ -70,20 +49,21 @@ def monthly_benefits(catalog: Catalog, path: str, settings: StreamSettings) -> l
     """
     population = materialize(economy.population(catalog.read_all("populacao")))
     valid = payments.valid(catalog.read_streams(PROGRAMMES, settings.files_per_batch))
-    totals = benefit_events(valid).groupBy(*MONTH_KEY).agg(*benefit_measures())
-    table = StoredTable(catalog.spark, path, MONTHLY_RESULT_LAYOUT)
-
-    def add_rate(changed: DataFrame) -> DataFrame:
-        return benefits.with_rate(changed, population).drop("populacao")
-
-    return [start_upserting(totals, table, settings, "benefits", add_rate)]
+    events = valid.select(*EVENT_COLUMNS)
+    totals = RunningTotals(
+        monthly_table(catalog.spark, path),
+        lambda changed: benefits.with_rate(changed, population).drop("populacao"),
+    )
+    if not totals.people.table.exists():
+        totals.replace(empty_frame(catalog.spark, events.schema))
+    return [start_storing(events, totals.add, settings, "benefits", totals.people)]
 
 
 def register(catalog: Catalog, path: str, settings: StreamSettings) -> list[StreamingQuery]:
-    """Keep each person's current municipality and payment history in a table.
+    """Keep each person's current municipality and payment history; see ``registered``.
 
     Every aggregate is indifferent to the order of arrival. A person's state holds each month paid
-    for once, so the calendar bounds its size.
+    for once, so the calendar bounds its size. A batch writes only the people that it changes.
     """
     valid = payments.valid(catalog.read_streams(PROGRAMMES, settings.files_per_batch))
     dated = valid.where(is_usable_year(F.col("ano"))).select("*", key_month_number())
@@ -95,5 +75,26 @@ def register(catalog: Catalog, path: str, settings: StreamSettings) -> list[Stre
         F.size(F.collect_set("month")).cast("long").alias("qtd_meses"),
         F.sum("valor_pago").alias("valor_pago"),
     )
-    table = StoredTable(catalog.spark, path, REGISTER_LAYOUT)
-    return [start_upserting(people, table, settings, "register")]
+    table = _register_table(catalog.spark, path)
+    if not table.table.exists():
+        table.replace(empty_frame(catalog.spark, people.schema), 0)
+
+    def store(changed: DataFrame, number: int) -> None:
+        # Even a batch that is stored already must be computed, since that is what updates the state.
+        with Stage(changed, catalog.spark) as batch:
+            table.append(batch.rows, number)
+
+    return [start_storing(people, store, settings, "register", table)]
+
+
+def registered(spark: SparkSession, path: str) -> DataFrame:
+    """The register that ``register`` has stored so far, with one row per person."""
+    return _register_table(spark, path).read()
+
+
+def _register_table(spark: SparkSession, path: str) -> BatchedTable:
+    def latest(entries: DataFrame) -> DataFrame:
+        entry = F.max_by(F.struct("*"), BATCH).alias("entry")
+        return entries.groupBy("beneficiario_id").agg(entry).select("entry.*").drop(BATCH)
+
+    return BatchedTable(spark, path, latest, cluster_by=["beneficiario_id"])

@@ -1,20 +1,19 @@
 """Starting the streams, and writing their results so that a restart is harmless.
 
-No stream has a watermark: a payment may be booked years late and must still count. State
-therefore grows with the keys, and is kept in RocksDB on disk, not on the executors' heaps.
+No stream has a watermark: a payment may be booked years late and must still count. What a stream
+remembers therefore grows with the keys. It is kept in stored tables or in RocksDB on disk, never on
+the executors' heaps.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from munipanel.operators.frames import empty_frame
 from munipanel.session import session_settings
-from munipanel.sources.scratch import Stage
-from munipanel.sources.tables import StoredTable
+from munipanel.sources.batches import BatchedTable
+from munipanel.sources.files import Location
 
 # Used unless the session has chosen otherwise.
 STATE_DEFAULTS = {
@@ -44,21 +43,6 @@ class StreamSettings:
     state_partitions: int | None = None
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, when it first arrives.
-
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row
-    would meet in one task. Copies within an Arrow batch are therefore dropped beforehand.
-    """
-
-    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_within, rows.schema).dropDuplicates()
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, name: str
 ) -> StreamingQuery:
@@ -73,27 +57,23 @@ def start(
         return writer.start()
 
 
-def start_upserting(
-    totals: DataFrame,
-    table: StoredTable,
+def start_storing(
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
     settings: StreamSettings,
     name: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    target: BatchedTable | None = None,
 ) -> StreamingQuery:
-    """After each batch, ``finish`` the changed rows of a streaming aggregation and upsert them.
+    """Call ``store`` with each batch's new or changed rows and its number.
 
-    The rows carry running totals, not increments, so a replayed batch writes the same values.
+    A batch that was stopped is given again under the same number. A ``target`` goes by those
+    numbers, so a new checkpoint, which would count from 0 again, is refused once it holds rows.
     """
-    spark = table.spark
-    if not table.exists():
-        table.replace(finish(empty_frame(spark, totals.schema)))
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        with Stage(changed, spark) as batch, Stage(finish(batch.rows)) as finished:
-            table.upsert(finished.rows)
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    return start(spark, writer, settings, name)
+    spark = rows.sparkSession
+    resumes = Location(spark, f"{settings.checkpoint}/{name}/offsets").last("[0-9]*")
+    if target and target.last_batch() >= 0 and not resumes:
+        raise ValueError(f"{target.table.path} was not filled from {settings.checkpoint}")
+    return start(spark, rows.writeStream.outputMode("update").foreachBatch(store), settings, name)
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from munipanel.sources.csv import current_export, export_csv, read_csv, superseded_exports
+from munipanel.sources.csv import export_csv, read_csv, superseded_exports
+from munipanel.sources.files import Location
 from tests.compare import assert_rows
 from tests.samples import AWKWARD_TEXTS
 
@@ -41,17 +42,48 @@ def test_typed_values_survive(spark, frame, tmp_path):
     assert_rows(read_csv(spark, export_csv(table, str(tmp_path)), table.schema), table)
 
 
-def test_only_a_complete_export_takes_the_place_of_the_last(spark, tmp_path):
+def plainly_read(spark, folder):
+    return sorted(row.id for row in spark.read.csv(str(folder), "id long", header=True).collect())
+
+
+def test_only_a_complete_export_takes_the_place_of_the_last(spark, tmp_path, caplog):
     path = str(tmp_path)
-    assert current_export(spark, path) is None
-    first = export_csv(spark.range(5), path)
-    second = export_csv(spark.range(2), path)
+    assert export_csv(spark.range(5), path) == export_csv(spark.range(2), path) == path
+    assert plainly_read(spark, path) == [0, 1]
+
     broken = F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("broken row"))
     with pytest.raises(PySparkException, match="broken row"):
         export_csv(spark.range(10, numPartitions=1).select(broken.alias("id")), path)
-    assert current_export(spark, path) == second
-    assert superseded_exports(spark, path) == [first]
-    assert_rows(read_csv(spark, second, "id long"), [(0,), (1,)])
+    assert export_csv(spark.range(0), path) is None and "no rows" in caplog.text
+    assert plainly_read(spark, path) == [0, 1]
+    (retired,) = superseded_exports(spark, path)
+    assert plainly_read(spark, retired) == [0, 1, 2, 3, 4]
+
+
+def test_files_that_no_export_wrote_survive(spark, tmp_path):
+    others = ["notes.txt", "part-00000.csv", "export-000001-by-hand.csv", "_SUCCESS"]
+    for name in others:
+        (tmp_path / name).write_text(name)
+    for size in (5, 2):
+        export_csv(spark.range(size), str(tmp_path))
+    assert [(tmp_path / name).read_text() for name in others] == others
+
+
+def test_a_swap_that_fails_is_undone(spark, tmp_path, monkeypatch):
+    move = Location.move_to
+
+    def move_all_but_the_new_marker(source, target):
+        if target.path.endswith("_export-000002-_SUCCESS"):
+            raise PermissionError(target.path)
+        move(source, target)
+
+    export_csv(spark.range(5), str(tmp_path))
+    monkeypatch.setattr(Location, "move_to", move_all_but_the_new_marker)
+    with pytest.raises(PermissionError):
+        export_csv(spark.range(2), str(tmp_path))
+    assert plainly_read(spark, tmp_path) == [0, 1, 2, 3, 4]
+    export_csv(spark.range(3), str(tmp_path))
+    assert plainly_read(spark, tmp_path) == [0, 1, 2]
 
 
 def test_an_empty_table_writes_no_file(spark, tmp_path):

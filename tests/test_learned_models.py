@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from munipanel.functions.keys import MONTH_KEY
 from munipanel.models import caseload, chained, clusters, exit_risk, forecast, wages
 from munipanel.models.linear import DEVELOPMENT_MEASURES
-from munipanel.plans.features import MEASURES
+from munipanel.plans.features import MEASURES, RATE
 from munipanel.queries import benefits, models
 from munipanel.queries.inputs import payment_sources, valid_movements
+from munipanel.sources.schemas import PAYMENT_TYPES, PROGRAMMES, ddl
 from tests.compare import assert_rows
 
 
@@ -24,6 +25,12 @@ def until_june(spark, medium_dir):
     return {name: rows.where(year * 100 + month <= 202406) for name, rows in sources.items()}
 
 
+def assert_filled(rows):
+    """Every measure is a finite number, except that a place without inhabitants has no rate."""
+    assert rows[RATE].isna().equals(rows.populacao == 0)
+    assert np.isfinite(rows[MEASURES].fillna({RATE: 0})).all(axis=None)
+
+
 def test_caseload_beats_the_median_without_seeing_the_scored_year(panel, tmp_path):
     predictions = caseload.train_and_score(panel, f"{tmp_path}/model")
     scored, rows = predictions.toPandas(), panel.toPandas()
@@ -115,10 +122,12 @@ def test_chained_fills_beat_medians_and_keep_correlations(panel):
         table.toPandas().set_index(MONTH_KEY).sort_index()
         for table in (panel, holed, chained.chained_impute(holed))
     )
-    gaps = given[MEASURES].isna()
-    assert np.isfinite(filled[MEASURES]).all(axis=None)
+    gaps, deserted = given[MEASURES].isna(), filled.populacao == 0
+    assert_filled(filled)
     assert ((filled[MEASURES] == given[MEASURES]) | gaps).all(axis=None)
-    assert (filled.qtd_imputados == gaps.sum(axis=1)).all()
+    assert deserted.any() and (filled.qtd_imputados == gaps.sum(axis=1) - deserted).all()
+    implied = filled.quantidade_beneficiarios * 1000 / filled.populacao
+    np.testing.assert_allclose(filled[RATE][~deserted], implied[~deserted], rtol=1e-12)
     for name in hidden:
         error = (filled[name] - truth[name])[gaps[name]].abs().mean()
         assert error <= 0.5 * (given[name].median() - truth[name])[gaps[name]].abs().mean()
@@ -131,7 +140,40 @@ def test_chained_fills_cope_with_empty_and_constant_measures(panel):
     filled = chained.chained_impute(table)
     assert filled.drop("qtd_imputados").dtypes == table.dtypes
     assert_rows(filled.select("indice_gini", "pib_per_capita").distinct(), [(0.1, None)])
-    assert np.isfinite(filled.select(*MEASURES).drop("pib_per_capita").toPandas()).all(axis=None)
+    assert_filled(filled.toPandas().assign(pib_per_capita=1.0))
+
+
+def test_a_fit_that_has_not_settled_is_an_error(panel, monkeypatch):
+    for model, fit in [(chained, chained.chained_impute), (clusters, clusters.municipality_types)]:
+        monkeypatch.setattr(model, "MAX_ITERATIONS", 1)
+        with pytest.raises(ArithmeticError, match="still changed"):
+            fit(panel)
+
+
+def test_the_forecast_learns_growth_from_years_before_the_last(frame):
+    # A made-up series that grows by 2% a month. Its last twelve months hold a single amount.
+    months = [*range(30), 53]
+    rows = [("a", 2020 + n // 12, n % 12 + 1, None, None, "x", None, 100 * 1.02**n) for n in months]
+    paid = frame([(*row, None, None) for row in rows], ddl(PAYMENT_TYPES))
+    sources = {name: paid if name == "bpc" else paid.limit(0) for name in PROGRAMMES}
+    predicted = forecast.spending_forecast(sources).orderBy("mes").toPandas().valor_previsto
+    np.testing.assert_allclose(predicted, 100 * 1.02 ** np.arange(54, 60))
+
+
+def test_an_exit_profile_covers_the_whole_history(frame):
+    # Made-up payments: one long ago, and two for the same month.
+    months = [(2015, 1), (2023, 12), (2023, 12), (2024, 1), (2024, 6)]
+    schema = "ano long, mes long, beneficiario_id string, cpf_favorecido string, valor_pago double"
+    profiles = exit_risk.profiles(frame([(*month, "x", "x", 1.0) for month in months], schema))
+    assert_rows(
+        profiles.select("tenure", "paid_ever", "paid_3", "left"),
+        [
+            (1, 1.0, 1 / 3, True),
+            (108, 2 / 108, 1 / 3, False),
+            (109, 3 / 109, 2 / 3, True),
+            (114, 4 / 114, 1 / 3, True),
+        ],
+    )
 
 
 @pytest.mark.parametrize(

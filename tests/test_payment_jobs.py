@@ -1,50 +1,55 @@
-"""Loading deliveries and upserting monthly benefits. The payments here are made up."""
+"""Storing rejects and upserting monthly benefits. The payments here are made up."""
 
-from datetime import UTC, datetime
+import re
+from datetime import UTC, date, datetime
 
 import pytest
 
+from munipanel.functions.periods import lookback
 from munipanel.jobs import payments as jobs
-from munipanel.sources.schemas import PAYMENT_TYPES, PROGRAMMES, ddl
-from munipanel.sources.tables import StoredTable, read_table
-from tests.compare import assert_rows
+from munipanel.jobs.running_totals import without_bookkeeping
+from munipanel.plans import benefits, payments
+from munipanel.queries.inputs import payment_sources
+from munipanel.sources import batches
+from munipanel.sources.named import read_table
+from munipanel.sources.schemas import OLD_ALLOWANCE, PAYMENT_TYPES, PROGRAMMES, ddl
+from munipanel.sources.scratch import Stage
+from tests.compare import assert_rows, plan_of
 
-HEADER = ",".join(PAYMENT_TYPES)
 THEN, NOW = datetime(2024, 12, 31, tzinfo=UTC), datetime(2025, 1, 15, tzinfo=UTC)
 
+OLD = [("a", 2020, 1, "x", 1.0), ("b", 2020, 1, "x", 2.0), ("a", 2**40, 2, "x", 4.0)]
+BATCH = [
+    ("a", 2020, 1, "x", 8.0),
+    ("a", 2020, 1, "y", None),
+    ("c", 2025, 1, "x", None),
+    ("a", -7, 2, "x", 16.0),
+]
+AFTER_BATCH = [
+    ("a", 2020, 1, 2, 9, NOW),
+    ("b", 2020, 1, 1, 2, THEN),
+    ("a", 2**40, 2, 1, 4, THEN),
+    ("c", 2025, 1, 1, None, NOW),
+    ("a", -7, 2, 1, 16, NOW),
+]
 
-@pytest.fixture
-def targets(spark, tmp_path):
-    return StoredTable(spark, f"{tmp_path}/accepted"), StoredTable(spark, f"{tmp_path}/quarantine")
-
-
-def deliver(folder, lines, line_end="\n") -> str:
-    path = folder / "delivery.csv"
-    path.write_bytes("".join(line + line_end for line in lines).encode())
-    return str(path)
 
+@pytest.fixture
+def sources(frame):
+    def make(paid):
+        rows = [(*key, None, None, who, None, amount, None, None) for *key, who, amount in paid]
+        return {name: frame(rows * (name == "bpc"), ddl(PAYMENT_TYPES)) for name in PROGRAMMES}
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_unreadable_rows_are_quarantined_in_their_original_text(tmp_path, targets, line_end):
-    lines = [HEADER, '007, 2021 ,13, ,,01, 2 ,1.5,AA,"A\nB"', '008,n/a,1,2021,1,,,"1,5",,C']
-    jobs.ingest_csv(deliver(tmp_path, lines, line_end), *targets, line_end)
-    accepted, quarantine = (table.read() for table in targets)
-    assert_rows(accepted, [("007", 2021, 13, None, None, "01", " 2 ", 1.5, "AA", "A\nB")])
-    assert_rows(quarantine, [("008", "n/a", "1", "2021", "1", None, None, "1,5", None, "C")])
+    return make
 
 
-@pytest.mark.parametrize(
-    "lines",
-    [
-        [HEADER.replace("cpf", "other"), "1,2021,1,2021,1,1,1,1,AA,A"],
-        [HEADER.removesuffix(",nome_favorecido"), "1,2021,1,2021,1,1,1,1,AA"],
-        [HEADER, "1,2021,1"],
-    ],
-)
-def test_a_file_of_another_shape_fails_the_whole_load(tmp_path, targets, lines):
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        jobs.ingest_csv(deliver(tmp_path, lines), *targets)
-    assert not any(table.exists() for table in targets)
+@pytest.fixture
+def table(spark, sources, tmp_path):
+    """The monthly table of the old payments, whose files are gone by the time it is used."""
+    stored, old = jobs.monthly_table(spark, str(tmp_path)), sources(OLD)
+    with Stage(old["bpc"]) as files:
+        jobs.store_monthly(old | {"bpc": files.rows}, stored, THEN)
+    return stored
 
 
 def test_rejected_payments_are_stored_raw_with_their_reason(spark, worked, tmp_path):
@@ -62,24 +67,38 @@ def test_rejected_payments_are_stored_raw_with_their_reason(spark, worked, tmp_p
     )
 
 
-def test_a_batch_recomputes_the_keys_it_touches_and_no_others(spark, frame, tmp_path):
-    def sources(payments):
-        rows = [(*key, None, None, who, None, amount, None, None) for *key, who, amount in payments]
-        paid = frame(rows, ddl(PAYMENT_TYPES))
-        return {name: paid if name == "bpc" else paid.limit(0) for name in PROGRAMMES}
-
-    old = [("a", 2020, 1, "x", 1.0), ("b", 2020, 1, "x", 2.0), ("a", 2**40, 2, "x", 4.0)]
-    batch = [("a", 2020, 1, "x", 8.0), ("a", 2020, 1, "y", None), ("c", 2025, 1, "x", 16.0)]
-    table = jobs.monthly_table(spark, str(tmp_path))
-    jobs.store_monthly(sources(old), table, THEN)
-    for applied in (batch, batch, []):
-        jobs.apply_batch(sources(old + batch), sources(applied), table, NOW)
-        assert_rows(
-            table.read(),
-            [
-                ("a", 2020, 1, 2, 9, NOW),
-                ("b", 2020, 1, 1, 2, THEN),
-                ("a", 2**40, 2, 1, 4, THEN),
-                ("c", 2025, 1, 1, 16, NOW),
-            ],
-        )
+def test_a_batch_corrects_the_keys_it_touches_once_and_no_others(sources, table):
+    for number, applied in [(1, BATCH), (1, BATCH), (2, [])]:
+        jobs.apply_batch(sources(applied), number, table, NOW)
+        assert_rows(without_bookkeeping(table.read()), AFTER_BATCH)
+    assert len(table.partitions()) == 3
+    with pytest.raises(ValueError, match="too low"):
+        jobs.apply_batch(sources(BATCH), 0, table, NOW)
+
+
+def test_a_batch_stopped_between_its_two_writes_can_be_run_again(sources, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(batches.BatchedTable, "append", lambda *_: 1 / 0)
+        jobs.apply_batch(sources(BATCH), 1, table, NOW)
+    jobs.apply_batch(sources(BATCH), 1, table, NOW)
+    jobs.apply_batch(sources([("a", 2020, 1, "y", None)]), 2, table, NOW)
+    assert_rows(without_bookkeeping(table.read()), AFTER_BATCH)
+
+
+def test_merging_the_summary_keeps_the_counts_exact(sources, table, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    later = [[("a", 2020, 1 + n % 2, "y", 1.0), ("a", 2**40, n, "x", 1.0)] for n in (1, 2, 3, 4)]
+    for number, batch in enumerate(later, start=1):
+        jobs.apply_batch(sources(batch), number, table)
+    expected = benefits.monthly(payments.valid(sources(sum(later, OLD))))
+    assert_rows(table.read().select(*expected.columns), expected)
+
+
+def test_a_partitioned_copy_gives_the_same_payments_from_fewer_files(spark, awkward_dir, tmp_path):
+    raw = payment_sources(spark, awkward_dir)
+    jobs.store_by_period(raw[OLD_ALLOWANCE], f"{tmp_path}/copy")
+    copy = {OLD_ALLOWANCE: spark.read.parquet(f"{tmp_path}/copy")}
+    window = lookback(date(2025, 1, 15), 12).contains
+    from_copy, from_raw = (payments.valid(each, window, [OLD_ALLOWANCE]) for each in (copy, raw))
+    assert_rows(from_copy, from_raw)
+    assert re.search(r"PartitionFilters: \[[^\]]*ano_referencia#\d+ >= 2024", plan_of(from_copy))

@@ -8,6 +8,7 @@ from munipanel.functions.periods import ALL_MONTHS
 from munipanel.jobs import clean, refresh
 from munipanel.jobs.export import export_features, read_export
 from munipanel.plans import features
+from munipanel.sources.named import read_table
 from munipanel.sources.tables import MissingTableError, StoredTable
 from tests.compare import assert_rows
 from tests.samples import WORKED_FEATURES
@@ -133,3 +134,15 @@ def test_rows_with_invalid_keys_shape_the_medians_and_are_then_dropped(frame, ab
     source = [row("a", 12, 1.0), row("", 12, None), row("c", 13, 9.0), row(None, 12, 9.0)]
     clean.publish_clean(frame(source, features.SCHEMA), absent)
     assert_rows(absent.read(), [row("a", 12, 1.0), row("", 12, 9.0)])
+
+
+def test_a_full_run_stores_its_three_audits_and_closes_the_gaps(spark, worked, table, absent):
+    gaps = clean.build_audit_clean(worked, table, absent, NOW)
+    holed = ["valor_pago", "pib_per_capita", "indice_gini", features.RATE, "taxa_alfabetizacao"]
+    nulls = {name: int(name in holed) for name in features.COLUMNS}
+    assert_rows(gaps, [(name, 3, count, 0, count, 0) for name, count in nulls.items()])
+
+    missing = [(name, count, 3, 33.33 * count) for name, count in nulls.items()]
+    reports = {"missing": missing, "nulls": [row for row in missing if row[1]], "blanks": []}
+    for name, rows in reports.items():
+        assert_rows(read_table(spark, f"{clean.audit_folder(table)}/{name}"), rows)

@@ -1,27 +1,33 @@
 """Each stream ends with its batch result, whatever the order of arrival, batches and restarts."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from munipanel.jobs.running_totals import without_bookkeeping
 from munipanel.queries.statements import statement
 from munipanel.session import session_settings
 from munipanel.sources.catalog import Catalog
+from munipanel.sources.named import read_table
 from munipanel.sources.schemas import ARRIVING_SCHEMAS, PROGRAMMES
-from munipanel.sources.tables import StoredTable, read_table
 from munipanel.streaming import employment, features, payments
 from munipanel.streaming.runner import STATE_DEFAULTS, StreamSettings, await_all
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
 
 PARTS = 3
+YEAR_SECONDS = 366 * 24 * 3600
 
 
 class Inbox:
-    """A source folder in which the awkward tables arrive in shuffled parts."""
+    """A source folder in which the awkward tables arrive in shuffled parts.
+
+    Each part's files are stamped a year before those of the part before, as if they had been moved.
+    """
 
     def __init__(self, spark, folder: Path) -> None:
         self.tables = samples.awkward_tables()
@@ -39,17 +45,26 @@ class Inbox:
             for part in parts:
                 path = self.folder / f"{name}.parquet" / f"{part}.parquet"
                 pq.write_table(table.take(order[part::PARTS]), path)
+                os.utime(path, (time.time() - part * YEAR_SECONDS,) * 2)
 
-    def run(self, job) -> None:
+    def run(self, job) -> list:
         settings = StreamSettings(self.checkpoint, files_per_batch=1, state_partitions=2)
-        await_all(job(self.catalog, self.result, settings))
+        streams = job(self.catalog, self.result, settings)
+        await_all(streams)
+        return streams
 
     def replay(self, job) -> str:
-        """Run one batch, stop, and resume for two more."""
-        self.deliver(0)
-        self.run(job)
-        self.deliver(1, 2)
-        self.run(job)
+        """Run two batches, lose the last one's commit as a crash after its write would, resume."""
+        for part in (0, 1):
+            self.deliver(part)
+            self.run(job)
+        commits = list(Path(self.checkpoint).glob("*/commits/*1*"))
+        assert commits
+        for commit in commits:
+            commit.unlink()
+        self.deliver(2)
+        for stream in self.run(job):
+            assert [batch.batchId for batch in stream.recentProgress][:2] == [1, 2]
         return self.result
 
 
@@ -78,16 +93,16 @@ def test_ingest_spreads_a_large_month_over_several_tasks(spark, inbox):
     inbox.deliver(*range(PARTS))
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
         await_all(payments.ingest(inbox.catalog, inbox.result, StreamSettings(inbox.checkpoint)))
-    assert len(list(Path(inbox.result).glob("valid/ano=2023/mes=12/*.parquet"))) > 1
+    assert len(list(Path(inbox.result).glob("valid/data_referencia=2023-12-01/*.parquet"))) > 1
 
 
 def test_monthly_benefits(spark, inbox, awkward_dir):
-    stored = read_table(spark, inbox.replay(payments.monthly_benefits))
+    stored = without_bookkeeping(read_table(spark, inbox.replay(payments.monthly_benefits)))
     assert_matches_sql(stored, selected("* EXCLUDE (populacao)", "benefits_with_rate"), awkward_dir)
 
 
 def test_register(spark, inbox, awkward_dir):
-    stored = read_table(spark, inbox.replay(payments.register))
+    stored = payments.registered(spark, inbox.replay(payments.register))
     assert_matches_sql(stored, statement("beneficiary_register"), awkward_dir)
 
 
@@ -107,21 +122,32 @@ def test_running_audit_starts_from_zeros(spark, inbox, awkward_dir):
     assert_matches_sql(stored, selected(columns, "source_gaps", "tabela = 'caged'"), awkward_dir)
 
 
-def test_a_batch_replayed_after_its_write_counts_once(spark, inbox, awkward_dir, monkeypatch):
-    upsert = StoredTable.upsert
+def test_adjusted_jobs(spark, inbox, awkward_dir):
+    stored = without_bookkeeping(read_table(spark, inbox.replay(employment.adjusted_jobs)))
+    assert_matches_sql(stored, ADJUSTED_JOBS, awkward_dir)
 
-    def upsert_and_die(table, rows):
-        upsert(table, rows)
-        raise InterruptedError("stopped before the batch was committed")
 
+def test_benefits_read_each_file_once_and_refuse_a_new_checkpoint(inbox):
     inbox.deliver(0)
-    inbox.run(employment.adjusted_jobs)
-    inbox.deliver(1, 2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(StoredTable, "upsert", upsert_and_die)
-        inbox.run(employment.adjusted_jobs)
-    inbox.run(employment.adjusted_jobs)
-    assert_matches_sql(read_table(spark, inbox.result), ADJUSTED_JOBS, awkward_dir)
+    (stream,) = inbox.run(payments.monthly_benefits)
+    delivered = sum(len(inbox.tables[name][::PARTS]) for name in PROGRAMMES)
+    assert 0 < sum(batch.numInputRows for batch in stream.recentProgress) <= delivered
+    assert not stream.recentProgress[0].stateOperators
+
+    inbox.checkpoint += "-new"
+    with pytest.raises(ValueError, match="was not filled from"):
+        inbox.run(payments.monthly_benefits)
+
+
+def test_a_small_batch_writes_only_the_people_it_changes(inbox):
+    inbox.deliver(0)
+    inbox.run(payments.register)
+    before = set(Path(inbox.result).rglob("*.parquet"))
+    pq.write_table(inbox.tables["bpc"].slice(0, 5), inbox.folder / "bpc.parquet" / "small.parquet")
+    inbox.run(payments.register)
+    added = set(Path(inbox.result).rglob("*.parquet")) - before
+    stored, written = (sum(pq.read_metadata(f).num_rows for f in each) for each in (before, added))
+    assert 0 < written <= 5 < stored
 
 
 def test_a_stream_leaves_the_session_settings_alone(spark, inbox):

@@ -1,19 +1,20 @@
 from datetime import date
-from itertools import pairwise
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from munipanel.session import session_settings
+from munipanel.sources.named import read_table
 from munipanel.sources.tables import (
+    ForeignDataError,
     Layout,
     MissingTableError,
     RepeatedKeyError,
     StoredTable,
-    read_table,
 )
 from tests.compare import assert_rows
 
@@ -70,8 +71,17 @@ def test_a_refused_or_empty_upsert_writes_nothing(table, frame, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
-def test_replace_dates_touches_only_its_range(table, frame):
-    table.replace_dates(frame([("c", MAR, 4.0), ("outside", JAN, 0.0)], SCHEMA), FEB, MAR)
+def test_a_place_that_holds_other_data_is_refused(spark, table, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/plain")
+    (tmp_path / "file").write_text("someone else's")
+    for name in ("plain", "file"):
+        with pytest.raises(ForeignDataError):
+            StoredTable(spark, f"{tmp_path}/{name}", LAYOUT).replace(table.read())
+    assert read_table(spark, f"{tmp_path}/plain").columns == ["id"]
+
+
+def test_replacing_partitions_leaves_the_others_alone(table, frame):
+    table.replace_partitions(frame([("c", MAR, 4.0)], SCHEMA), lambda at: at["day"] >= str(FEB))
     assert_rows(table.read(), [("a", JAN, 1.0), ("b", JAN, 2.0), ("c", MAR, 4.0)])
 
 
@@ -97,16 +107,18 @@ def test_unused_folders_are_the_replaced_ones(table, frame):
     assert not any(load in path for load in loads for path in table.read().inputFiles())
 
 
-def test_a_large_date_is_split_into_sorted_files_of_disjoint_ranges(spark, table):
-    rows = spark.range(5000).select(F.md5(F.col("id").cast("string")), F.lit(JAN), F.lit(1.0))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def test_a_large_date_is_computed_once_and_split_into_sorted_files(spark, table):
+    seen = Observation()
+    source = spark.range(5000, numPartitions=8).observe(seen, F.count("*").alias("rows"))
+    rows = source.select(F.md5(F.col("id").cast("string")), F.lit(JAN), F.lit(1.0))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k"}):
         table.replace(rows.toDF("code", "day", "amount"))
     files = sorted(
         pq.ParquetFile(urlparse(path).path).read()["code"].to_pylist()
         for path in table.read().inputFiles()
     )
     assert len(files) > 1 and all(codes == sorted(codes) for codes in files)
-    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+    assert seen.get["rows"] == sum(map(len, files)) == 5000
 
 
 def test_any_table_is_found_by_name(spark, table, tmp_path):
