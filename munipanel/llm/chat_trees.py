@@ -7,38 +7,54 @@ would see that conversation alone.
 Sorting conversations by their turns is a depth-first walk of the forest. So Spark sorts them in
 ranges, and each task merges a conversation with the one before it. An opening that millions share
 is thereby spread over many tasks and trees, and costs one repetition for each tree.
+
+A conversation of more turns than any model could attend to is first cut into sections, which are
+then treated as conversations. So no task ever gathers more than a section.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.llm.chat_template import ASSISTANT, VOCABULARY, ChatTokenizer, parse, unescape
-from munipanel.llm.tasks import Batches, arrow_row_type, batched, share
+from munipanel.llm.tasks import Batches, arrow_row_type, batched, map_batches, share
+from munipanel.operators.frames import stack
+from munipanel.operators.joins import Lookup
 
 MAX_TOKENS = 16_384
 MAX_CONVERSATIONS = 1024
 
-TREE_SCHEMA = """
+# A section has at most two to this power of turns.
+SECTION_BITS = 10
+
+# Sections sort in the order of their turns.
+_SECTION = "struct<block: long, part: int>"
+
+TREE_SCHEMA = f"""
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, ancestors: array<struct<start: int, end: int>>, n_conversations: int
     >>,
-    conversations array<struct<conv_id: long, last_node: int>>
+    conversations array<struct<conv_id: long, section: {_SECTION}, last_node: int>>
 """
-CONVERSATION_SCHEMA = """
-    conv_id long, formatted string, turns array<struct<role: string, text: string>>,
-    loss_text string
+CONVERSATION_SCHEMA = f"""
+    conv_id long, section {_SECTION}, formatted string,
+    turns array<struct<role: string, text: string>>, loss_text string
 """
 
 _TOKENS_PER_BATCH = 2**19
+_DIGESTS_PER_BATCH = 2**13
 
 Turn = tuple[str, str]
 Interval = tuple[int, int]
+Member = tuple[int, dict]
 
 
 @dataclass
@@ -71,7 +87,7 @@ class _Tree:
 
     def __init__(self) -> None:
         self.tokens = 0
-        self.conversations: list[tuple[int, int]] = []
+        self.conversations: list[tuple[int, dict, int]] = []
         self._nodes: list[_Node] = []
         self._path: list[_Node] = []
 
@@ -79,7 +95,7 @@ class _Tree:
         agree = [node.turn == turn for node, turn in zip(self._path, turns, strict=False)]
         return [*agree, False].index(False)
 
-    def add(self, conv_id: int, shared: int, rest: list[tuple[Turn, list, slice]]) -> None:
+    def add(self, member: Member, shared: int, rest: list[tuple[Turn, list, slice]]) -> None:
         del self._path[shared:]
         for turn, ids, text in rest:
             loss_mask = np.zeros(len(ids), dtype=bool)
@@ -99,7 +115,7 @@ class _Tree:
             self.tokens = node.end
         for node in self._path:
             node.n_conversations += 1
-        self.conversations.append((conv_id, self._path[-1].number))
+        self.conversations.append((*member, self._path[-1].number))
 
     def row(self) -> tuple:
         nodes = self._nodes
@@ -122,11 +138,12 @@ def prefix_trees(
     loss_mask: true for the tokens of the assistant's texts, without their marks.
     nodes: a turn's tokens from ``start`` up to ``end``. They attend to the ``ancestors`` intervals
         and to the earlier tokens of the turn. ``n_conversations`` is the weight of their loss.
-    conversations: each member's ``conv_id``, and the number of the node that it ends with.
+    conversations: each member's ``conv_id`` and ``section``, and the node that it ends with.
 
-    Every conversation is in exactly one tree, whole. A tree holds at most ``MAX_CONVERSATIONS``,
-    and exceeds ``max_tokens`` only if a single conversation does. Where trees part may vary with
-    the partitioning; what they hold for a conversation doesn't.
+    Turns numbered 0 to 1023 are one section, the next 1,024 another, and so on; unnumbered turns
+    make the last. Every section is in exactly one tree, whole. A tree has at most
+    ``MAX_CONVERSATIONS`` members, and exceeds ``max_tokens`` only if a single member does. Where
+    trees part may vary with the partitioning; what they hold for a conversation doesn't.
 
     Rows go by ``turn``, null last, then by role and text. A null role or text is an empty one, and
     repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation and are
@@ -137,24 +154,24 @@ def prefix_trees(
 
     def merge(batches: Batches) -> Batches:
         conversations = (
-            (conv_id.as_py(), [(turn["role"], turn["text"]) for turn in said.as_py()])
+            ((conv_id, section), [(turn["role"], turn["text"]) for turn in said])
             for batch in batches
-            for conv_id, said in zip(batch["conv_id"], batch["turns"], strict=True)
+            for conv_id, section, said in zip(*batch.to_pydict().values(), strict=True)
         )
         trees = _grow(conversations, tokenizer.value, max_tokens)
         rows = ((tree.row(), tree.tokens) for tree in trees)
         yield from batched(rows, row_type, _TOKENS_PER_BATCH)
 
-    order = ["path", "conv_id"]
-    in_order = _conversations(turns).repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.select("conv_id", "turns").mapInArrow(merge, TREE_SCHEMA)
+    order = ["path", "conv_id", "section"]
+    in_order = _sections(turns).repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_batches(in_order.drop("path"), merge, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
-    """One row per conversation of ``prefix_trees``, decoded from what its last turn attends to.
+    """One row per member of ``prefix_trees``, decoded from what its last turn attends to.
 
-    Gives ``conv_id``, the ``formatted`` text, its ``turns`` parsed back, and the unescaped
-    ``loss_text`` under the mask.
+    Gives ``conv_id``, ``section``, the ``formatted`` text, its ``turns`` parsed back, and the
+    unescaped ``loss_text`` under the mask.
     """
     tokenizer = share(trees.sparkSession, ChatTokenizer(vocabulary))
     row_type = arrow_row_type(CONVERSATION_SCHEMA)
@@ -168,7 +185,8 @@ def read_conversations(trees: DataFrame, vocabulary: str = VOCABULARY) -> DataFr
             seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
             formatted = decode(ids[seen].tolist())
             loss_text = unescape(decode(ids[seen][loss_mask[seen]].tolist()))
-            yield (member["conv_id"], formatted, parse(formatted), loss_text), len(seen)
+            row = member["conv_id"], member["section"], formatted, parse(formatted), loss_text
+            yield row, len(seen)
 
     def unfold(batches: Batches) -> Batches:
         each_tree = (tree for batch in batches for tree in batch.to_struct_array())
@@ -176,29 +194,85 @@ def read_conversations(trees: DataFrame, vocabulary: str = VOCABULARY) -> DataFr
         yield from batched(rows, row_type, _TOKENS_PER_BATCH)
 
     needed = trees.select("input_ids", "loss_mask", "nodes", "conversations")
-    return needed.mapInArrow(unfold, CONVERSATION_SCHEMA)
+    return map_batches(needed, unfold, CONVERSATION_SCHEMA)
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
-    """One row per ``conv_id``, with its ``turns`` in order and their hashes as its ``path``."""
+def digests(trees: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
+    """One row per ``conv_id`` of stored ``prefix_trees``, to compare with the source without texts.
+
+    n_turns, turns_sha256: its turns, and the digest of each one's role and text on two lines.
+    loss_chars, loss_sha256: the length and digest of its ``loss_text``.
+    formatted_chars: the length of its formatted text.
+
+    A digest can only be taken in order, so the sections of a divided conversation stream through
+    one task. Other conversations aren't shuffled.
+    """
+    schema = """
+        conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+        formatted_chars long
+    """
+    row_type = arrow_row_type(schema)
+
+    def digest(conv_id: int, own: Iterable[dict]) -> tuple:
+        listed, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        for section in own:
+            for turn in section["turns"]:
+                listed.update(f"{turn['role']}\n{turn['text']}\n".encode())
+            loss.update(section["loss_text"].encode())
+            n_turns += len(section["turns"])
+            loss_chars += len(section["loss_text"])
+            chars += section["formatted"]
+        return conv_id, n_turns, listed.hexdigest(), loss_chars, loss.hexdigest(), chars
+
+    def digest_each(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        digested = ((digest(*group), 1) for group in groupby(rows, itemgetter("conv_id")))
+        yield from batched(digested, row_type, _DIGESTS_PER_BATCH)
+
+    sections = read_conversations(trees, vocabulary).withColumn("formatted", F.length("formatted"))
+    counts = trees.select(F.explode("conversations.conv_id").alias("conv_id")).groupBy("conv_id")
+    divided, parts = Lookup(counts.count().where(F.col("count") > 1), "conv_id"), [sections]
+    if divided.count:
+        together = divided.join(sections, "semi").repartition("conv_id")
+        parts = [divided.join(sections, "anti"), together.sortWithinPartitions("conv_id", "section")]
+    return stack(map_batches(part, digest_each, schema) for part in parts)
+
+
+def _sections(turns: DataFrame) -> DataFrame:
+    """Per ``conv_id`` and ``section``: its ``turns`` in order, and their hashes as its ``path``.
+
+    Blocks of turn numbers spread a long conversation over tasks. Where numbers repeat a block can
+    still be too long, so it is cut into parts by the rank of its rows, in the same shuffle.
+    """
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    ranked = F.struct(F.isnull("turn"), "turn", F.struct(*said).alias("said"))
-    return (
+    block = F.shiftright(F.col("turn").cast("long"), SECTION_BITS)
+    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "said")
+    ranked = (
         turns.where(F.col("conv_id").isNotNull())
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(ranked))["said"].alias("turns"))
+        .select(
+            F.col("conv_id").cast("long"),
+            F.coalesce(block, F.lit(2**63 - 1)).alias("block"),
+            "turn",
+            F.struct(*said).alias("said"),
+        )
+        .withColumn("rank", F.row_number().over(in_block) - 1)
+    )
+    return (
+        ranked.groupBy("conv_id", "block", F.shiftright("rank", SECTION_BITS).alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "said")))["said"].alias("turns"))
+        .select("conv_id", F.struct("block", "part").alias("section"), "turns")
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
     )
 
 
 def _grow(
-    conversations: Iterable[tuple[int, list[Turn]]], tokenizer: ChatTokenizer, max_tokens: int
+    conversations: Iterable[tuple[Member, list[Turn]]], tokenizer: ChatTokenizer, max_tokens: int
 ) -> Iterator[_Tree]:
     def encoded(turns: list[Turn]) -> list[tuple[Turn, list, slice]]:
         return [(turn, *tokenizer.encode_turn(*turn)) for turn in turns]
 
     tree = _Tree()
-    for conv_id, turns in conversations:
+    for member, turns in conversations:
         shared = tree.shared_turns(turns)
         rest = encoded(turns[shared:])
         overflows = rest and tree.tokens + sum(len(ids) for _, ids, _ in rest) > max_tokens
@@ -206,6 +280,6 @@ def _grow(
             if tree.conversations:
                 yield tree
             tree, shared, rest = _Tree(), 0, encoded(turns[:shared]) + rest
-        tree.add(conv_id, shared, rest)
+        tree.add(member, shared, rest)
     if tree.conversations:
         yield tree

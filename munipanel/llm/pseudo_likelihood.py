@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import MEGABYTE, Batches, in_slices, sum_vectors, text_bytes
+from munipanel.llm.tasks import MEGABYTE, Batches, in_slices, map_batches, sum_vectors, text_bytes
 from munipanel.llm.window_network import Shape, WindowNetwork
 from munipanel.sources.scratch import Stage
 
@@ -94,7 +94,7 @@ def build_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
             words, counts = pc.value_counts(_words(batch["text"])[0]).flatten()
             yield pa.record_batch({"word": words, "bucket": _buckets(words, buckets), "n": counts})
 
-    partial = docs.select(text_bytes()).mapInArrow(count, "word binary, bucket long, n long")
+    partial = map_batches(docs.select(text_bytes()), count, "word binary, bucket long, n long")
     with Stage(partial.groupBy("word", "bucket").agg(F.sum("n").alias("n"))) as counted:
         listed = counted.rows.orderBy(F.desc("n"), "word").limit(tokens - buckets - 1).collect()
         totals = counted.rows.groupBy("bucket").agg(F.sum("n"), F.count("*")).collect()
@@ -144,7 +144,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], windows.lengths, sums], ["doc_id", "n", "sum"])
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    return texts.mapInArrow(sum_up, "doc_id long, n long, sum double").select(
+    return map_batches(texts, sum_up, "doc_id long, n long, sum double").select(
         "doc_id",
         F.col("n").alias("n_tokens"),
         F.col("sum").alias("pseudo_log_likelihood"),

@@ -140,16 +140,7 @@ def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Store conversations as prefix trees, read each back, and digest its turns and loss text."""
-    trees, end = materialize(chat_trees.prefix_trees(turns)), F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    return chat_trees.read_conversations(trees).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return chat_trees.digests(materialize(chat_trees.prefix_trees(turns)))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ Batches = Iterator[pa.RecordBatch]
 
 MEGABYTE = 2**20
 
+# Spark's own limit is 64 MB a batch, and the JVM and the Python worker each hold two or three.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * MEGABYTE
+
 # The entries of a vector that are summed together, by one task.
 BLOCK_LENGTH = 256
 
@@ -36,6 +39,18 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most ``BATCH_BYTES`` at a time, unless the session sets a limit."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that may be large; see ``limit_batches``."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def text_bytes() -> Column:
     """``text`` as UTF-8; null gives no bytes. Unlike a string, bytes always reach a task."""
     return F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
@@ -130,7 +145,7 @@ def sum_vectors(
                 sums[name, start] = sums.get((name, start), 0) + np.frombuffer(block, "<i8")
         yield from as_batch(sums)
 
-    blocks = rows.mapInArrow(scatter, schema).repartition("name", "start")
+    blocks = map_batches(rows, scatter, schema).repartition("name", "start")
     joined: dict[str, bytearray] = {}
     for name, _, block in sorted(blocks.mapInArrow(add_up, schema).collect()):
         joined.setdefault(name, bytearray()).extend(block)

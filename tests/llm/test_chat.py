@@ -73,12 +73,12 @@ def test_each_path_reads_as_its_conversation_alone(
     monkeypatch.setattr(chat_trees, "MAX_CONVERSATIONS", max_conversations)
     conversations = branching()
     trees = chat_trees.prefix_trees(documents(as_rows(conversations), TURNS), max_tokens).collect()
-    assert sorted(n for tree in trees for n, _ in tree.conversations) == sorted(conversations)
+    assert sorted(n for tree in trees for n, *_ in tree.conversations) == sorted(conversations)
 
     for tree in trees:
         assert len(tree.input_ids) <= max_tokens and len(tree.conversations) <= max_conversations
         weights = [0] * len(tree.input_ids)
-        for conv_id, last in tree.conversations:
+        for conv_id, _, last in tree.conversations:
             spans = [*tree.nodes[last].ancestors, tree.nodes[last]]
             seen = [at for span in spans for at in range(span.start, span.end)]
             alone, learned = [], []
@@ -118,5 +118,19 @@ def test_odd_rows_are_read_back(documents):
     assert_rows(queries.chat_digests(turns).drop("formatted_chars"), expected)
 
 
+def test_an_endless_conversation_is_cut_into_sections_and_read_back_whole(documents, monkeypatch):
+    monkeypatch.setattr(chat_trees, "SECTION_BITS", 3)
+    long = [(("user", "assistant")[at % 2], prose(at, 5)) for at in range(50)]
+    conversations = {1: long, 2: long[:4], 3: [("assistant", "again")] * 20}
+    rows = as_rows({n: conversations[n] for n in (1, 2)}) + [(3, 0, "assistant", "again")] * 20
+    turns = documents(rows, TURNS)
+
+    sections = chat_trees.read_conversations(chat_trees.prefix_trees(turns))
+    in_order = sections.orderBy("conv_id", "section").collect()
+    assert [len(row.turns) for row in in_order] == [*[8] * 6, 2, 4, 8, 8, 4]
+    expected = [digests(*conversation) for conversation in conversations.items()]
+    assert_rows(queries.chat_digests(turns).drop("formatted_chars"), expected)
+
+
 def test_an_empty_table(documents):
     assert queries.chat_digests(documents([], TURNS)).isEmpty()
