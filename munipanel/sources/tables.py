@@ -176,18 +176,12 @@ class StoredTable:
         """A filter for the partitions that hold ``rows``, if any; checks their keys on the way."""
         columns = list(self.layout.partition_by)
         per_key = rows.groupBy(*dict.fromkeys([*columns, *self.layout.key])).count()
-        per_partition = per_key.groupBy(*columns).agg(F.max("count").alias("copies"))
-        partitions = per_partition.where(F.col("copies") > 0).collect()
-        if any(partition.copies > 1 for partition in partitions):
+        # Compared as text, which makes the round trip for any value; a date before 1000 doesn't.
+        spelled = F.struct(*columns).cast("string")
+        copies = dict(per_key.groupBy(spelled).agg(F.max("count")).collect())
+        if max(copies.values(), default=0) > 1:
             raise RepeatedKeyError(f"the rows for {self.path} repeat a key of {self.layout.key}")
-        if not partitions:
-            return None
-        types = dict(rows.dtypes)
-        values = [
-            F.struct(*(F.lit(partition[name]).cast(types[name]).alias(name) for name in columns))
-            for partition in partitions
-        ]
-        return F.struct(*columns).isin(values)
+        return spelled.isin(*copies) if copies else None
 
 
 def _values(partition: str) -> dict[str, str]:

@@ -61,6 +61,14 @@ def test_upsert_overwrites_even_with_nulls_inserts_and_never_deletes(table, fram
     assert february_files and february_files <= set(table.read().inputFiles())
 
 
+def test_upsert_reaches_the_earliest_date_and_no_date(table, frame):
+    table.upsert(frame([(code, day, 1.0) for code in "ab" for day in (date.min, None)], SCHEMA))
+    table.upsert(frame([("a", date.min, 2.0), ("c", None, 2.0)], SCHEMA))
+    early = [("a", date.min, 2.0), ("b", date.min, 1.0)]
+    undated = [("a", None, 1.0), ("b", None, 1.0), ("c", None, 2.0)]
+    assert_rows(table.read(), FIRST_ROWS + early + undated)
+
+
 def test_a_refused_or_empty_upsert_writes_nothing(table, frame, tmp_path):
     files = sorted(tmp_path.rglob("*"))
     with pytest.raises(RepeatedKeyError):
