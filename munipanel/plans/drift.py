@@ -69,6 +69,6 @@ def _distances(histogram: DataFrame, years: Lookup) -> DataFrame:
         .groupBy(*_KEY, "value")
         .agg(F.sum(step).alias("step"), F.max(now * before).cast("double").alias("whole"))
     )
-    gap = F.abs(F.col("before") + F.col("step")).cast("double") / F.col("whole")
+    gap = F.try_divide(F.abs(F.col("before") + F.col("step")).cast("double"), F.col("whole"))
     totals = running_total(steps, _KEY, ["value"], F.col("step"))
     return totals.groupBy(*_KEY).agg(F.max(gap).alias("distancia"))

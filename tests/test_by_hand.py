@@ -366,7 +366,7 @@ def test_each_rule_has_a_row_that_breaks_it_alone(feature_rows):
     counts = dict(zip(faults, range(2, 99), strict=False))
     broken = [faults[rule] for rule, count in counts.items() for _ in range(count)]
     on_the_edge = ("0000000", 2021, {"indice_gini": 1, "proficiencia_media": 0, "valor_pago": 0})
-    rows = [on_the_edge] * 2 + [(f"1{n:06d}", 2021, values) for n, values in enumerate(broken)]
+    rows = [on_the_edge] * 2 + [("1100015", 1900 + n, values) for n, values in enumerate(broken)]
     expected = [(rule, count, len(rows)) for rule, count in (counts | {"chave_repetida": 1}).items()]
     assert_rows(validation.violations(feature_rows(*rows)), expected)
 
