@@ -42,7 +42,7 @@ class Lookup(Stage):
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
 
-        is_hot = self._key_hash().isin(self._hot_hashes(rows))
+        is_hot = has_hot_key(rows, self._key_hash())
         # The task's number serves as the salt because, unlike a random one, it survives a retry.
         one_salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
         all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
@@ -55,10 +55,11 @@ class Lookup(Stage):
         schema = self.rows.schema
         return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self.key))
 
-    def _hot_hashes(self, rows: DataFrame) -> list[int]:
-        """The hashes of the hot keys, of which there are at most 2 / ``HOT_SHARE``."""
-        hashes = rows.select(self._key_hash().alias("hash"))
-        return [row.hash for row in frequent_values(hashes, [], "hash", HOT_SHARE).collect()]
+
+def has_hot_key(rows: DataFrame, key_hash: Column) -> Column:
+    """True for the keys that a sketch of ``rows`` finds hot; there are at most 2 / ``HOT_SHARE``."""
+    hot = frequent_values(rows.select(key_hash.alias("hash")), [], "hash", HOT_SHARE)
+    return key_hash.isin([row.hash for row in hot.collect()])
 
 
 def paired(left: DataFrame, right: DataFrame, *key: str) -> DataFrame:
