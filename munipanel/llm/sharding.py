@@ -73,7 +73,8 @@ def assign_shards(
 
     Equal texts share a shard, unless together they exceed a shard in any dimension; then their rows
     are placed one by one. A null text is an empty one. Repeated rows each get a slot, and an empty
-    table gives no rows. The result doesn't depend on how the input is partitioned.
+    table gives no rows. Unless the repeats of one row exceed a shard, the result doesn't depend on
+    how the input is partitioned.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
@@ -85,6 +86,7 @@ def assign_shards(
         F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
         F.lit(1).cast("long").alias("rows"),
         F.xxhash64(text_bytes()).alias("group"),
+        F.monotonically_increasing_id().alias("position"),
         *(columns.alias(name) for name, columns in carried.items()),
     )
     with Stage(measured) as stage:
@@ -118,10 +120,13 @@ def _largest_share(capacity: np.ndarray) -> Column:
 
 def _split_oversized(rows: DataFrame, capacity: np.ndarray) -> DataFrame:
     """Dissolve the groups that exceed a shard. There are fewer than three for each shard."""
-    oversized = _groups(rows).where(_largest_share(capacity) > 1).collect()
-    is_split = F.col("group").isin([row.group for row in oversized])
-    own_group = F.xxhash64("group", "doc_id")
-    return rows.withColumn("group", F.when(is_split, own_group).otherwise(F.col("group")))
+    for distinction in ("doc_id", "position"):
+        oversized = _groups(rows).where((F.col("rows") > 1) & (_largest_share(capacity) > 1))
+        if not (groups := [row.group for row in oversized.collect()]):
+            break
+        own_group = F.when(F.col("group").isin(groups), F.xxhash64("group", distinction))
+        rows = rows.withColumn("group", F.coalesce(own_group, "group"))
+    return rows.drop("position")
 
 
 def _placements(groups: DataFrame, capacity: np.ndarray, shards: int) -> DataFrame:

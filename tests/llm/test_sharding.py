@@ -56,6 +56,12 @@ def test_odd_and_repeated_rows_each_get_a_slot(documents, no_broadcasts):
     assert_rows([row[:3] for row in assigned], expected)
 
 
+def test_repeats_of_one_row_that_exceed_a_shard_are_dealt_out(documents):
+    rows = [*numbered(f"text {n}" for n in range(100, 300)), *[(7, "repeated"), (None, "unnamed!")] * 100]
+    shards = by_shard(sharding.assign_shards(documents(rows), 8).collect())
+    assert all(48 <= len(members) <= 52 for members in shards.values())
+
+
 def test_written_shards_hold_the_documents_whole(spark, documents, tmp_path):
     docs = documents(numbered([None, *(f"text {n % 20}" for n in range(30))]))
     sharding.write_shards(docs, 3, f"{tmp_path}/shards")
