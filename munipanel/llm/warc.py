@@ -1,8 +1,8 @@
 """Writing and reading web archives in the WARC 1.1 format (ISO 28500).
 
 Both directions go through Spark's own file sources. Archives can therefore lie in any store that
-Spark reaches, a task that is run again leaves no second copy, and a compressed archive of any size
-is read as a stream.
+Spark reaches, a task that is run again leaves no second copy, and an archive of any size is read as
+a stream.
 """
 
 import re
@@ -14,7 +14,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import MEGABYTE, Batches, arrow_row_type, batched
+from munipanel.llm.tasks import MEGABYTE, Batches, arrow_row_type, batched, map_batches
 from munipanel.operators.joins import Lookup
 
 # A revisit record is no smaller than a response with less payload than this.
@@ -75,21 +75,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Records are framed by their Content-Length, so a payload may itself look like a record. Bytes
     that don't form a whole record come back as the payload of a ``damaged`` row, and reading goes
-    on after them. An uncompressed file is read whole, as it can't safely be split.
+    on after them. Only a reader that starts at a file's beginning can tell where records begin,
+    so the splits of an uncompressed file are shuffled together again. No file is held whole.
     """
-    stretches = spark.read.text(path, lineSep=_MARK.decode(), pathGlobFilter="*.gz").select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("content")
-    )
-    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
+    in_order = ["path", "split", "number"]
+    plain = _stretches(spark, path, "*.warc").repartition("path").sortWithinPartitions(*in_order)
+    stretches = _stretches(spark, path, "*.gz").union(plain).select("path", "content")
     schema = "offset long, warc_headers string, http_headers string, payload binary, archive string"
     row_type = arrow_row_type(schema)
 
     def frame(batches: Batches) -> Batches:
         parts = (
-            (archive, part)
+            (archive, content.as_py())
             for batch in batches
             for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True)
-            for part in content.as_py().split(_MARK)
         )
         records = (
             ((offset, head, http_head, payload, archive), len(head) + len(payload))
@@ -98,7 +97,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         )
         yield from batched(records, row_type, 4 * MEGABYTE)
 
-    framed, head = stretches.union(whole).mapInArrow(frame, schema), F.col("warc_headers")
+    framed, head = map_batches(stretches, frame, schema), F.col("warc_headers")
     return framed.select(
         field(head, "WARC-Record-ID").alias("record_id"),
         F.coalesce(F.lower(field(head, "WARC-Type")), F.lit(DAMAGED)).alias("record_type"),
@@ -120,6 +119,16 @@ def _pattern(name: str) -> str:
     return rf"\n(?i:\Q{name}\E):[ \t]*([^\r\n]*\S)"
 
 
+def _stretches(spark: SparkSession, path: str, files: str) -> DataFrame:
+    """The ``content`` between every two ``_MARK`` of the files, with its place."""
+    return spark.read.text(path, lineSep=_MARK.decode(), pathGlobFilter=files).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").cast("binary").alias("content"),
+    )
+
+
 def _transactions(pages: DataFrame, date: str) -> DataFrame:
     """Each page's three records as one text, without the blank line after the last."""
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from munipanel.llm import captures, warc
+from munipanel.session import session_settings
 from tests.compare import assert_rows
 from tests.llm.texts import ODD_TEXTS
 
@@ -101,6 +102,14 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert_rows(found, 2 * [(len(b"".join(parts[:n])), *row) for n, row in enumerate(expected)])
 
 
+def test_an_uncompressed_archive_of_many_splits_is_framed_from_its_start(spark, tmp_path):
+    payloads = [b"%d" % n + response("imitated", b"x") * (n % 4) for n in range(60)]
+    (tmp_path / "large.warc").write_bytes(b"".join(response("a", payload) for payload in payloads))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
+        records = warc.read_records(spark, str(tmp_path)).select("offset", "payload").collect()
+    assert [payload for _, payload in sorted(records)] == payloads
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_links_are_followed_both_ways_and_across_files(spark, tmp_path, request, broadcasts):
     if not broadcasts:
