@@ -22,7 +22,8 @@ from munipanel.llm import (
     toxicity,
     warc,
 )
-from munipanel.llm.tasks import text_bytes
+from munipanel.llm.tasks import MEGABYTE, text_bytes
+from munipanel.sources.files import Location
 from munipanel.sources.scratch import materialize, scratch_folder
 
 SHARDS = 40
@@ -30,16 +31,21 @@ SHARDS = 40
 # DuckDB statements of the results that SQL can state, each named after its query.
 SQL_FOLDER = Path(__file__).with_name("sql")
 
+# A Parquet file up to this size is usually one row group, which only one task can read.
+_SPLIT_BYTES = 128 * MEGABYTE
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread_out(docs: DataFrame) -> DataFrame:
-    """A scan of documents, dealt over all cores if it has too few splits to keep them busy."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores, "doc_id")
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``; if it is only a few small files, dealt over all cores."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    files, table = len(docs.inputFiles()), Location(spark, data_dir) / "documents.parquet"
+    leaves_cores_idle = files < cores and table.size() <= files * _SPLIT_BYTES
+    return docs.repartition(cores, "doc_id") if leaves_cores_idle else docs
 
 
 def is_held_out() -> Column:
@@ -84,27 +90,27 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by prototypes learned from the documents not held out."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     guesses = language.identify(docs, language.learn_prototypes(docs.where(~is_held_out())))
     return guesses.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens, and its checksum."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     return packing.pack(docs, content=lambda ids: F.crc32(ids).alias("ids_crc32"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in forty shards of nearly equal bytes, tokens and rows."""
     checksum = F.crc32(text_bytes()).alias("text_crc32")
-    return sharding.assign_shards(_documents(spark, data_dir), SHARDS, carry=[checksum]).select(
+    return sharding.assign_shards(read_documents(spark, data_dir), SHARDS, carry=[checksum]).select(
         "doc_id",
         "size",
         "carried.text_crc32",
@@ -118,19 +124,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's masked pseudo-likelihood, under a model trained on all of them."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, with up to a tenth of its characters edited."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.contamination(_documents(spark, data_dir), benchmark)
+    return decontamination.contamination(read_documents(spark, data_dir), benchmark)
 
 
 def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, by a chain that predicts two kinds of abuse first."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
     chain = toxicity.train_chain(docs, labels, toxicity.split_by_lexicon("toxic"))
     return toxicity.classify(docs, chain).select(
@@ -143,9 +149,5 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return chat_trees.digests(materialize(chat_trees.prefix_trees(turns)))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_out(read_table(spark, data_dir, "documents"))
-
-
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.store_ledger(_documents(spark, data_dir), scratch_folder(spark, "ledger"))
+    return quality.store_ledger(read_documents(spark, data_dir), scratch_folder(spark, "ledger"))
