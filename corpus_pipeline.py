@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.llm import decontamination, language, packing, quality, simhash
-from munipanel.llm.queries import is_held_out, read_table, spread_out
+from munipanel.llm.queries import is_held_out, read_documents, read_table
 from munipanel.session import start_session
 from munipanel.sources.scratch import Stage
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents`` of a folder, and return what the last wrote."""
-    docs, written = spread_out(read_table(spark, sf_dir, "documents")), None
+    docs, written = read_documents(spark, sf_dir), None
     for _, apply in STAGES:
         consumed, written = written, Stage(apply(spark, docs, sf_dir))
         docs = written.rows
