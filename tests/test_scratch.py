@@ -6,10 +6,11 @@ from munipanel.sources import scratch
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
+    callers_own = spark.sparkContext.getCheckpointDir()
     stored = scratch.materialize(spark.range(3))
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert stored.inputFiles() and all(folder in path for path in stored.inputFiles())
-    assert spark.sparkContext.getCheckpointDir() is None
+    assert spark.sparkContext.getCheckpointDir() == callers_own
 
 
 def test_a_staged_result_removes_its_own_folder_and_nothing_else(spark, tmp_path, monkeypatch):
