@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import MEGABYTE, decoded, share, text_bytes
+from munipanel.llm.tasks import MEGABYTE, decoded, limit_batches, share, text_bytes
 from munipanel.operators.frames import stack
 from munipanel.operators.joins import Lookup
 from munipanel.operators.ranking import running_total
@@ -173,6 +173,7 @@ def _matchers(benchmark: DataFrame, error_rate: float) -> Iterator[Broadcast]:
     """A matcher for each block of ``BLOCK_BYTES``, plus at most one item; at least one block."""
     if not 0 <= error_rate <= 0.5:
         raise ValueError(f"the error rate must be from 0 to 0.5, not {error_rate}")
+    limit_batches(benchmark.sparkSession)
     items = benchmark.groupBy(text_bytes()).agg(F.min("item_id").cast("long").alias("item_id"))
     blocks = [items]
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0

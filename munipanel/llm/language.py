@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import MEGABYTE, Batches, decoded, in_slices, sum_vectors, text_bytes
+from munipanel.llm.tasks import (
+    MEGABYTE,
+    Batches,
+    decoded,
+    in_slices,
+    limit_batches,
+    sum_vectors,
+    text_bytes,
+)
 
 UNDETERMINED = "und"
 
@@ -143,6 +151,7 @@ def keep_identified(
 
 
 def _best_match(docs: DataFrame, prototypes: Prototypes) -> Column:
+    limit_batches(docs.sparkSession)
     languages = sorted(prototypes)
     matrix = docs.sparkSession.sparkContext.broadcast(np.array([*map(prototypes.get, languages)]))
     result = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})

@@ -22,6 +22,7 @@ from munipanel.llm.tasks import (
     arrow_row_type,
     batched,
     in_slices,
+    map_batches,
     share,
     text_bytes,
 )
@@ -99,10 +100,10 @@ def cut_into_pieces(
                 yield (doc_id, start, len(piece) // ID_BYTES, tokens, piece), len(piece)
 
     def cut(batches: Batches) -> Batches:
-        for batch in in_slices(batches, 8 * MEGABYTE):
+        for batch in in_slices(batches, 2 * MEGABYTE):
             yield from batched(pieces_of(batch), piece_type, 2 * MEGABYTE)
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(cut, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), text_bytes()), cut, schema)
 
 
 def pack(

@@ -20,7 +20,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import Batches, in_whole_runs, run_numbers, spans_of_weight, text_bytes
+from munipanel.llm.tasks import (
+    Batches,
+    in_whole_runs,
+    map_batches,
+    run_numbers,
+    spans_of_weight,
+    text_bytes,
+)
 from munipanel.operators.components import connected_components
 from munipanel.operators.frames import exact_column, stack
 from munipanel.operators.joins import Lookup
@@ -67,7 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield batch.select(["doc_id"]).append_column("fingerprint", pa.array(values, "int64"))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    return texts.mapInArrow(compute, "doc_id long, fingerprint long")
+    return map_batches(texts, compute, "doc_id long, fingerprint long")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 from array import array
 from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -10,15 +11,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from munipanel.llm.tasks import MEGABYTE, spans_of_weight
+from munipanel.llm.tasks import spans_of_weight
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Ids travel as unsigned 32-bit integers, little-endian, one after another.
 ID_BYTES = 4
 
-# The words and ids that a Python worker keeps from one batch to the next.
-CACHE_BYTES = 24 * MEGABYTE
+# The words that a Python worker keeps from one batch to the next, at 45 bytes each.
+CACHE_SLOTS = 2**20
+_SLOT_WORD_BYTES, _SLOT_ID_BYTES = 16, 7 * ID_BYTES
+
+# The golden section of 2 ** 64, which spreads similar keys evenly.
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BYTES_PER_CALL = 1024
 _SEPARATOR = b" \0 "
@@ -30,6 +35,34 @@ def vocabulary_path(name: str) -> Path:
     return Path(os.environ.get(FOLDER_VARIABLE, ""), name)
 
 
+class _WordCache:
+    """The ids of short words, in a table of fixed size where each word has one possible slot."""
+
+    def __init__(self, encode: Callable[[pa.BinaryArray], pa.BinaryArray]) -> None:
+        self._encode = encode
+        # Words are padded with spaces, so a new slot holds the empty word, which has no ids.
+        self._words = np.full((CACHE_SLOTS, _SLOT_WORD_BYTES), ord(" "), np.uint8).view(np.uint64)
+        self._ids = np.zeros((CACHE_SLOTS, _SLOT_ID_BYTES), np.uint8)
+        self._sizes = np.zeros(CACHE_SLOTS, np.uint8)
+
+    def ids(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each word. One that isn't in its slot is encoded, and takes the slot over."""
+        keys = _padded(words, _SLOT_WORD_BYTES).view(np.uint64)
+        mixed = keys[:, 0] * _HASH_MULTIPLIER + keys[:, 1]
+        slots = ((mixed ^ mixed >> 32) * _HASH_MULTIPLIER >> 32).astype(np.int64) % CACHE_SLOTS
+        is_short = _sizes(words) <= _SLOT_WORD_BYTES
+        known = is_short & (self._words.take(slots, axis=0) == keys).all(axis=1)
+        held = _unpadded(self._ids.take(slots, axis=0), self._sizes[slots])
+
+        new = self._encode(words.filter(~known))
+        fits = is_short[~known] & (_sizes(new) <= _SLOT_ID_BYTES)
+        taken, first = np.unique(slots[~known][fits], return_index=True)
+        stored = new.filter(fits).take(first)
+        self._words[taken] = keys[~known][fits][first]
+        self._ids[taken], self._sizes[taken] = _padded(stored, _SLOT_ID_BYTES), _sizes(stored)
+        return pc.replace_with_mask(held, ~known, new)
+
+
 class TextEncoder:
     """A ``tokenizers`` file as an object to broadcast, which remembers the words it has encoded.
 
@@ -42,7 +75,6 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(vocabulary_path(vocabulary)))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = self._ids = pa.array([], pa.binary())
         probe = _PROBE.encode()
         self._separator, whole, *words = self._encode_each([_SEPARATOR, probe, *probe.split()])
         self.by_words = bool(self._separator) and whole == b"".join(words)
@@ -51,18 +83,14 @@ class TextEncoder:
         """The ids of each UTF-8 text, with no special tokens added."""
         if not self.by_words:
             return _in_portions(self._encode_each, texts)
-        split, known = pc.ascii_split_whitespace(texts.view(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, split.values.view(pa.binary())]).dictionary_encode()
-        new_ids = _in_portions(self._encode_words, coded.dictionary[known:])
-        ids = pa.concat_arrays([self._ids, new_ids])
-
-        # Frequent words turn up first, so those are the ones to remember.
-        sizes = pc.binary_length(coded.dictionary).to_numpy() + pc.binary_length(ids).to_numpy()
-        kept = np.searchsorted(np.cumsum(sizes), CACHE_BYTES)
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._cache.ids(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
-        by_word = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[known:]))
-        return pc.binary_join(by_word, b"")
+    @cached_property
+    def _cache(self) -> _WordCache:
+        return _WordCache(partial(_in_portions, self._encode_words))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Words cost half as much as one text, which can be cut unless they hold the separator."""
@@ -81,6 +109,23 @@ class TextEncoder:
 
 
 def _in_portions(encode: Callable[[list], list], texts: pa.BinaryArray) -> pa.BinaryArray:
-    spans = spans_of_weight(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL)
+    spans = spans_of_weight(_sizes(texts), _BYTES_PER_CALL)
     portions = (np.asarray(texts[start:end]).tolist() for start, end in spans)
     return pa.chunked_array(map(encode, portions), pa.binary()).combine_chunks()
+
+
+def _sizes(values: pa.BinaryArray) -> np.ndarray:
+    return pc.binary_length(values).to_numpy()
+
+
+def _padded(values: pa.BinaryArray, width: int) -> np.ndarray:
+    """A row of bytes for each value, cut or padded with spaces to ``width``."""
+    padded = pc.ascii_rpad(pc.binary_slice(values, 0, width).view(pa.string()), width)
+    return np.frombuffer(padded.buffers()[2], np.uint8, len(values) * width).reshape(-1, width)
+
+
+def _unpadded(rows: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """The first ``sizes`` bytes of each row."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    data = rows[np.arange(rows.shape[1], dtype=np.uint8) < sizes[:, None]]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, (offsets, data))])

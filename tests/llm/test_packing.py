@@ -31,7 +31,7 @@ def plain_tokenizer(vocabulary=packing.VOCABULARY):
 
 @pytest.mark.parametrize("vocabulary", [packing.VOCABULARY, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_whole_text(vocabulary, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHE_BYTES", 600)
+    monkeypatch.setattr(tokens, "CACHE_SLOTS", 16)
     encoder, tokenize = tokens.TextEncoder(vocabulary), plain_tokenizer(vocabulary)
     assert encoder.by_words == (vocabulary == packing.VOCABULARY)
     assert encoded(encoder, ODD_TEXTS[1:]) == [*map(tokenize, ODD_TEXTS[1:])]
