@@ -27,6 +27,7 @@ from munipanel.llm.tasks import (
     text_bytes,
 )
 from munipanel.llm.tokens import ID_BYTES, TextEncoder
+from munipanel.operators.joins import has_hot_key
 
 WINDOW = 4096
 VOCABULARY = "word_bpe_49k.json"
@@ -119,10 +120,13 @@ def pack(
     a piece keeps of its ``ids``; a plan that needs only a checksum then shuffles no tokens.
 
     Pieces of equal length go in order of ``doc_id`` and ``start``, so the result doesn't depend on
-    how the input is partitioned. Repeated rows are each packed, a null ``doc_id`` stays null, and
-    an empty table gives no rows. Spark sorts the pieces, and a task holds only its open windows.
+    how the input is partitioned, unless one id is so frequent that its rows are spread over the
+    lanes by task. Repeated rows are each packed, a null ``doc_id`` stays null, and an empty table
+    gives no rows. Spark sorts the pieces, and a task holds only its open windows.
     """
     lanes = max(math.ceil(docs.count() / DOCUMENTS_PER_LANE), 1)
+    is_hot = has_hot_key(docs, F.xxhash64(F.col("doc_id").cast("long")))
+    salt = F.when(is_hot, F.spark_partition_id())
     pieces = cut_into_pieces(docs, window, vocabulary, end_id).select(
         "doc_id", "start", "length", content(F.col("ids")), "doc_tokens"
     )
@@ -144,7 +148,7 @@ def pack(
             )
 
     return (
-        pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), lanes))
+        pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", salt), lanes))
         .repartition("lane")
         .sortWithinPartitions("lane", F.desc("length"), "doc_id", "start")
         .mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")

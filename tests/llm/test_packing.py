@@ -84,5 +84,12 @@ def test_ties_repeated_rows_and_null_ids_pack_alike_in_any_partitioning(document
     assert_rows(packing.pack(docs.repartition(5), 8).collect(), pieces)
 
 
+def test_the_repeats_of_one_row_are_spread_over_lanes(documents, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_LANE", 50)
+    pieces = packing.pack(documents([(1, "a b c")] * 400).repartition(8), 8).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 400
+    assert len({piece.sequence_id % 8 for piece in pieces}) > 2
+
+
 def test_an_empty_table(documents):
     assert packing.sequences(packing.pack(documents([]))).isEmpty()
