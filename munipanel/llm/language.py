@@ -11,7 +11,8 @@ Signs are held as packed bits, so that binding is an exclusive or.
 import hashlib
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ MAX_LANGUAGES = 2000
 
 _CODE_POINT_BITS = 21
 _GAP = ord(" ")
+_CHARACTERS_AT_ONCE = 2**18
 _TRIGRAMS_AT_ONCE = 2048
 _FIXED_POINT = 2**16
 
@@ -60,12 +62,10 @@ class Encoder:
         Case is ignored, and whatever lies between letters is one gap. A weight is the root of a
         count, so that one endlessly repeated word doesn't drown the rest.
         """
-        symbols = self._symbol[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")]
-        is_letter = symbols != _GAP
-        symbols = symbols[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])].astype(np.int64)
-        pairs = symbols[:-2] << _CODE_POINT_BITS | symbols[1:-1]
-        trigrams, counts = np.unique(pairs << _CODE_POINT_BITS | symbols[2:], return_counts=True)
-        return trigrams, np.sqrt(counts / max(len(pairs), 1), dtype=np.float32)
+        stretches = self._stretches(f"{text.lower()} ")
+        counted = (np.unique(trigrams, return_counts=True) for trigrams in stretches)
+        trigrams, counts = reduce(lambda *both: _added_up(both), counted)
+        return trigrams, np.sqrt(counts / max(counts.sum(), 1), dtype=np.float32)
 
     def bundle(self, trigrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of the trigrams' vectors."""
@@ -76,6 +76,17 @@ class Encoder:
             negative += np.einsum("t,td->d", weights[some], bits)
         return weights.sum() - 2 * negative
 
+    def _stretches(self, text: str) -> Iterator[np.ndarray]:
+        """All trigrams of a text as integers, a bounded number at a time."""
+        symbols = np.array([_GAP])
+        for start in range(0, len(text), _CHARACTERS_AT_ONCE):
+            encoded = text[start : start + _CHARACTERS_AT_ONCE].encode("utf-32-le")
+            symbols = np.concatenate([symbols[-2:], self._symbol[np.frombuffer(encoded, "<u4")]])
+            is_letter = symbols != _GAP
+            symbols = symbols[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
+            pairs = symbols[:-2] << _CODE_POINT_BITS | symbols[1:-1]
+            yield pairs << _CODE_POINT_BITS | symbols[2:]
+
     def _bind(self, trigrams: np.ndarray) -> np.ndarray:
         shifts = _CODE_POINT_BITS * np.arange(3)[:, None]
         letters = trigrams >> shifts & (2**_CODE_POINT_BITS - 1)
@@ -117,10 +128,7 @@ def learn_prototypes(docs: DataFrame) -> Prototypes:
                 profiles[lang].append(encoder.trigrams(text))
             # Bundling is linear, so the texts' weights are added first and bundled only once.
             for lang, texts in profiles.items():
-                trigrams, weights = map(np.concatenate, zip(*texts, strict=True))
-                coded = pa.array(trigrams).dictionary_encode()
-                totals = np.bincount(coded.indices.to_numpy(), weights).astype(float)
-                sums[lang] += encoder.bundle(coded.dictionary.to_numpy(), totals)
+                sums[lang] += encoder.bundle(*_added_up(texts))
         return {lang: np.rint(vector * _FIXED_POINT) for lang, vector in sums.items()}
 
     return {
@@ -150,6 +158,13 @@ def keep_identified(
     return docs.where(_best_match(docs, prototypes)["score"] > min_score) if prototypes else docs
 
 
+def _added_up(profiles: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of several profiles, each with the sum of its weights."""
+    trigrams, weights = map(np.concatenate, zip(*profiles, strict=True))
+    coded = pa.array(trigrams).dictionary_encode()
+    return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), weights).astype(float)
+
+
 def _best_match(docs: DataFrame, prototypes: Prototypes) -> Column:
     limit_batches(docs.sparkSession)
     languages = sorted(prototypes)

@@ -10,7 +10,7 @@ a close pair agrees on one whole group. So any cell can be replaced by d + 1 kin
 without losing a pair, and crowded cells are split in this way until they are small.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from itertools import islice, repeat
 
@@ -26,6 +26,7 @@ from munipanel.llm.tasks import (
     map_batches,
     run_numbers,
     spans_of_weight,
+    stretches,
     text_bytes,
 )
 from munipanel.operators.components import connected_components
@@ -52,15 +53,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are split at ASCII white space, with A to Z in lower case. Repeated shingles count each
     time. Fewer words than a shingle make one shingle, and no words give zero.
     """
-    words = text.lower().split()
-    shifted = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.zeros(64, dtype=np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    votes, shingles = np.zeros(64, dtype=np.int64), 0
+    for spelled in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(SEED)), "<u8")
+        shingles += len(hashes)
+        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > shingles), "little", signed=True)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -166,6 +166,18 @@ def candidate_pairs(
         yield left[enough], right[enough]
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, stretch by stretch; a stretch's last words open the next."""
+    words, total = [], 0
+    for stretch in stretches(text):
+        more = stretch.lower().split()
+        words, total = words[max(len(words) - shingle_words + 1, 0) :] + more, total + len(more)
+        shifted = [islice(words, skip, None) for skip in range(shingle_words)]
+        yield map(b" ".join, zip(*shifted, strict=False))
+    if 0 < total < shingle_words:
+        yield [b" ".join(words)]
+
+
 def _links(distinct: DataFrame, max_distance: int) -> Stage:
     """Edges ``a``, ``b`` between nodes that connect just what the close pairs connect."""
 

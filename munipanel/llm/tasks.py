@@ -1,6 +1,7 @@
 """Helpers for operators that work on Arrow batches inside Spark tasks."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -23,6 +24,11 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * M
 # The entries of a vector that are summed together, by one task.
 BLOCK_LENGTH = 256
 
+# The bytes of a long text that are split into words at once; words take ten times the memory.
+STRETCH_BYTES = MEGABYTE // 8
+
+_REST_OF_WORD = re.compile(rb"\S*")
+
 
 class _WithCode:
     """Pickles as its value, together with the code of the value's classes."""
@@ -61,6 +67,15 @@ def decoded(texts: pa.Array) -> Iterator[str]:
     return (text.as_py().decode(errors="replace") for text in texts)
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """A whole text in parts that end with the word in which they reach ``STRETCH_BYTES``."""
+    start = 0
+    while start < len(text):
+        end = _REST_OF_WORD.match(text, start + STRETCH_BYTES).end()
+        yield text[start:end]
+        start = end
+
+
 def arrow_row_type(schema: str) -> pa.StructType:
     """The Arrow type of the rows of a Spark schema."""
     return pa.struct(to_arrow_schema(StructType.fromDDL(schema)))

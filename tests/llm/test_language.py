@@ -31,7 +31,9 @@ def prototypes(documents):
 
 
 @pytest.mark.parametrize("text", ["a", "Ab, ba! ab", "中文 😀 Straße\n42x", prose(1, 900, "bb")])
-def test_packed_bits_give_the_vector_that_multiplying_signs_gives(text, monkeypatch):
+@pytest.mark.parametrize("stretch", [1, 7, 10_000])
+def test_packed_bits_give_the_vector_that_multiplying_signs_gives(text, stretch, monkeypatch):
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", stretch)
     monkeypatch.setattr(language, "_TRIGRAMS_AT_ONCE", 50)
     encoder = language.Encoder()
     assert np.allclose(encoder.bundle(*encoder.trigrams(text)), vector_by_hand(text), atol=1e-4)

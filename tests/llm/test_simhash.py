@@ -5,8 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
-from munipanel.llm import simhash
+from munipanel.llm import simhash, tasks
 from tests.compare import assert_rows
 from tests.llm.texts import ODD_TEXTS, numbered, prose
 
@@ -95,3 +97,10 @@ def test_an_empty_table_and_impossible_settings(documents):
     for settings in ({"shingle_words": 0}, {"max_distance": 8}):
         with pytest.raises(ValueError):
             simhash.near_duplicate_groups(documents([]), **settings)
+
+
+@given(st.text("aB \n\x0b\x1cé"), st.integers(1, 9))
+def test_a_fingerprint_is_the_same_in_stretches_of_any_size(text, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tasks, "STRETCH_BYTES", size)
+        assert simhash.fingerprint(text.encode()) == fingerprint_by_hand(text)
