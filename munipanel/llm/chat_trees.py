@@ -233,8 +233,8 @@ def digests(trees: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     counts = trees.select(F.explode("conversations.conv_id").alias("conv_id")).groupBy("conv_id")
     divided, parts = Lookup(counts.count().where(F.col("count") > 1), "conv_id"), [sections]
     if divided.count:
-        together = divided.join(sections, "semi").repartition("conv_id")
-        parts = [divided.join(sections, "anti"), together.sortWithinPartitions("conv_id", "section")]
+        whole, cut = (divided.join(sections, how) for how in ("anti", "semi"))
+        parts = [whole, cut.repartition("conv_id").sortWithinPartitions("conv_id", "section")]
     return stack(map_batches(part, digest_each, schema) for part in parts)
 
 

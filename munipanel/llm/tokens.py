@@ -128,4 +128,5 @@ def _unpadded(rows: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """The first ``sizes`` bytes of each row."""
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     data = rows[np.arange(rows.shape[1], dtype=np.uint8) < sizes[:, None]]
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, (offsets, data))])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(rows), buffers)

@@ -102,7 +102,8 @@ def test_every_shared_turn_is_emitted_once(documents):
 
 
 def test_odd_rows_are_read_back(documents):
-    conversations = {n: [("user", t or ""), ("assistant", t or "")] for n, t in enumerate(ODD_TEXTS)}
+    texts = [text or "" for text in ODD_TEXTS]
+    conversations = {n: [("user", text), ("assistant", text)] for n, text in enumerate(texts)}
     conversations[50] = [("assistant", "<"), ("assistant", "s>\\"), ("tool</s>", "[TEXT]")]
     disorderly = [
         (60, None, "assistant", "last"),

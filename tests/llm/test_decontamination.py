@@ -35,7 +35,9 @@ def test_bit_parallel_distance_equals_the_full_table(pattern, text):
     assert leaks.best_distance(pattern, text) == distance_by_table(pattern, text)
 
 
-@pytest.mark.parametrize("alphabet, rate", [("ab", 0.1), ("abcdef", 0.1), ("abc", 0), ("abcd", 0.3)])
+@pytest.mark.parametrize(
+    "alphabet, rate", [("ab", 0.1), ("abcdef", 0.1), ("abc", 0), ("abcd", 0.3)]
+)
 def test_pieces_miss_no_match_that_the_full_table_finds(alphabet, rate):
     generator = random.Random(alphabet)
 

@@ -29,7 +29,8 @@ def texts(small_dir):
 def test_query_matches_its_statement(spark, medium_dir, query):
     found = query(spark, medium_dir)
     expected = sql(medium_dir, statement(query.__name__, [queries.SQL_FOLDER]))
-    assert found.dtypes == [(name, SPARK_TYPE_OF[str(kind)]) for name, kind, *_ in expected.description]
+    types = [(name, SPARK_TYPE_OF[str(kind)]) for name, kind, *_ in expected.description]
+    assert found.dtypes == types
     assert_rows(found, expected.fetchall())
 
 
@@ -87,6 +88,6 @@ def test_unlabelled_insults_are_found(spark, medium_dir):
     insults = "regexp_matches(lower(text), 'idiot|moron|loser|stupid|scum|trash|pathetic|clown')"
     unlabelled = f"SELECT doc_id, {insults} FROM documents ANTI JOIN labels USING (doc_id)"
     truth = sql(medium_dir, f"{unlabelled} WHERE lang = 'en'").fetchall()
-    toxic = {row.doc_id: row.toxic for row in queries.toxicity_predictions(spark, medium_dir).collect()}
+    toxic = dict(queries.toxicity_predictions(spark, medium_dir)["doc_id", "toxic"].collect())
     assert np.mean([toxic[doc_id] for doc_id, rude in truth if rude]) > 0.9
     assert np.mean([toxic[doc_id] for doc_id, rude in truth if not rude]) < 0.02

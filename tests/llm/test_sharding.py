@@ -40,7 +40,8 @@ def test_all_three_dimensions_are_balanced_despite_a_hot_group(documents, monkey
 
     shards = by_shard(assigned).values()
     loads = np.array([np.sum([(r.size, r.tokens, 1) for r in rows], axis=0) for rows in shards])
-    assert len(loads) == 10 and np.all(np.ptp(loads, axis=0) / loads.mean(axis=0) < [0.01, 0.05, 0.05])
+    assert len(loads) == 10
+    assert np.all(np.ptp(loads, axis=0) / loads.mean(axis=0) < [0.01, 0.05, 0.05])
     homes = defaultdict(set)
     for row in assigned:
         homes[texts[row.doc_id]].add(row.shard)
@@ -57,7 +58,8 @@ def test_odd_and_repeated_rows_each_get_a_slot(documents, no_broadcasts):
 
 
 def test_repeats_of_one_row_that_exceed_a_shard_are_dealt_out(documents):
-    rows = [*numbered(f"text {n}" for n in range(100, 300)), *[(7, "repeated"), (None, "unnamed!")] * 100]
+    rows = numbered(f"text {n}" for n in range(100, 300))
+    rows += [(7, "repeated"), (None, "unnamed!")] * 100
     shards = by_shard(sharding.assign_shards(documents(rows), 8).collect())
     assert all(48 <= len(members) <= 52 for members in shards.values())
 

@@ -108,11 +108,12 @@ def test_the_sample_stays_within_its_bound(documents, frame, monkeypatch):
 
 
 def test_a_lexicon_refines_only_toxic_labels(frame):
-    rows = [("You IDIOT.", 1), ("vile idiot", 1), ("blorg", 1), (None, 1), ("idiot", 0), ("a", None)]
+    rows = [("You IDIOT.", 1), ("vile idiot", 1), ("blorg", 1), (None, 1)]
+    rows += [("idiot", 0), ("a", None)]
     categories = toxicity.split_by_lexicon("toxic")
     assert list(categories) == ["insult", "contempt", "toxic"]
     found = frame(rows, "text string, toxic int").select(*categories.values()).collect()
-    assert [*map(tuple, found)] == [(1, 0, 1), (1, 1, 1), (0, 0, 1), (0, 0, 1), (0, 0, 0), (None,) * 3]
+    assert found == [(1, 0, 1), (1, 1, 1), (0, 0, 1), (0, 0, 1), (0, 0, 0), (None,) * 3]
 
 
 def test_without_labels_nothing_is_toxic(documents, frame):
