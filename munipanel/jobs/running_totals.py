@@ -87,8 +87,11 @@ def _reduced(events: DataFrame) -> DataFrame:
     """In one pass, a row per person and year with its ``months``, and one per month with sums."""
     keys = [*MONTH_KEY, "beneficiario_id"]
     sums = [F.sum(name).alias(name) for name in events.columns if name not in keys]
-    grouped = events.withColumn("month", F.col("mes")).groupingSets([_PERSON_YEAR, MONTH_KEY], *keys)
-    return grouped.agg(collect_months(F.col("month")).alias("months"), *sums)
+    return (
+        events.withColumn("month", F.col("mes"))
+        .groupingSets([_PERSON_YEAR, MONTH_KEY], *keys)
+        .agg(collect_months(F.col("month")).alias("months"), *sums)
+    )
 
 
 def _people(reduced: DataFrame) -> DataFrame:
@@ -117,11 +120,11 @@ def _totals(reduced: DataFrame, people: DataFrame) -> DataFrame:
 
 def _increased(stored: DataFrame, increments: DataFrame, number: int) -> DataFrame:
     """The new totals of the keys of ``increments``, except those that already include the batch."""
-    earlier = stored.select(*increments.columns, BATCH)
+    earlier, touched = stored.select(*increments.columns, BATCH), F.some(F.isnull(BATCH))
     return (
         stack([increments, earlier])
         .groupBy(*MONTH_KEY)
-        .agg(*_sums(increments), F.max(BATCH).alias(BATCH), F.some(F.isnull(BATCH)).alias("touched"))
+        .agg(*_sums(increments), F.max(BATCH).alias(BATCH), touched.alias("touched"))
         .where(F.col("touched") & (F.coalesce(BATCH, F.lit(-1)) < number))
         .select(*increments.columns)
     )

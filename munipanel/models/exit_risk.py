@@ -35,7 +35,8 @@ _SPANS = (3, RECENT_MONTHS, 12, 18)
 def exit_risk(sources: Sources, month: date = SCORED_MONTH) -> DataFrame:
     """``probabilidade_saida`` for everyone paid for ``month``. No later month is read."""
     paid = payments.valid(sources, MonthSpan(last=month).contains, [NEW_ALLOWANCE])
-    people, age = _with_features(materialize(profiles(paid))), month_number_of(month) - F.col("month")
+    people = _with_features(materialize(profiles(paid)))
+    age = month_number_of(month) - F.col("month")
     current = people.where(age == 0)
     examples = people.where(age >= HORIZON_MONTHS).select(
         "features",

@@ -52,10 +52,11 @@ def spending_forecast(
         .toDF("id_municipio", "history", "paid_later")
     )
     decay, growth = best_settings(series, now, horizon)
+    coming = F.sequence(F.lit(now + 1).cast("long"), F.lit(now + horizon))
     return (
         series.where(F.array_max("history.month") > now - ACTIVE_MONTHS)
         .withColumn("level", _level(F.col("history"), F.lit(decay)))
-        .withColumn("month", F.explode(F.sequence(F.lit(now + 1).cast("long"), F.lit(now + horizon))))
+        .withColumn("month", F.explode(coming))
         .select(
             "id_municipio",
             year_of(month).alias("ano"),
@@ -67,7 +68,7 @@ def spending_forecast(
 
 
 def best_settings(series: DataFrame, now: int, horizon: int) -> tuple[float, float]:
-    """The decay and growth that forecast each ``history`` best from the anniversaries of ``now``."""
+    """The decay and growth that forecast each ``history`` best from anniversaries of ``now``."""
     ahead = F.pmod(F.col("month") - now - 1, 12) + 1
     known = F.filter("history", lambda point: point["month"] <= F.col("month") - ahead)
     trials = (

@@ -57,7 +57,7 @@ class Lookup(Stage):
 
 
 def has_hot_key(rows: DataFrame, key_hash: Column) -> Column:
-    """True for the keys that a sketch of ``rows`` finds hot; there are at most 2 / ``HOT_SHARE``."""
+    """True for the keys that a sketch of ``rows`` finds hot: at most 2 / ``HOT_SHARE``."""
     hot = frequent_values(rows.select(key_hash.alias("hash")), [], "hash", HOT_SHARE)
     return key_hash.isin([row.hash for row in hot.collect()])
 

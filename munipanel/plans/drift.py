@@ -23,7 +23,7 @@ def yearly_drift(table: DataFrame) -> DataFrame:
     """Per measure and year whose previous year has rows: values, nulls and the years' distance.
 
     ``distancia`` is the exact Kolmogorov-Smirnov statistic of the two years' finite values: the
-    largest difference between their shares at or below any threshold. It is null if a year has none.
+    largest difference between their shares at or below any threshold; null if a year has none.
     """
     as_doubles = table.select("ano", *(F.col(name).cast("double") for name in MEASURES))
     value = F.round(finite_or_null(F.col("cell")), DECIMALS).alias("value")

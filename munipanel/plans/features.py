@@ -154,10 +154,10 @@ def with_indicators(paid: DataFrame, table: DataFrame) -> DataFrame:
     They all come from one row of a stored ``table``, dated ``data_indicadores``, and are null
     without one. No later row can affect a payment, so a model of people may use them as inputs.
     """
-    indicators = [name for name in MEASURES if name not in ("quantidade_beneficiarios", "valor_pago")]
-    known = table.select(*MONTH_KEY, F.col("data_referencia").alias("data_indicadores"), *indicators)
+    indicators = ["data_indicadores", *MEASURES[MEASURES.index("saldo_emprego") :]]
+    known = table.withColumnRenamed("data_referencia", indicators[0]).select(MONTH_KEY + indicators)
     joined = with_latest_earlier(paid, known, "id_municipio", ["ano", "mes"])
-    return joined.select(*payments.VALID_COLUMNS, "data_indicadores", *indicators)
+    return joined.select(*payments.VALID_COLUMNS, *indicators)
 
 
 def _finish(rows: DataFrame) -> DataFrame:

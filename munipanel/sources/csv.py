@@ -46,7 +46,7 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n", files: str = "*"
 ) -> DataFrame:
-    """Read the ``files`` at a path. A header or record that doesn't fit ``schema`` fails the job."""
+    """Read the ``files`` at a path. A header or record that doesn't fit ``schema`` is an error."""
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, pathGlobFilter=files)
     return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
@@ -55,7 +55,7 @@ def export_csv(rows: DataFrame, path: str) -> str | None:
     """Make ``rows`` the CSV parts that lie directly in the folder ``path``, and return that.
 
     The earlier export stays in place until the new one is complete, so a failed export never costs
-    the last good one. Only while the parts are being swapped is there no ``_export-*_SUCCESS`` file.
+    the last good one. Only while the parts are swapped is there no ``_export-*_SUCCESS`` file.
     Files that no export wrote are left alone. Empty ``rows`` change nothing and give None.
     """
     if rows.isEmpty():

@@ -80,7 +80,7 @@ def register(catalog: Catalog, path: str, settings: StreamSettings) -> list[Stre
         table.replace(empty_frame(catalog.spark, people.schema), 0)
 
     def store(changed: DataFrame, number: int) -> None:
-        # Even a batch that is stored already must be computed, since that is what updates the state.
+        # Even a batch that is stored already must be computed, since that updates the state.
         with Stage(changed, catalog.spark) as batch:
             table.append(batch.rows, number)
 

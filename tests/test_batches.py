@@ -11,7 +11,8 @@ def test_batches_are_merged_in_tiers_and_count_once(spark, frame, tmp_path, monk
     monkeypatch.setattr(batches, "FAN_IN", 2)
     table, tiers = batches.BatchedTable(spark, str(tmp_path), add_up, ["key"]), []
     for number in (0, 1, 1, 2, 3, 0, 4, 6, 7):
-        table.append(frame([("all", 1), (f"n{number % 2}", number)], "key string, amount long"), number)
+        rows = [("all", 1), (f"n{number % 2}", number)]
+        table.append(frame(rows, "key string, amount long"), number)
         tiers.append(sorted(int(found[batches.BATCH]) for found in table.table.partitions()))
     assert tiers == [[0], [1], [1], [1, 2], [3], [3], [3, 4], [3, 4, 6], [7]]
     assert_rows(table.read(), [("all", 7), ("n0", 12), ("n1", 11)])

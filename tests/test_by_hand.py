@@ -56,7 +56,7 @@ def feature_rows(frame):
 
     def make(*rows):
         def complete(code, year, values):
-            key = {"id_municipio": code, "ano": year, "mes": 12, "data_referencia": date(year, 12, 1)}
+            key = dict(zip(features.KEY_TYPES, [code, year, 12, date(year, 12, 1)], strict=True))
             return [defaultdict(lambda: None, key | values)[name] for name in features.COLUMNS]
 
         return frame([complete(*row) for row in rows], features.SCHEMA)
@@ -78,7 +78,8 @@ def test_benefits_by_programme(run):
 
 
 def test_benefits_rollup_counts_a_person_once_per_level(run):
-    rows = [paid("111", 2021, 1, "x", 1), paid("111", 2021, 2, "x", 2), paid("112", 2021, 3, "x", 4)]
+    rows = [paid("111", 2021, 1, "x", 1), paid("111", 2021, 2, "x", 2)]
+    rows += [paid("112", 2021, 3, "x", 4)]
     assert_rows(
         run("benefits_rollup", bpc=[*rows, paid("2", 2021, 1, "x"), paid("2", 2021, 1, "y")]),
         [
@@ -150,7 +151,8 @@ def test_adjusted_employment_accumulates_across_years(run):
 
 
 def test_employment_by_sector_pools_null_and_blank(run):
-    moves = [(1, 10, " A\t"), (1, 0, "A"), (-1, None, "A"), (2, 99, "A"), (-1, 7, None), (1, 3, " ")]
+    moves = [(1, 10, " A\t"), (1, 0, "A"), (-1, None, "A"), (2, 99, "A")]
+    moves += [(-1, 7, None), (1, 3, " ")]
     rows = [("110", 2021, 1, sign, wage, None, sector) for sign, wage, sector in moves]
     assert_rows(
         run("employment_by_sector", caged=[*rows, ("110", 2021, 1, None, 5, None, "a")]),
@@ -182,7 +184,8 @@ def test_a_wage_on_the_fence_is_no_outlier(run):
 
 
 def test_state_gini(run):
-    products = [("041", 1), ("042", 3), ("042", 2), ("043", 8), ("044", 0), ("045", "n/a"), ("5", 7)]
+    products = [("041", 1), ("042", 3), ("042", 2), ("043", 8)]
+    products += [("044", 0), ("045", "n/a"), ("5", 7)]
     result = run(
         "state_gdp_gini",
         pib=as_text(*((code, 2021, value) for code, value in products)),
@@ -263,7 +266,8 @@ def test_unreadable_numbers_depend_on_the_type(run):
 
 
 def test_payment_lateness_has_no_fallback(run):
-    bookings = [(1, (2020, 11)), (2, (2020, 12)), (2, (2020, 12)), (None, (2022, 1)), (9, (2021, 0))]
+    bookings = [(1, (2020, 11)), (2, (2020, 12)), (2, (2020, 12))]
+    bookings += [(None, (2022, 1)), (9, (2021, 0))]
     rows = [paid(None, 2020, 12, None, *booking) for booking in bookings]
     result = run("payment_lateness", bpc=[*rows, paid("a", None, None, "x", 9, (2021, 1))])
     assert_rows(result.drop("programa"), [(-1, 1, 1, 0.25), (0, 2, 4, 0.75), (13, 1, None, 1)])
@@ -367,7 +371,8 @@ def test_each_rule_has_a_row_that_breaks_it_alone(feature_rows):
     broken = [faults[rule] for rule, count in counts.items() for _ in range(count)]
     on_the_edge = ("0000000", 2021, {"indice_gini": 1, "proficiencia_media": 0, "valor_pago": 0})
     rows = [on_the_edge] * 2 + [("1100015", 1900 + n, values) for n, values in enumerate(broken)]
-    expected = [(rule, count, len(rows)) for rule, count in (counts | {"chave_repetida": 1}).items()]
+    counts[validation.REPEATED_KEY] = 1
+    expected = [(rule, count, len(rows)) for rule, count in counts.items()]
     assert_rows(validation.violations(feature_rows(*rows)), expected)
 
 
@@ -403,4 +408,5 @@ def test_a_payment_gets_the_indicators_of_the_last_december_before_it(frame, fea
     ]
     valid = frame([("bpc", *row[:3], "x", None) for row in expected], ddl(payments.VALID_TYPES))
     result = features.with_indicators(valid, table)
-    assert_rows(result.select("id_municipio", "ano", "mes", "data_indicadores", "populacao"), expected)
+    found = result.select("id_municipio", "ano", "mes", "data_indicadores", "populacao")
+    assert_rows(found, expected)
