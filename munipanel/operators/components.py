@@ -4,11 +4,14 @@ Each step merges every node into its neighbour of lowest hash, which shrinks any
 constant factor in expectation. So a chain of n nodes takes O(log n) steps however its nodes are
 named, and all steps together cost a small multiple of the first. See Bögeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020.
+
+Links between copies mostly form stars and cliques around their smallest node. Merging into the
+smallest neighbour ends those in one step, so that rule is used for as long as it halves the edges.
 """
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.operators.joins import Lookup
@@ -18,11 +21,12 @@ from munipanel.sources.scratch import Stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``, ``b`` with the smallest node of its ``component``."""
     steps: list[Lookup] = []
-    left = Stage(edges.select("a", "b"))
+    left, by_hash = Stage(edges.select("a", "b")), False
     while not steps or left.count:
-        merges = Lookup(_choose_merges(left.rows, seed=len(steps)), "node")
-        with left:
-            left = _contract(left.rows, merges)
+        merges = Lookup(_choose_merges(left.rows, len(steps) if by_hash else None), "node")
+        with left as before:
+            left = _contract(before.rows, merges)
+            by_hash = by_hash or (left.count > 0 and 2 * left.count > before.count)
         steps.append(merges)
     left.close()
 
@@ -34,12 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return smallest.join(merged.rows).select("node", "component")
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Merge each ``node`` ``into`` whichever of itself and its neighbours hashes lowest."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+def _choose_merges(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Merge each ``node`` ``into`` the lowest of itself and its neighbours, by hash if seeded."""
+
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    ends = [ranked("a"), ranked("b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("into"))
 

@@ -1,4 +1,7 @@
 import random
+from itertools import combinations
+
+import pytest
 
 from munipanel.operators import components
 from munipanel.plans import identity
@@ -14,6 +17,14 @@ def smallest_reachable(edges):
     return [(node, min(group)) for node, group in groups.items()]
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """Gains an entry for each step of contraction."""
+    taken, one_step = [], components._contract
+    monkeypatch.setattr(components, "_contract", lambda *a: taken.append(1) or one_step(*a))
+    return taken
+
+
 def test_components_of_a_random_graph_with_a_hub_loops_and_repeats(frame):
     generator = random.Random(3)
     edges = [(generator.randrange(600), generator.randrange(600)) for _ in range(330)]
@@ -22,10 +33,14 @@ def test_components_of_a_random_graph_with_a_hub_loops_and_repeats(frame):
     assert_rows(found, smallest_reachable(edges))
 
 
-def test_a_long_sorted_chain_takes_few_steps(frame, monkeypatch):
-    steps = []
-    one_step = components._contract
-    monkeypatch.setattr(components, "_contract", lambda *a: steps.append(1) or one_step(*a))
+def test_cliques_and_stars_around_their_smallest_node_take_one_step(frame, steps):
+    edges = [*combinations(range(20), 2), *((leaf, 100) for leaf in range(101, 400))]
+    found = components.connected_components(frame(edges, "a long, b long"))
+    assert_rows(found, smallest_reachable(edges))
+    assert len(steps) == 1
+
+
+def test_a_long_sorted_chain_takes_few_steps(frame, steps):
     chain = frame([(n, n + 1) for n in range(1000)], "a long, b long")
     assert_rows(components.connected_components(chain), [(n, 0) for n in range(1001)])
     assert len(steps) <= 14
