@@ -4,7 +4,8 @@
 
 Each stage is written as Parquet to the shared folder and read again by the next, so a lost executor
 costs only the tasks that it was running. All but the last return the rows they keep unchanged, with
-whatever columns they have, and every stage turns an empty table into an empty one.
+whatever columns they have. Every stage takes texts whole, however long, and turns an empty table
+into an empty one.
 """
 
 import argparse
@@ -19,31 +20,45 @@ from munipanel.sources.scratch import Stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the default policy rejects, null and empty texts among them."""
+    """Drop the documents that the default policy rejects, null and empty texts among them.
+
+    Each row is judged by its text alone, so repeated rows and rows without an id fare like others.
+    """
     return quality.keep_passing(docs)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the languages learned from ``docs`` themselves.
 
-    A document's own ``lang`` may be null or wrong without harm to it. If no document has one,
-    nothing can be learned and all stay.
+    Null and letterless texts go, and repeated rows fare alike. A document's own ``lang`` or id may
+    be null without harm to it, but then it teaches nothing. If nothing can be learned, all stay.
     """
     return language.keep_identified(docs, language.learn_prototypes(docs.where(~is_held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of close fingerprints."""
+    """Keep one row, that of the smallest id, of each group of close fingerprints.
+
+    Null and empty texts are one group. Of rows with one id the first by text stays, and rows
+    without an id all stay.
+    """
     return simhash.keep_one_per_group(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``; null texts hold none."""
+    """Drop the documents that hold an item of the table ``benchmark``, each row by its text alone.
+
+    Null and empty texts hold none, and an empty benchmark drops nothing.
+    """
     return decontamination.keep_uncontaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, their checksum and their place."""
+    """One row per piece of a document, with its token ``ids``, their checksum and their place.
+
+    A null or empty text is the end token alone. Repeated rows are each packed, pieces of equal
+    length go by id, and other columns of ``docs`` are left behind.
+    """
     return packing.pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
