@@ -44,6 +44,7 @@ def assemble_captures(
     joins the response that is fewest links away, the smallest id among equals. One that reaches no
     response is a capture by itself, with a null response. Other types of record are left out. A
     capture with over ``COMPANIONS_PER_ROW`` companions takes several rows, numbered by ``part``.
+    No records give no rows.
     """
     kind = F.col("record_type")
     is_response, is_companion = kind.isin(RESPONSE_TYPES), kind.isin(COMPANION_TYPES)

@@ -117,7 +117,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     ``benchmark`` has ``item_id`` and ``text``. Both sides are ``normalized`` and searched whole. An
     item may differ by ``error_rate`` times its length, rounded down. Items that are null or shorter
     than ``MIN_ITEM_CHARS`` match nothing, and equal items count once, under their smallest id. Null
-    and empty documents hold nothing. Repeated documents are each reported.
+    and empty documents hold nothing. Repeated documents are each reported. If either table is
+    empty there are no rows.
     """
     found = []
     for matcher in _matchers(benchmark, error_rate):

@@ -143,6 +143,7 @@ def identify(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     Only the text is looked at, and all of it. A text that is null or has no letter is ``und`` with
     score 0, as is every text if there are no prototypes. A tie goes to the first language by name.
+    Repeated rows stay repeated, a null ``doc_id`` stays null, and an empty table gives no rows.
     """
     guessed = docs.select("doc_id", _best_match(docs, prototypes).alias("match"))
     return guessed.select("doc_id", "match.lang_pred", "match.score")

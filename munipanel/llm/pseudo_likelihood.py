@@ -131,7 +131,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Gives ``doc_id``, ``n_tokens``, the summed ``pseudo_log_likelihood`` in nats and, to compare
     texts of different lengths, the ``pseudo_perplexity``. A text that is null or has no word sums
-    to 0 and has a null perplexity. A null ``doc_id`` stays null.
+    to 0 and has a null perplexity. Repeated rows stay repeated, a null ``doc_id`` stays null, and
+    an empty table gives no rows.
     """
 
     def sum_up(batches: Batches) -> Batches:

@@ -59,7 +59,8 @@ def ledger(docs: DataFrame) -> DataFrame:
     n_repeat_words: words in three-word windows that occur more than once, the first included.
 
     A null or empty text measures zero throughout and so has too few words. Texts are measured
-    whole, in n log n time. Repeated rows stay repeated, and a null ``doc_id`` stays null.
+    whole, in n log n time. A measurement exactly at a rule's limit passes. Repeated rows stay
+    repeated, a null ``doc_id`` stays null, and an empty table gives no rows.
     """
     return _measured(docs, F.col("doc_id"))
 

@@ -45,7 +45,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime | None = N
 
     A null ``html`` is an empty payload, and a null ``url`` is ``about:blank``. Spaces and control
     characters in a URL become ``%20``. A null ``page_id`` ranks last. Record ids derive from the
-    row and ``captured_at``, by default now, so repeated rows give repeated records.
+    row and ``captured_at``, by default now, so repeated rows give repeated records. A payload of
+    any length is one record, and an empty table gives an archive without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
