@@ -6,6 +6,7 @@ descent on a working set that grows by the features which would help most. See F
 Tibshirani, "Regularization paths for generalized linear models via coordinate descent", 2010.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,10 +32,16 @@ class Presence:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, features: np.ndarray) -> "Presence":
-        """From the row and feature of each distinct pair; every feature number must occur."""
-        starts = np.concatenate([[0], np.cumsum(np.bincount(features))])
-        return cls(rows[np.argsort(features, kind="stable")], starts)
+    def of(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Presence":
+        """From the rows and features of the distinct pairs; every feature number must occur."""
+        # A pair is held as one integer, feature above row, so that all can be sorted in place.
+        packed = bytearray()
+        for rows, features in parts:
+            packed += (features.astype(np.int64) << 32 | rows).tobytes()
+        pairs = np.frombuffer(packed, np.int64)
+        pairs.sort()
+        features = np.arange((pairs.max(initial=-1) >> 32) + 2)
+        return cls(pairs.astype(np.int32), np.searchsorted(pairs, features << 32))
 
     def rows_with(self, feature: int) -> np.ndarray:
         """The rows that have a feature."""

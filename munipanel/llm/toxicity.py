@@ -40,6 +40,8 @@ LEXICON = {
     "contempt": "disgusting filthy garbage pathetic scum trash useless vermin vile worthless",
 }
 
+_ROWS_AT_ONCE = 1024
+
 Chain = Mapping[str, LinearModel]
 
 
@@ -81,8 +83,8 @@ def train_chain(
             _features().alias("features"),
         )
         .distinct()
+        .orderBy("hash")
         .toArrow()
-        .sort_by("hash")
     )
     known = pc.list_flatten(sample["targets"]).to_numpy().reshape(-1, len(categories))
     presence, hashes = _presence(sample["features"], (known == 1).any(axis=1))
@@ -188,6 +190,11 @@ def _presence(features: pa.ChunkedArray, is_positive: np.ndarray) -> tuple[Prese
     """The features that enough positive rows have, numbered from 0, and each number's hash."""
     hashes, support = np.unique(pc.list_flatten(features.filter(is_positive)), return_counts=True)
     hashes = pa.array(hashes[support >= MIN_SUPPORT], pa.int32())
-    numbers = pc.index_in(pc.list_flatten(features), hashes).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(features), dtype=np.int32), pc.list_value_length(features))
-    return Presence.of(rows[numbers >= 0], numbers[numbers >= 0]), hashes.to_pylist()
+
+    def pairs_from(start: int) -> tuple[np.ndarray, np.ndarray]:
+        some = features[start : start + _ROWS_AT_ONCE]
+        numbers = pc.index_in(pc.list_flatten(some), hashes).fill_null(-1).to_numpy()
+        rows = start + np.repeat(np.arange(len(some)), pc.list_value_length(some))
+        return rows[numbers >= 0], numbers[numbers >= 0]
+
+    return Presence.of(map(pairs_from, range(0, len(features), _ROWS_AT_ONCE))), hashes.to_pylist()

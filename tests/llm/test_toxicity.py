@@ -43,7 +43,7 @@ def chain(documents, frame):
 
 def random_presence(rows=300, features=30):
     has = np.random.default_rng(0).random((rows, features)) < 0.1
-    return has, Presence.of(*np.nonzero(has))
+    return has, Presence.of([np.nonzero(has)])
 
 
 def test_the_fit_meets_the_conditions_of_its_optimum():
