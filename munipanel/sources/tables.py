@@ -66,6 +66,7 @@ class StoredTable:
         self.layout = layout or Layout()
         self._loads = Location(spark, path) / "_loads"
         self._editions = Location(spark, path) / "_editions"
+        self._opened: tuple[_Edition, DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
@@ -159,6 +160,12 @@ class StoredTable:
         return _Edition(number, StructType.fromJson(content["schema"]), content["partitions"])
 
     def _read(self, edition: _Edition) -> DataFrame:
+        """An edition never changes, so its files are listed only once."""
+        if self._opened is None or self._opened[0] != edition:
+            self._opened = edition, self._open(edition)
+        return self._opened[1]
+
+    def _open(self, edition: _Edition) -> DataFrame:
         if not edition.load_of_partition:
             return empty_frame(self.spark, edition.schema)
         base = self._loads.path

@@ -38,6 +38,12 @@ def test_replace_drops_old_dates_but_not_from_under_a_reader(table, frame):
     assert_rows(opened_before, FIRST_ROWS)
 
 
+def test_an_edition_is_opened_once_but_another_writers_change_is_seen(spark, table, frame):
+    assert table.read() is table.read()
+    StoredTable(spark, table.path, LAYOUT).upsert(frame([("c", MAR, 4.0)], SCHEMA))
+    assert_rows(table.read(), [*FIRST_ROWS, ("c", MAR, 4.0)])
+
+
 def test_an_empty_table_keeps_its_columns(table, frame):
     table.replace(frame([], SCHEMA))
     assert table.read().dtypes == frame([], SCHEMA).dtypes
