@@ -38,7 +38,7 @@ def test_plain_sql_sees_every_finished_load_and_no_other(spark, frame, worked, d
 
     one_date = spark.sql(f"SELECT * FROM {name} WHERE data_referencia = '2021-12-01'")
     assert "PartitionFilters: [isnotnull(data_referencia" in plan_of(one_date)
-    assert len(spark.catalog.listTables(database)) == 2
+    assert sum(not entry.isTemporary for entry in spark.catalog.listTables(database)) == 2
 
 
 def test_the_command_line_takes_names(spark, worked_dir, database):
