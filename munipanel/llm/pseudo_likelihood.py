@@ -4,7 +4,8 @@ A document's score is the sum, over all its tokens, of the log-probability that
 gives the token when it is masked. See Salazar and others, "Masked language model scoring", 2020.
 
 Tokens are the words between ASCII white space, as written. Frequent words have an id of their own.
-The others fall into buckets by how they begin and end, and share a bucket's probability evenly.
+The others fall into buckets by how they begin and end, and share a bucket's probability in
+proportion to their counts. The count of every word of the corpus is kept, in a Spark table.
 
 Training is local descent with model averaging. The corpus is dealt into steps. In each, every task
 trains a copy of the network on its rows, and Spark averages the copies by the tokens they saw.
@@ -19,16 +20,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import MEGABYTE, Batches, in_slices, map_batches, sum_vectors, text_bytes
+from munipanel.llm.tasks import (
+    MEGABYTE,
+    Batches,
+    in_slices,
+    map_batches,
+    share,
+    sum_vectors,
+    text_bytes,
+)
 from munipanel.llm.window_network import Shape, WindowNetwork
-from munipanel.sources.scratch import Stage
+from munipanel.sources.scratch import Stage, materialize
 
 DEFAULT_SHAPE = Shape()
 STEPS_PER_EPOCH = 3
 LEARNING_RATE = 0.15
 BATCH_SIZE = 2048
 
+# The commonest words' counts are sent to every task, up to this size, so that no hot word reaches
+# the join that finds the others'. It sets where a count is looked up, not what it is.
+HOT_WORD_BYTES = 4 * MEGABYTE
+
 _FIXED_POINT = 2**12
+_LOG_FIXED_POINT = 2**24
 
 # Knuth's multiplier, the golden section of 2 ** 32, which spreads similar keys evenly.
 _HASH_MULTIPLIER = 2654435761
@@ -38,13 +52,12 @@ _HASH_MULTIPLIER = 2654435761
 class Vocabulary:
     """Token ids: first the frequent ``words``, then the buckets, and last the edge of a text.
 
-    ``counts`` has each id's occurrences, and ``sharing`` the number of words that have it.
+    ``counts`` has each id's occurrences.
     """
 
     words: pa.Array
     buckets: int
     counts: np.ndarray
-    sharing: np.ndarray
 
     def ids(self, words: pa.Array) -> np.ndarray:
         """The id of each word."""
@@ -54,20 +67,21 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """All that scoring needs. Its size is set by the network's shape, not by the corpus."""
+    """All that scoring needs. ``word_counts`` grows with the corpus; the rest has a fixed size."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    word_counts: DataFrame
 
 
 class _Windows:
     """The tokens of some texts in a row, with edge tokens between the texts."""
 
-    def __init__(self, texts: pa.Array, model: LanguageModel) -> None:
-        self._shape = shape = model.network.shape
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary, shape: Shape) -> None:
+        self._shape = shape
         words, self.lengths = _words(texts)
         self.text_number = np.repeat(np.arange(len(texts)), self.lengths)
-        self.targets = model.vocabulary.ids(words)
+        self.words, self.targets = words, vocabulary.ids(words)
         self._place = np.arange(len(words)) + shape.radius * (self.text_number + 1)
         self._tokens = np.full(len(words) + shape.radius * (len(texts) + 1), shape.tokens - 1)
         self._tokens[self._place] = self.targets
@@ -81,13 +95,20 @@ class _Windows:
             some = some[np.argsort(classes, kind="stable")]
             yield some, self._tokens[self._place[some, None] + self._around], self.targets[some]
 
+    def counted(self, numbers: np.ndarray) -> pa.ListArray:
+        """For each text, the distinct words among the tokens of these numbers, with repeats."""
+        coded = self.words.take(numbers).dictionary_encode()
+        uses = self.text_number[numbers] << 32 | coded.indices.to_numpy()
+        pairs, repeats = np.unique(uses, return_counts=True)
+        words = coded.dictionary.take(pairs & (2**32 - 1))
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(self.lengths) + 1)).astype(np.int32)
+        entries = pa.StructArray.from_arrays([words, pa.array(repeats)], ["word", "repeats"])
+        return pa.ListArray.from_arrays(offsets, entries)
 
-def build_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
-    """Count every word of ``docs`` exactly, and give three quarters of the ids to the commonest.
 
-    Equal counts go by the words' bytes.
-    """
-    buckets = tokens // 4 - 1
+def count_words(docs: DataFrame, tokens: int) -> DataFrame:
+    """A stored table of every ``word`` of ``docs``, its ``bucket`` and its exact count ``n``."""
+    buckets = _bucket_count(tokens)
 
     def count(batches: Batches) -> Batches:
         for batch in in_slices(batches, 8 * MEGABYTE):
@@ -95,19 +116,24 @@ def build_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
             yield pa.record_batch({"word": words, "bucket": _buckets(words, buckets), "n": counts})
 
     partial = map_batches(docs.select(text_bytes()), count, "word binary, bucket long, n long")
-    with Stage(partial.groupBy("word", "bucket").agg(F.sum("n").alias("n"))) as counted:
-        listed = counted.rows.orderBy(F.desc("n"), "word").limit(tokens - buckets - 1).collect()
-        totals = counted.rows.groupBy("bucket").agg(F.sum("n"), F.count("*")).collect()
+    return materialize(partial.groupBy("word", "bucket").agg(F.sum("n").alias("n")))
+
+
+def build_vocabulary(word_counts: DataFrame, tokens: int) -> Vocabulary:
+    """Give three quarters of the ids to the commonest words of ``count_words``.
+
+    Equal counts go by the words' bytes.
+    """
+    buckets = _bucket_count(tokens)
+    listed = word_counts.orderBy(F.desc("n"), "word").limit(tokens - buckets - 1).collect()
 
-    counts, sharing = np.zeros(tokens), np.zeros(tokens)
-    for bucket, occurrences, words in totals:
-        counts[len(listed) + bucket], sharing[len(listed) + bucket] = occurrences, words
+    counts = np.zeros(tokens)
+    for bucket, occurrences in word_counts.groupBy("bucket").agg(F.sum("n")).collect():
+        counts[len(listed) + bucket] = occurrences
     for token, (_, bucket, occurrences) in enumerate(listed):
         counts[token] = occurrences
         counts[len(listed) + bucket] -= occurrences
-        sharing[len(listed) + bucket] -= 1
-    words = pa.array([bytes(row.word) for row in listed], pa.binary())
-    return Vocabulary(words, buckets, counts, np.maximum(sharing, 1))
+    return Vocabulary(pa.array([bytes(row.word) for row in listed], pa.binary()), buckets, counts)
 
 
 def train(docs: DataFrame, shape: Shape = DEFAULT_SHAPE, epochs: int = 1) -> LanguageModel:
@@ -117,13 +143,14 @@ def train(docs: DataFrame, shape: Shape = DEFAULT_SHAPE, epochs: int = 1) -> Lan
     target or as context. Null and empty texts add nothing, and repeated rows count each time. An
     empty table leaves the network untrained. The weights depend on how the rows are partitioned.
     """
-    vocabulary = build_vocabulary(docs, shape.tokens)
-    model = LanguageModel(vocabulary, WindowNetwork.untrained(shape, vocabulary.counts))
+    word_counts = count_words(docs, shape.tokens)
+    vocabulary = build_vocabulary(word_counts, shape.tokens)
+    network = WindowNetwork.untrained(shape, vocabulary.counts)
     lot = F.pmod(F.xxhash64("doc_id"), STEPS_PER_EPOCH)
     for step in range(epochs * STEPS_PER_EPOCH):
         texts = docs.where(lot == step % STEPS_PER_EPOCH).select(text_bytes())
-        model = LanguageModel(vocabulary, _trained_further(model, texts, step))
-    return model
+        network = _trained_further(network, vocabulary, texts, step)
+    return LanguageModel(vocabulary, network, word_counts)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,36 +159,86 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Gives ``doc_id``, ``n_tokens``, the summed ``pseudo_log_likelihood`` in nats and, to compare
     texts of different lengths, the ``pseudo_perplexity``. A text that is null or has no word sums
     to 0 and has a null perplexity. Repeated rows stay repeated, a null ``doc_id`` stays null, and
-    an empty table gives no rows.
+    an empty table gives no rows. A word that the model never met counts as if met once.
     """
+    hot, cold = _split_by_count(model.word_counts)
+    with Stage(_partial_scores(docs, model.vocabulary, model.network, hot)) as partial:
+        uses = partial.rows.select("row", F.inline("cold"))
+        # Integers make the sums independent of their order. A count of one has a logarithm of 0.
+        log_count = (F.log("n") * _LOG_FIXED_POINT + 0.5).cast("long").alias("log_count")
+        rest = (
+            uses.join(cold.where(F.col("n") > 1).select("word", log_count), "word")
+            .groupBy("row")
+            .agg((F.sum(F.col("repeats") * F.col("log_count")) / _LOG_FIXED_POINT).alias("rest"))
+        )
+        total = F.col("sum") + F.zeroifnull("rest")
+        return materialize(
+            partial.rows.join(rest, "row", "left").select(
+                "doc_id",
+                F.col("n").alias("n_tokens"),
+                total.alias("pseudo_log_likelihood"),
+                F.exp(-F.try_divide(total, "n")).alias("pseudo_perplexity"),
+            )
+        )
+
+
+def _split_by_count(word_counts: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The commonest words that fit in ``HOT_WORD_BYTES`` with their counts, and all the others."""
+    # Arrow takes twelve bytes for a word's offset and count.
+    sizes = word_counts.groupBy("n").agg(F.sum(F.length("word") + 12)).collect()
+    room, largest_cold = HOT_WORD_BYTES, 0
+    for count, size in sorted(sizes, reverse=True):
+        if (room := room - size) < 0:
+            largest_cold = count
+            break
+    is_hot = F.col("n") > largest_cold
+    return word_counts.where(is_hot).select("word", "n").toArrow(), word_counts.where(~is_hot)
+
+
+def _partial_scores(
+    docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, hot: pa.Table
+) -> DataFrame:
+    """Each ``row``'s ``n`` tokens and ``sum``, which lacks the log-counts of its ``cold`` words."""
+    shared = share(docs.sparkSession, (hot["word"].combine_chunks(), np.log(hot["n"].to_numpy())))
+    log_id_counts = np.log(np.maximum(vocabulary.counts, 1))
 
     def sum_up(batches: Batches) -> Batches:
-        for batch in in_slices(batches, MEGABYTE):
-            windows = _Windows(batch["text"], model)
-            scores = -np.log(model.vocabulary.sharing)[windows.targets]
+        hot_words, log_hot_counts = shared.value
+        for batch in in_slices(batches, 2 * MEGABYTE):
+            windows = _Windows(batch["text"], vocabulary, network.shape)
+            scores = np.zeros(len(windows.targets))
             for numbers, contexts, targets in windows.batches(np.arange(len(scores))):
-                scores[numbers] += model.network.log_probabilities(contexts, targets)
-            sums = np.bincount(windows.text_number, scores, len(batch)).astype(float)
-            yield pa.record_batch([batch["doc_id"], windows.lengths, sums], ["doc_id", "n", "sum"])
-
+                scores[numbers] = network.log_probabilities(contexts, targets)
+
+            bucketed = np.flatnonzero(windows.targets >= len(vocabulary.words))
+            found = pc.index_in(windows.words.take(bucketed), hot_words).fill_null(-1).to_numpy()
+            scores[bucketed] -= log_id_counts[windows.targets[bucketed]]
+            scores[bucketed[found >= 0]] += log_hot_counts[found[found >= 0]]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n": windows.lengths,
+                    "sum": np.bincount(windows.text_number, scores, len(batch)).astype(float),
+                    "cold": windows.counted(bucketed[found < 0]),
+                }
+            )
+
+    schema = "doc_id long, n long, sum double, cold array<struct<word: binary, repeats: long>>"
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    return map_batches(texts, sum_up, "doc_id long, n long, sum double").select(
-        "doc_id",
-        F.col("n").alias("n_tokens"),
-        F.col("sum").alias("pseudo_log_likelihood"),
-        F.exp(-F.try_divide("sum", "n")).alias("pseudo_perplexity"),
-    )
+    return map_batches(texts, sum_up, schema).withColumn("row", F.monotonically_increasing_id())
 
 
-def _trained_further(model: LanguageModel, texts: DataFrame, step: int) -> WindowNetwork:
-    shape, start = model.network.shape, model.network.weights
+def _trained_further(
+    before: WindowNetwork, vocabulary: Vocabulary, texts: DataFrame, step: int
+) -> WindowNetwork:
+    shape, start = before.shape, before.weights
     width, rate = 2 * shape.radius + 1, LEARNING_RATE / (1 + step) ** 0.5
 
     def descend(batches: Batches) -> dict[str, np.ndarray]:
         network, random, seen = WindowNetwork(shape, start.copy()), np.random.default_rng(step), 0
         squares = np.ones_like(start)
         for batch in in_slices(batches, 2 * MEGABYTE):
-            windows = _Windows(batch["text"], model)
+            windows = _Windows(batch["text"], vocabulary, shape)
             masked = random.permutation(np.arange(step % width, len(windows.targets), width))
             for _, contexts, targets in windows.batches(masked):
                 gradient = network.gradient(contexts, targets)
@@ -185,6 +262,10 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), np.bincount(text_number, minlength=len(texts))
 
 
+def _bucket_count(tokens: int) -> int:
+    return tokens // 4 - 1
+
+
 def _buckets(words: pa.Array, buckets: int) -> np.ndarray:
     """Hash each word by its last two bytes and the kind of its first, such as capital or digit."""
     if len(words) == 0:

@@ -19,10 +19,16 @@ def bracketed(seed, phrases=300):
     return " ".join(f"left{a} middle{a}{b} right{b}" for a, b in pairs)
 
 
+def counted(texts):
+    return Counter(word for text in texts for word in (text or "").encode().split())
+
+
+CORPUS = [*map(bracketed, range(120)), *ODD_TEXTS[:-1], prose(1)]
+
+
 @pytest.fixture(scope="module")
 def model(documents):
-    rows = numbered([*map(bracketed, range(120)), *ODD_TEXTS[:-1], prose(1)])
-    return lm.train(documents(rows).coalesce(1), SHAPE, epochs=2)
+    return lm.train(documents(numbered(CORPUS)).coalesce(1), SHAPE, epochs=2)
 
 
 @pytest.fixture
@@ -52,15 +58,18 @@ def test_the_gradient_equals_finite_differences(network):
 
 def test_the_vocabulary_counts_every_word_of_every_text(documents):
     texts = [*map(prose, range(30)), *ODD_TEXTS]
-    counts = Counter(word for text in texts for word in (text or "").encode().split())
-    vocabulary = lm.build_vocabulary(documents(numbered(texts)), SHAPE.tokens)
+    counts, table = counted(texts), lm.count_words(documents(numbered(texts)), SHAPE.tokens)
+    vocabulary = lm.build_vocabulary(table, SHAPE.tokens)
     assert vocabulary.words.to_pylist() == sorted(counts, key=lambda w: (-counts[w], w))[:24]
     ids = vocabulary.ids(pa.array(list(counts)))
     assert vocabulary.counts.tolist() == np.bincount(ids, [*counts.values()], SHAPE.tokens).tolist()
-    assert vocabulary.sharing[:-1].tolist() == np.bincount(ids).tolist()
+    assert sorted((bytes(row.word), row.n) for row in table.collect()) == sorted(counts.items())
 
 
-def test_a_score_sums_every_token_masked_on_its_own(documents, model):
+@pytest.mark.parametrize("hot_bytes", [0, 450, 2**20])
+def test_a_score_sums_every_token_masked_on_its_own(documents, model, monkeypatch, hot_bytes):
+    monkeypatch.setattr(lm, "HOT_WORD_BYTES", hot_bytes)
+    counts = counted(CORPUS)
     rows = [*numbered([*ODD_TEXTS[:-1], bracketed(500, 800), prose(7)]), (3, "one")]
     scores = lm.score(documents(rows), model).collect()
     assert sorted(row.doc_id for row in scores) == sorted(doc_id for doc_id, _ in rows)
@@ -68,7 +77,8 @@ def test_a_score_sums_every_token_masked_on_its_own(documents, model):
         words = (rows[doc_id][1] or "").encode().split()
         ids = model.vocabulary.ids(pa.array(words, pa.binary()))
         padded = np.pad(ids, 2, constant_values=SHAPE.tokens - 1)
-        expected = -np.log(model.vocabulary.sharing[ids]).sum() + sum(
+        shares = [counts[word] or 1 for word in words] / np.maximum(model.vocabulary.counts[ids], 1)
+        expected = np.log(shares).sum() + sum(
             model.network.log_probabilities(padded[[[at, at + 1, at + 3, at + 4]]], ids[[at]])[0]
             for at in range(len(ids))
         )
@@ -76,6 +86,17 @@ def test_a_score_sums_every_token_masked_on_its_own(documents, model):
         assert perplexity == (pytest.approx(np.exp(-total / n_tokens)) if words else None)
 
 
+@pytest.mark.parametrize("hot_bytes", [0, 2**20])
+def test_words_of_one_bucket_score_by_their_own_counts(documents, monkeypatch, hot_bytes):
+    monkeypatch.setattr(lm, "HOT_WORD_BYTES", hot_bytes, raising=False)
+    # Made up for the test: a word and a garbled one that ends alike, both too rare for an id.
+    common = " ".join(f"w{number}" for number in range(30))
+    model = lm.train(documents(numbered([*[common] * 50, "shor " * 40, "qzxjkor"])), SHAPE)
+    rows = [(None, f"w1 {word} w2 {word}") for word in ("shor", "shor", "qzxjkor")]
+    garbled, *real = sorted(row[2] for row in lm.score(documents(rows), model).collect())
+    assert real == pytest.approx([garbled + 2 * np.log(40)] * 2, abs=1e-4)
+
+
 def test_held_out_text_scores_far_better_in_order_than_shuffled(documents, model):
     words = bracketed(501).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), ODD_TEXTS[-1]]
