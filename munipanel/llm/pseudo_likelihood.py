@@ -139,9 +139,9 @@ def build_vocabulary(word_counts: DataFrame, tokens: int) -> Vocabulary:
 def train(docs: DataFrame, shape: Shape = DEFAULT_SHAPE, epochs: int = 1) -> LanguageModel:
     """Train on the whole text of every row of ``docs``, ``epochs`` times.
 
-    An epoch masks the middle of windows that lie side by side, so each token takes part once, as a
-    target or as context. Null and empty texts add nothing, and repeated rows count each time. An
-    empty table leaves the network untrained. The weights depend on how the rows are partitioned.
+    An epoch masks every token once. Null and empty texts add nothing, and repeated rows count each
+    time. An empty table leaves the network untrained. The weights depend on how the rows are
+    partitioned.
     """
     word_counts = count_words(docs, shape.tokens)
     vocabulary = build_vocabulary(word_counts, shape.tokens)
@@ -232,14 +232,14 @@ def _trained_further(
     before: WindowNetwork, vocabulary: Vocabulary, texts: DataFrame, step: int
 ) -> WindowNetwork:
     shape, start = before.shape, before.weights
-    width, rate = 2 * shape.radius + 1, LEARNING_RATE / (1 + step) ** 0.5
+    rate = LEARNING_RATE / (1 + step) ** 0.5
 
     def descend(batches: Batches) -> dict[str, np.ndarray]:
         network, random, seen = WindowNetwork(shape, start.copy()), np.random.default_rng(step), 0
         squares = np.ones_like(start)
         for batch in in_slices(batches, 2 * MEGABYTE):
             windows = _Windows(batch["text"], vocabulary, shape)
-            masked = random.permutation(np.arange(step % width, len(windows.targets), width))
+            masked = random.permutation(len(windows.targets))
             for _, contexts, targets in windows.batches(masked):
                 gradient = network.gradient(contexts, targets)
                 squares += gradient**2

@@ -97,6 +97,19 @@ def test_words_of_one_bucket_score_by_their_own_counts(documents, monkeypatch, h
     assert real == pytest.approx([garbled + 2 * np.log(40)] * 2, abs=1e-4)
 
 
+def test_an_epoch_trains_on_every_token_once(documents, monkeypatch):
+    targets, gradient = [], WindowNetwork.gradient
+
+    def recorded(network, contexts, masked):
+        targets.extend(masked)
+        return gradient(network, contexts, masked)
+
+    monkeypatch.setattr(WindowNetwork, "gradient", recorded)
+    monkeypatch.setattr(lm, "sum_vectors", lambda rows, task: task(rows.toArrow().to_batches()))
+    model = lm.train(documents(numbered([*map(prose, range(9)), "one", None])), SHAPE)
+    assert np.bincount(targets, minlength=SHAPE.tokens).tolist() == model.vocabulary.counts.tolist()
+
+
 def test_held_out_text_scores_far_better_in_order_than_shuffled(documents, model):
     words = bracketed(501).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), ODD_TEXTS[-1]]
