@@ -9,7 +9,8 @@ ranges, and each task merges a conversation with the one before it. An opening t
 is thereby spread over many tasks and trees, and costs one repetition for each tree.
 
 A conversation of more turns than any model could attend to is first cut into sections, which are
-then treated as conversations. So no task ever gathers more than a section.
+then treated as conversations whose positions carry on from the section before. So no task ever
+gathers more than a section.
 """
 
 import hashlib
@@ -20,13 +21,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.llm.chat_template import ASSISTANT, VOCABULARY, ChatTokenizer, parse, unescape
 from munipanel.llm.tasks import Batches, arrow_row_type, batched, map_batches, share
 from munipanel.operators.frames import stack
 from munipanel.operators.joins import Lookup
+from munipanel.operators.ranking import running_total
+from munipanel.sources.scratch import Stage
 
 MAX_TOKENS = 16_384
 MAX_CONVERSATIONS = 1024
@@ -34,18 +38,15 @@ MAX_CONVERSATIONS = 1024
 # A section has at most two to this power of turns.
 SECTION_BITS = 10
 
-# Sections sort in the order of their turns.
-_SECTION = "struct<block: long, part: int>"
-
-TREE_SCHEMA = f"""
+TREE_SCHEMA = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, ancestors: array<struct<start: int, end: int>>, n_conversations: int
     >>,
-    conversations array<struct<conv_id: long, section: {_SECTION}, last_node: int>>
+    conversations array<struct<conv_id: long, section: long, last_node: int>>
 """
-CONVERSATION_SCHEMA = f"""
-    conv_id long, section {_SECTION}, formatted string,
+CONVERSATION_SCHEMA = """
+    conv_id long, section long, formatted string,
     turns array<struct<role: string, text: string>>, loss_text string
 """
 
@@ -54,7 +55,7 @@ _DIGESTS_PER_BATCH = 2**13
 
 Turn = tuple[str, str]
 Interval = tuple[int, int]
-Member = tuple[int, dict]
+Member = tuple[int, int]
 
 
 @dataclass
@@ -85,9 +86,10 @@ class _Node:
 class _Tree:
     """A tree that takes conversations in sorted order, and so only grows along its last path."""
 
-    def __init__(self) -> None:
+    def __init__(self, first_position: int = 0) -> None:
+        self.first_position = first_position
         self.tokens = 0
-        self.conversations: list[tuple[int, dict, int]] = []
+        self.conversations: list[tuple[int, int, int]] = []
         self._nodes: list[_Node] = []
         self._path: list[_Node] = []
 
@@ -105,7 +107,7 @@ class _Tree:
                 turn,
                 number=len(self._nodes),
                 start=self.tokens,
-                position=parent.position + len(parent.ids) if parent else 0,
+                position=parent.position + len(parent.ids) if parent else self.first_position,
                 ids=np.array(ids, dtype=np.int32),
                 loss_mask=loss_mask,
                 ancestors=parent.with_ancestors() if parent else [],
@@ -140,10 +142,11 @@ def prefix_trees(
         and to the earlier tokens of the turn. ``n_conversations`` is the weight of their loss.
     conversations: each member's ``conv_id`` and ``section``, and the node that it ends with.
 
-    Turns numbered 0 to 1023 are one section, the next 1,024 another, and so on; unnumbered turns
-    make the last. Every section is in exactly one tree, whole. A tree has at most
-    ``MAX_CONVERSATIONS`` members, and exceeds ``max_tokens`` only if a single member does. Where
-    trees part may vary with the partitioning; what they hold for a conversation doesn't.
+    A conversation's first 1,024 turns, however they are numbered, are section 0, the next 1,024
+    section 1, and so on. Positions run on through the sections, but attention stays within one.
+    Every section is in exactly one tree, whole. A tree has at most ``MAX_CONVERSATIONS`` members,
+    and exceeds ``max_tokens`` only if a single member does. Where trees part may vary with the
+    partitioning; what they hold for a conversation doesn't.
 
     Rows go by ``turn``, null last, then by role and text. A null role or text is an empty one, and
     repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation and are
@@ -154,16 +157,18 @@ def prefix_trees(
 
     def merge(batches: Batches) -> Batches:
         conversations = (
-            ((conv_id, section), [(turn["role"], turn["text"]) for turn in said])
+            ((conv_id, section), position, [(turn["role"], turn["text"]) for turn in said])
             for batch in batches
-            for conv_id, section, said in zip(*batch.to_pydict().values(), strict=True)
+            for conv_id, section, said, position in zip(*batch.to_pydict().values(), strict=True)
         )
         trees = _grow(conversations, tokenizer.value, max_tokens)
         rows = ((tree.row(), tree.tokens) for tree in trees)
         yield from batched(rows, row_type, _TOKENS_PER_BATCH)
 
-    order = ["path", "conv_id", "section"]
-    in_order = _sections(turns).repartitionByRange(*order).sortWithinPartitions(*order)
+    path = F.transform("turns", lambda turn: F.xxhash64(turn))
+    sections = _sections(turns, tokenizer).withColumn("path", path)
+    order = ["first_position", "path", "conv_id", "section"]
+    in_order = sections.repartitionByRange(*order).sortWithinPartitions(*order)
     return map_batches(in_order.drop("path"), merge, TREE_SCHEMA)
 
 
@@ -238,48 +243,60 @@ def digests(trees: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     return stack(map_batches(part, digest_each, schema) for part in parts)
 
 
-def _sections(turns: DataFrame) -> DataFrame:
-    """Per ``conv_id`` and ``section``: its ``turns`` in order, and their hashes as its ``path``.
-
-    Blocks of turn numbers spread a long conversation over tasks. Where numbers repeat a block can
-    still be too long, so it is cut into parts by the rank of its rows, in the same shuffle.
-    """
+def _sections(turns: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """Per ``conv_id`` and ``section``: its ``turns`` in order, and their ``first_position``."""
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    block = F.shiftright(F.col("turn").cast("long"), SECTION_BITS)
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "said")
-    ranked = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select(
-            F.col("conv_id").cast("long"),
-            F.coalesce(block, F.lit(2**63 - 1)).alias("block"),
-            "turn",
-            F.struct(*said).alias("said"),
-        )
-        .withColumn("rank", F.row_number().over(in_block) - 1)
-    )
-    return (
-        ranked.groupBy("conv_id", "block", F.shiftright("rank", SECTION_BITS).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "said")))["said"].alias("turns"))
-        .select("conv_id", F.struct("block", "part").alias("section"), "turns")
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.struct(*said).alias("said"))
+    rows = turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long"), entry.alias("entry")
     )
+    lengths = rows.groupBy("conv_id").count()
+    long, divided = Lookup(lengths.where(F.col("count") > 2**SECTION_BITS), "conv_id"), []
+    if long.count:
+        rows, divided = long.join(rows, "anti"), [_divided(long.join(rows, "semi"), tokenizer)]
+    zero = F.lit(0).cast("long")
+    return stack([_gathered(rows, zero).withColumn("first_position", zero), *divided])
+
+
+def _divided(rows: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """The ``_sections`` of long conversations, whose turns are ranked and measured in slices."""
+
+    def measure(batches: Batches) -> Batches:
+        encode = tokenizer.value.encode_turn
+        for batch in batches:
+            sizes = [sum(len(encode(**turn)[0]) for turn in own.as_py()) for own in batch["turns"]]
+            yield batch.append_column("tokens", pa.array(sizes, pa.int64()))
+
+    ranked = running_total(rows, ["conv_id"], ["entry"], F.lit(1))
+    sections = _gathered(ranked, F.shiftright("before", SECTION_BITS))
+    schema = "conv_id long, section long, turns array<struct<role: string, text: string>>"
+    with Stage(map_batches(sections, measure, f"{schema}, tokens long")) as measured:
+        placed = running_total(measured.rows, ["conv_id"], ["section"], F.col("tokens"))
+    return placed.select(*sections.columns, F.col("before").alias("first_position"))
+
+
+def _gathered(rows: DataFrame, section: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("entry"))["said"]
+    return rows.groupBy("conv_id", section.alias("section")).agg(in_order.alias("turns"))
 
 
 def _grow(
-    conversations: Iterable[tuple[Member, list[Turn]]], tokenizer: ChatTokenizer, max_tokens: int
+    conversations: Iterable[tuple[Member, int, list[Turn]]],
+    tokenizer: ChatTokenizer,
+    max_tokens: int,
 ) -> Iterator[_Tree]:
     def encoded(turns: list[Turn]) -> list[tuple[Turn, list, slice]]:
         return [(turn, *tokenizer.encode_turn(*turn)) for turn in turns]
 
     tree = _Tree()
-    for member, turns in conversations:
-        shared = tree.shared_turns(turns)
+    for member, position, turns in conversations:
+        shared = tree.shared_turns(turns) if position == tree.first_position else 0
         rest = encoded(turns[shared:])
         overflows = rest and tree.tokens + sum(len(ids) for _, ids, _ in rest) > max_tokens
         if not shared or overflows or len(tree.conversations) == MAX_CONVERSATIONS:
             if tree.conversations:
                 yield tree
-            tree, shared, rest = _Tree(), 0, encoded(turns[:shared]) + rest
+            tree, shared, rest = _Tree(position), 0, encoded(turns[:shared]) + rest
         tree.add(member, shared, rest)
     if tree.conversations:
         yield tree

@@ -133,5 +133,34 @@ def test_an_endless_conversation_is_cut_into_sections_and_read_back_whole(docume
     assert_rows(queries.chat_digests(turns).drop("formatted_chars"), expected)
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(documents):
+    numbers = {1: (0, None), 2: (1023, 1024), 3: (-1, 10**12)}
+    rows = [
+        (n, at, role, f"{role} {n}")
+        for n in numbers
+        for at, role in zip(numbers[n], ("user", "assistant"), strict=True)
+    ]
+    trees = chat_trees.prefix_trees(documents(rows, TURNS)).collect()
+    assert len(trees) == len(numbers)
+    for tree in trees:
+        prompt, answer = tree.nodes
+        assert answer.ancestors == [(prompt.start, prompt.end)]
+        assert any(tree.loss_mask[answer.start :]) and not any(tree.loss_mask[: answer.start])
+        assert tree.position_ids == list(range(len(tree.input_ids)))
+
+
+def test_positions_run_on_through_the_sections_of_a_long_conversation(documents, monkeypatch):
+    monkeypatch.setattr(chat_trees, "SECTION_BITS", 3)
+    rows = [(n, 5 * at, "assistant", "again") for n in (8, 9, 20) for at in range(n)]
+    found = {}
+    for tree in chat_trees.prefix_trees(documents(rows, TURNS)).collect():
+        for conv_id, section, last in tree.conversations:
+            found[conv_id, section] = tree.position_ids[: tree.nodes[last].end]
+    assert sorted(found) == [(8, 0), (9, 0), (9, 1), (20, 0), (20, 1), (20, 2)]
+    for n in (8, 9, 20):
+        positions = [at for key in sorted(found) if key[0] == n for at in found[key]]
+        assert positions == list(range(n * len(found[8, 0]) // 8))
+
+
 def test_an_empty_table(documents):
     assert queries.chat_digests(documents([], TURNS)).isEmpty()
