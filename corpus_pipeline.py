@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.llm import decontamination, language, packing, quality, simhash
-from munipanel.llm.queries import is_held_out, read_documents, read_table
+from munipanel.llm.queries import read_documents, read_table
 from munipanel.session import start_session
 from munipanel.sources.scratch import Stage
 
@@ -30,10 +30,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the languages learned from ``docs`` themselves.
 
-    Null and letterless texts go, and repeated rows fare alike. A document's own ``lang`` or id may
-    be null without harm to it, but then it teaches nothing. If nothing can be learned, all stay.
+    Every labelled row teaches, and held-out scores set how close a resemblance must be. Null and
+    letterless texts go, and repeated rows fare alike. A document's own ``lang`` may be null without
+    harm to it, but then it teaches nothing. If nothing can be learned, all stay.
     """
-    return language.keep_identified(docs, language.learn_prototypes(docs.where(~is_held_out())))
+    prototypes, thresholds = language.learn_with_thresholds(docs)
+    return language.keep_identified(docs, prototypes, thresholds=thresholds)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

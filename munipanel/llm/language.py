@@ -35,6 +35,9 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 MIN_SCORE = 0.15
 
+# A language's threshold goes by the score that one in this many of its held-out texts falls below.
+CALIBRATION_TEXTS = 20
+
 # Bounds the model, at 8 KB a language. More labels than this are taken for a wrong column.
 MAX_LANGUAGES = 2000
 
@@ -43,6 +46,7 @@ _GAP = ord(" ")
 _CHARACTERS_AT_ONCE = 2**18
 _TRIGRAMS_AT_ONCE = 2048
 _FIXED_POINT = 2**16
+_HELD_OUT, _LEARNED = "h", "l"
 
 Prototypes = Mapping[str, np.ndarray]
 
@@ -116,25 +120,29 @@ def learn_prototypes(docs: DataFrame) -> Prototypes:
     Every text weighs the same, however long it is; repeated rows count each time. Rows with a null
     ``lang`` or without a letter teach nothing, so an empty table gives no prototypes.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_bytes())
-    if (languages := labelled.select("lang").distinct().count()) > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learned")
+    return _prototypes(_bundles(docs, F.lit(False)))
 
-    def bundle_by_language(batches: Batches) -> dict[str, np.ndarray]:
-        encoder, sums = Encoder(), defaultdict(float)
-        for batch in in_slices(batches, 4 * MEGABYTE):
-            profiles = defaultdict(list)
-            for lang, text in zip(batch["lang"].to_pylist(), decoded(batch["text"]), strict=True):
-                profiles[lang].append(encoder.trigrams(text))
-            # Bundling is linear, so the texts' weights are added first and bundled only once.
-            for lang, texts in profiles.items():
-                sums[lang] += encoder.bundle(*_added_up(texts))
-        return {lang: np.rint(vector * _FIXED_POINT) for lang, vector in sums.items()}
 
-    return {
-        lang: (vector / np.linalg.norm(vector)).astype(np.float32)
-        for lang, vector in sum_vectors(labelled, bundle_by_language).items()
-        if vector.any()
+def learn_with_thresholds(docs: DataFrame) -> tuple[Prototypes, dict[str, float]]:
+    """``learn_prototypes`` of all ``docs``, and the score that a text must exceed in each language.
+
+    A quarter of the labelled texts, with their copies, is scored by prototypes of the others. Of
+    those that get their own label, a low quantile is taken. The threshold lies halfway between it
+    and ``MIN_SCORE``, as the quantile itself would reject a share of the clean texts. A language
+    with fewer than ``CALIBRATION_TEXTS`` such texts gets no threshold of its own.
+    """
+    held_out = F.pmod(F.xxhash64("text"), 4) == 0
+    bundles = _bundles(docs, held_out)
+    others = _prototypes({name: vector for name, vector in bundles.items() if name[0] == _LEARNED})
+    trials = docs.where(held_out & F.col("lang").isNotNull())
+    matches = trials.select("lang", _best_match(docs, others).alias("match"))
+    # Rounding bounds the distinct values that the exact percentile has to hold.
+    clean = F.when(F.col("match.lang_pred") == F.col("lang"), F.round("match.score", 3))
+    lows = matches.groupBy("lang").agg(F.count(clean), F.percentile(clean, 1 / CALIBRATION_TEXTS))
+    return _prototypes(bundles), {
+        lang: max((low + MIN_SCORE) / 2, MIN_SCORE)
+        for lang, texts, low in lows.collect()
+        if texts >= CALIBRATION_TEXTS
     }
 
 
@@ -150,13 +158,57 @@ def identify(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, prototypes: Prototypes, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    prototypes: Prototypes,
+    min_score: float = MIN_SCORE,
+    thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score over ``min_score`` in a language.
+    """The rows of ``docs``, with all their columns, that score over their language's threshold.
 
-    Texts without a letter go. If there are no prototypes nothing can be judged, and all rows stay.
+    A text's language is the one it matches best, and ``min_score`` holds for those that are not in
+    ``thresholds``. Texts without a letter go. If there are no prototypes nothing can be judged, and
+    all rows stay.
     """
-    return docs.where(_best_match(docs, prototypes)["score"] > min_score) if prototypes else docs
+    if not prototypes:
+        return docs
+    match, least = _best_match(docs, prototypes), F.lit(min_score)
+    if thresholds:
+        by_language = F.create_map(*(F.lit(part) for pair in thresholds.items() for part in pair))
+        least = F.coalesce(F.try_element_at(by_language, match["lang_pred"]), least)
+    return docs.where(match["score"] > least)
+
+
+def _bundles(docs: DataFrame, held_out: Column) -> dict[str, np.ndarray]:
+    """The sums of the labelled texts' vectors, named by ``_HELD_OUT`` or ``_LEARNED`` and label."""
+    labelled = docs.where(F.col("lang").isNotNull())
+    if (languages := labelled.select("lang").distinct().count()) > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learned")
+
+    def bundle_by_name(batches: Batches) -> dict[str, np.ndarray]:
+        encoder, sums = Encoder(), defaultdict(float)
+        for batch in in_slices(batches, 4 * MEGABYTE):
+            profiles = defaultdict(list)
+            for name, text in zip(batch["name"].to_pylist(), decoded(batch["text"]), strict=True):
+                profiles[name].append(encoder.trigrams(text))
+            # Bundling is linear, so the texts' weights are added first and bundled only once.
+            for name, texts in profiles.items():
+                sums[name] += encoder.bundle(*_added_up(texts))
+        return {name: np.rint(vector * _FIXED_POINT) for name, vector in sums.items()}
+
+    part = F.when(held_out, _HELD_OUT).otherwise(_LEARNED)
+    named = labelled.select(F.concat(part, "lang").alias("name"), text_bytes())
+    return sum_vectors(named, bundle_by_name)
+
+
+def _prototypes(bundles: Mapping[str, np.ndarray]) -> Prototypes:
+    sums = defaultdict(int)
+    for name, vector in bundles.items():
+        sums[name[1:]] += vector
+    return {
+        lang: (vector / np.linalg.norm(vector)).astype(np.float32)
+        for lang, vector in sums.items()
+        if vector.any()
+    }
 
 
 def _added_up(profiles: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from munipanel.llm import language
+from munipanel.llm.queries import is_held_out
 from munipanel.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.test_packing import ids_of, plain_tokenizer
@@ -40,6 +42,27 @@ def test_each_stage_drops_its_own_documents_and_leaves_the_rest_whole(spark, doc
         assert_rows(docs, expected)
 
 
+def test_the_language_stage_drops_an_unlearned_language_in_a_known_script(spark, documents):
+    known = [(n, prose(n, 50 + n, lang), lang) for n, lang in numbered(["aa", "bb"] * 150)]
+    # Portuguese, made up for the test.
+    foreign = """
+        Todo sábado o povo do vale vinha para a reta do lago, pelo lado da mata, para pagar o gado
+        e tomar a sopa do palácio. A visita do piloto, parado sobre a torre, era a nota do dia: ele
+        relata a vida na capital, repara a porta, mira a pista e volta para a vila num minuto.
+    """
+    docs = documents([*known, (900, foreign, None)], COLUMNS)
+    guesses = language.identify(docs, language.learn_prototypes(docs))
+    assert guesses.where("doc_id = 900").first().score > language.MIN_SCORE
+    assert_rows(corpus_pipeline.identify_languages(spark, docs, ""), documents(known, COLUMNS))
+
+
+def test_the_language_stage_learns_from_every_labelled_row(spark, documents):
+    rare = documents([(n, prose(n, lang="cc"), "cc") for n in range(100, 120)], COLUMNS)
+    docs = documents(CLEAN, COLUMNS).union(rare.where(is_held_out()))
+    assert docs.count() > len(CLEAN)
+    assert_rows(corpus_pipeline.identify_languages(spark, docs, ""), docs)
+
+
 def test_a_run_packs_exactly_the_clean_documents(spark, documents, data_dir):
     documents(CORPUS, COLUMNS).write.parquet(f"{data_dir}/documents.parquet")
     packed, tokenize = {}, plain_tokenizer()
