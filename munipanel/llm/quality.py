@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.sources.tables import StoredTable
-
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 3
 
@@ -66,10 +64,10 @@ def ledger(docs: DataFrame) -> DataFrame:
 
 
 def store_ledger(docs: DataFrame, path: str) -> DataFrame:
-    """Make the ledger of ``docs`` the table at ``path``, and return it read back."""
-    table = StoredTable(docs.sparkSession, path)
-    table.replace(ledger(docs))
-    return table.read()
+    """Write the ledger of ``docs`` as Parquet to the new folder ``path``; return it read back."""
+    entries = ledger(docs)
+    entries.write.parquet(path)
+    return docs.sparkSession.read.schema(entries.schema).parquet(path)
 
 
 def apply_policy(entries: DataFrame, version: int = DEFAULT_POLICY) -> DataFrame:

@@ -150,4 +150,5 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.store_ledger(read_documents(spark, data_dir), scratch_folder(spark, "ledger"))
+    folder = f"{scratch_folder(spark, 'ledger')}/entries"
+    return quality.store_ledger(read_documents(spark, data_dir), folder)
