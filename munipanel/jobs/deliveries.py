payments_delivery_ledger: store deliveries without sorting them

Symptom: Loading large deliveries into the ledger spilled to disk.
Evidence: The partitioned writes sorted all of a task's rows by delivery, although each parsed file holds only one. On 0.10 GB, a task of the first load held up to 101 MB for accepted rows and 17 MB for quarantined ones.
Fix: A task reads one parsed file and streams its rows into one open output file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1174 -> 1124 s, shuffle 0.00 -> 0.00 GB, spill 0.21 -> 0.00 GB, read 11.42 -> 11.42 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1040 -> 537 MB; at 6 GB of input CPU 5264 -> 5050 s, shuffle 0.00 -> 0.00 GB, spill 11.22 -> 5.76 GB, read 69.48 -> 69.47 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1116 -> 1102 s, shuffle 0.00 -> 0.00 GB, spill 0.21 -> 0.00 GB, read 11.46 -> 11.47 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 940 -> 537 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.text import is_blank
 from munipanel.operators.frames import literal_frame, stack
+from munipanel.session import unpacked_reads, unsorted_writes
 from munipanel.sources.csv import read_csv
 from munipanel.sources.schemas import PAYMENT_NUMBERS, PAYMENT_TYPES, TEXT_PAYMENTS, ddl
 from munipanel.sources.scratch import Stage
@@ -67,7 +68,12 @@ class DeliveryLedger:
         self._create_tables()
         if not (due := self._due(deliveries)):
             return
-        with Stage(stack(map(self._parse, due.values()))) as parsed:
+        # A parsed file holds a single delivery, so a task that reads just one has nothing to sort.
+        with (
+            Stage(stack(map(self._parse, due.values()))) as parsed,
+            unpacked_reads(self.spark),
+            unsorted_writes(self.spark, partitions=1),
+        ):
             unreadable = _has_unreadable_number()
             for table, rows in [
                 (self.accepted, with_typed_numbers(parsed.rows.where(~unreadable))),

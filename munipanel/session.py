@@ -1,7 +1,7 @@
 """The Spark session that the command line runs in."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +35,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def unsorted_writes(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Within the block, a task streams rows into as many ``partitions``, with a file open for each.
+
+    Otherwise it first sorts all its rows by partition, and spills those that don't fit in memory.
+    A task that meets more partitions still does so with the rest of its rows.
+    """
+    limit = {"spark.sql.maxConcurrentOutputFileWriters": str(partitions + 1)}
+    return session_settings(spark, limit)
+
+
+def unpacked_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task reads from one file only. Large files are still split."""
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": whole_task})

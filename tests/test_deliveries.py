@@ -3,8 +3,10 @@
 import pytest
 
 from munipanel.jobs.deliveries import DELIVERY_KEY, Delivery, DeliveryLedger
+from munipanel.session import session_settings
 from munipanel.sources.schemas import PAYMENT_TYPES
 from tests.compare import assert_rows
+from tests.metrics import recorded_tasks
 
 HEADER = ",".join(PAYMENT_TYPES)
 
@@ -73,6 +75,34 @@ def test_a_load_that_stopped_before_its_record_can_be_run_again(ledger, deliver,
     assert_rows(ledger.report(), [("bpc", "01", 1, 1, 1, 1.0)])
 
 
+def test_rows_are_stored_without_being_held_in_a_task(spark, ledger, deliver, tmp_path):
+    names, lines = ["01", "02", "03"], amounts(*[1, "junk"] * 50)
+    # With this setting Spark would pack the files of all three deliveries into one task.
+    with (
+        session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}),
+        recorded_tasks(spark, tmp_path / "log") as tasks,
+    ):
+        ledger.load(deliver(lines, name) for name in names)
+    storing = [task for task in tasks if task["Output Metrics"]["Records Written"] >= 50]
+    assert {task["Peak Execution Memory"] for task in storing} == {0}
+    assert max(task["Input Metrics"]["Records Read"] for task in storing) == 100
+    assert_rows(ledger.report(), [("bpc", name, 1, 50, 50, 50.0) for name in names])
+
+
+def test_null_and_repeated_rows_are_kept_and_an_empty_correction_clears(ledger, deliver):
+    odd = [*amounts("", "junk", "junk"), *[",,,,,,,,,"] * 2]
+    ledger.load([deliver(odd), deliver(odd, "02"), deliver(amounts(), "03")])
+    assert_rows(ledger.report(), [("bpc", name, 1, 3, 2, None) for name in ("01", "02")])
+    ledger.load([deliver(amounts(), version=2)])
+    assert_rows(ledger.report(), [("bpc", "02", 1, 3, 2, None)])
+
+
+def test_a_load_leaves_the_session_settings_alone(spark, ledger, deliver):
+    before = spark.conf.getAll
+    ledger.load([deliver(amounts(1))])
+    assert spark.conf.getAll == before
+
+
 def test_a_name_must_be_fit_for_a_folder():
     with pytest.raises(ValueError, match="only letters"):
         Delivery("bpc", "a/b", "anywhere")
