@@ -14,6 +14,7 @@ from munipanel.functions.keys import MONTH_KEY, YEAR_KEY, key_date
 from munipanel.functions.month_sets import collect_months, each_month
 from munipanel.functions.periods import is_usable_year
 from munipanel.operators.frames import stack
+from munipanel.session import unsorted_writes
 from munipanel.sources.batches import BATCH, BatchedTable, numbered
 from munipanel.sources.scratch import Stage
 from munipanel.sources.tables import Layout, StoredTable
@@ -42,7 +43,7 @@ class RunningTotals:
 
     def replace(self, events: DataFrame, number: int = 0) -> None:
         """Start afresh from ``events``, as the batch ``number``."""
-        with Stage(_reduced(events)) as reduced:
+        with self._staged(events) as reduced:
             people = _people(reduced.rows)
             self.table.replace(self._as_stored(_totals(reduced.rows, people), number))
             self.people.replace(people, number)
@@ -55,12 +56,13 @@ class RunningTotals:
         """
         if number <= self.people.last_batch():
             return
-        with Stage(_reduced(events), self.table.spark) as reduced:
-            years = [row.year for row in reduced.rows.select(_year()).distinct().collect()]
+        with self._staged(events) as reduced:
+            touched = _monthly_sums(reduced.rows).select(_year()).distinct()
+            years = [row.year for row in touched.collect()]
             summary = self.people.table.read().where(F.col("year").isin(years))
             stored = self.table.read().where(F.zeroifnull(F.year("data_referencia")).isin(years))
             with Stage(_unseen_months(_people(reduced.rows), summary)) as unseen:
-                totals = _increased(stored, _totals(reduced.rows, unseen.rows), number)
+                totals = _increased(stored, _increments(reduced.rows, unseen.rows), number)
                 with Stage(self._as_stored(totals, number)) as changed:
                     self.table.upsert(changed.rows)
                 self.people.append(unseen.rows, number)
@@ -69,6 +71,12 @@ class RunningTotals:
         """The stored totals whose last batch is ``number``."""
         return self.table.read().where(F.col(BATCH) == number)
 
+    def _staged(self, events: DataFrame) -> Stage:
+        """The reduced events, with people and monthly sums apart, so that each is read alone."""
+        reduced = _reduced(events).withColumn("is_sum", F.col("mes").isNotNull())
+        with unsorted_writes(events.sparkSession, partitions=2):
+            return Stage(reduced, self.table.spark, partition_by=["is_sum"])
+
     def _as_stored(self, totals: DataFrame, number: int) -> DataFrame:
         return numbered(self._finish(totals).select("*", key_date()), number)
 
@@ -95,10 +103,14 @@ def _reduced(events: DataFrame) -> DataFrame:
 
 
 def _people(reduced: DataFrame) -> DataFrame:
-    people = reduced.where(F.col("beneficiario_id").isNotNull())
+    people = reduced.where(~F.col("is_sum") & F.col("beneficiario_id").isNotNull())
     return people.select(*_PERSON_YEAR, _year(), "months")
 
 
+def _monthly_sums(reduced: DataFrame) -> DataFrame:
+    return reduced.where(F.col("is_sum")).drop("beneficiario_id", "months", "is_sum")
+
+
 def _merge_months(people: DataFrame) -> DataFrame:
     return people.groupBy(*_PERSON_YEAR, "year").agg(F.bit_or("months").alias("months"))
 
@@ -110,11 +122,15 @@ def _unseen_months(people: DataFrame, summary: DataFrame) -> DataFrame:
     return compared.where(F.col("months") != 0)
 
 
+def _increments(reduced: DataFrame, people: DataFrame) -> DataFrame:
+    """What the months gain, not yet added up: one for each of their ``people``, and their sums."""
+    counted = each_month(people, F.col("months")).select(*MONTH_KEY, F.lit(1).alias(PEOPLE))
+    return stack([counted, _monthly_sums(reduced).withColumn(PEOPLE, F.lit(0))])
+
+
 def _totals(reduced: DataFrame, people: DataFrame) -> DataFrame:
     """Per month: the number of ``people`` that have it, and the sums of the ``reduced`` events."""
-    counted = each_month(people, F.col("months")).select(*MONTH_KEY, F.lit(1).alias(PEOPLE))
-    summed = reduced.where(F.col("mes").isNotNull()).drop("beneficiario_id", "months")
-    parts = stack([counted, summed.withColumn(PEOPLE, F.lit(0))])
+    parts = _increments(reduced, people)
     return parts.groupBy(*MONTH_KEY).agg(*_sums(parts))
 
 

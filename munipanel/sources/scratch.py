@@ -5,6 +5,7 @@ Files there outlive any executor, so losing one never loses an intermediate resu
 
 import re
 import tempfile
+from collections.abc import Sequence
 from functools import cache, cached_property
 from pathlib import Path
 from typing import Self
@@ -36,13 +37,16 @@ class Stage:
     """A result that is computed now and written to the shared folder; ``rows`` reads it back.
 
     Unlike a checkpoint, the written table tells Spark its true size, which later joins are planned
-    by. Closing the stage, or leaving it as a context, removes its files.
+    by. A filter on the ``partition_by`` columns, which come last in ``rows``, opens only the files
+    that it needs. Closing the stage, or leaving it as a context, removes its files.
     """
 
-    def __init__(self, rows: DataFrame, spark: SparkSession | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         spark = spark or rows.sparkSession
         self._folder = TemporaryFolder(spark, shared_folder(spark), "stage")
-        rows.write.parquet(f"{self._folder.path}/rows")
+        rows.write.parquet(f"{self._folder.path}/rows", partitionBy=partition_by or None)
         self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
 
     def __enter__(self) -> Self:
