@@ -7,14 +7,14 @@ the same form, and only the bits that the summary lacks are counted and appended
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.keys import MONTH_KEY, YEAR_KEY, key_date
 from munipanel.functions.month_sets import collect_months, each_month
 from munipanel.functions.periods import is_usable_year
 from munipanel.operators.frames import stack
-from munipanel.session import unsorted_writes
+from munipanel.session import broadcast_limit, unsorted_writes
 from munipanel.sources.batches import BATCH, BatchedTable, numbered
 from munipanel.sources.scratch import Stage
 from munipanel.sources.tables import Layout, StoredTable
@@ -61,7 +61,11 @@ class RunningTotals:
             years = [row.year for row in touched.collect()]
             summary = self.people.table.read().where(F.col("year").isin(years))
             stored = self.table.read().where(F.zeroifnull(F.year("data_referencia")).isin(years))
-            with Stage(_unseen_months(_people(reduced.rows), summary)) as unseen:
+            people = _people(reduced.rows)
+            if reduced.size <= broadcast_limit(self.table.spark):
+                # A small batch is broadcast, which keeps everyone else out of the shuffle.
+                summary = summary.join(people, _PERSON_YEAR, "semi")
+            with Stage(_unseen_months(people, summary)) as unseen:
                 totals = _increased(stored, _increments(reduced.rows, unseen.rows), number)
                 with Stage(self._as_stored(totals, number)) as changed:
                     self.table.upsert(changed.rows)
@@ -116,9 +120,14 @@ def _merge_months(people: DataFrame) -> DataFrame:
 
 
 def _unseen_months(people: DataFrame, summary: DataFrame) -> DataFrame:
-    seen = summary.join(people, _PERSON_YEAR, "semi").withColumnRenamed("months", "seen")
-    unseen = F.bit_or("months").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
-    compared = stack([people, seen]).groupBy(*_PERSON_YEAR, "year").agg(unseen.alias("months"))
+    """The months of ``people`` that the ``summary`` lacks, from one scan and shuffle of both.
+
+    Every row of the summary brought a new month, so a person's year has at most twelve there.
+    """
+    both = stack([people, summary.withColumnRenamed("months", "seen")])
+    seen = F.bit_or("seen").over(Window.partitionBy("beneficiario_id", *YEAR_KEY))
+    unseen = F.col("months").bitwiseAND(F.bitwise_not(F.zeroifnull(seen)))
+    compared = both.select(*_PERSON_YEAR, _year(), unseen.alias("months"))
     return compared.where(F.col("months") != 0)
 
 

@@ -4,10 +4,12 @@ import pytest
 
 from munipanel.jobs.payments import monthly_table
 from munipanel.jobs.running_totals import RunningTotals, without_bookkeeping
+from munipanel.session import session_settings
 from tests.compare import assert_rows
 from tests.metrics import recorded_tasks
 
 SCHEMA = "id_municipio string, ano long, mes long, beneficiario_id string, valor_pago double"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 MANY = 600
 MANY_PEOPLE = [("a", 2020, 1, f"p{n}", 1.0) for n in range(MANY)]
@@ -44,12 +46,30 @@ def test_monthly_sums_are_not_read_for_the_people(totals, passes):
     assert_rows(without_bookkeeping(totals.changed_by(1)), expected)
 
 
-def test_nulls_repeats_junk_years_and_empty_batches(frame, totals):
+def test_a_large_batch_is_read_once_to_find_its_new_people(spark, totals, passes):
+    with session_settings(spark, {BROADCAST_LIMIT: "100"}):
+        # The other two passes count the new people and store them.
+        assert 0 < passes(MANY_PEOPLE) <= 3
+    assert_rows(without_bookkeeping(totals.table.read()), [("a", 2020, 1, MANY, MANY + 1)])
+
+
+def test_a_small_batch_does_not_shuffle_the_people_it_lacks(spark, frame, totals, tmp_path):
+    totals.replace(frame(MANY_PEOPLE, SCHEMA))
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        totals.add(frame([("a", 2020, 1, who, 1.0) for who in ("p0", "new")], SCHEMA), 1)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert 0 < shuffled < MANY
+    assert_rows(without_bookkeeping(totals.table.read()), [("a", 2020, 1, MANY + 1, MANY + 2)])
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_nulls_repeats_junk_years_and_empty_batches(spark, frame, totals, limit):
     nobody = [("a", 2020, 1, None, 2.0), ("b", 2021, 3, None, None)]
     repeated = [("a", 2020, 2, "p0", 4.0), ("", -7, 2, "", None)] * 2
     known = [*(("a", 2020, month, "p0", None) for month in (1, 2, 3)), ("", -7, 2, "", None)]
-    for number, events in enumerate([nobody, [], repeated, known, known], start=1):
-        totals.add(frame(events, SCHEMA), number)
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        for number, events in enumerate([nobody, [], repeated, known, known], start=1):
+            totals.add(frame(events, SCHEMA), number)
     assert_rows(
         without_bookkeeping(totals.table.read()),
         [
